@@ -126,12 +126,20 @@ def parse_command(cmd) -> tuple[Column, Column]:
 
 
 def reading_band(c, full_scale: float) -> tuple[Column, Column]:
-    """low / mid / high at 33% and 66% of full scale, and an alarm at 90% or more."""
-    v = _col(c)
-    band = (F.when(v < 0.33 * full_scale, F.lit("low"))
-            .when(v < 0.66 * full_scale, F.lit("mid"))
+    """low / mid / high at 33% and 66% of full scale, and an alarm at 90% or more.
+
+    Compared in decimal so a reading exactly on a boundary lands in the upper band.
+    """
+    v = _col(c).cast("decimal(38,12)")
+    scale = F.lit(str(full_scale)).cast("decimal(20,6)")
+
+    def share(pct: str) -> Column:
+        return F.lit(pct).cast("decimal(6,3)") * scale
+
+    band = (F.when(v < share("0.33"), F.lit("low"))
+            .when(v < share("0.66"), F.lit("mid"))
             .otherwise(F.lit("high")))
-    return F.when(v.isNotNull(), band), v >= 0.9 * full_scale
+    return F.when(v.isNotNull(), band), v >= share("0.9")
 
 
 def is_plausible(c, lo: float = OUTLIER_LO, hi: float = OUTLIER_HI) -> Column:
