@@ -86,29 +86,43 @@ def history_before(df: DataFrame, end_index: int, keys=(), order: str = "day") -
     return out.filter(F.col("position") < end_index)
 
 
+def ordered_values(df: DataFrame, col: str, keys=(), order: str = "day") -> DataFrame:
+    """Each series as one array of its non-null values in ``order``: keys, xs.
+
+    A daily series holds at most one value per day, so the array is bounded by
+    the calendar, not by the data volume.
+    """
+    pairs = F.array_sort(F.collect_list(F.struct(F.col(order).alias("o"), F.col(col).cast("double").alias("v"))))
+    return (df.filter(F.col(col).isNotNull()).groupBy(*keys).agg(pairs.alias("_s"))
+            .select(*keys, F.transform("_s", lambda e: e["v"]).alias("xs")))
+
+
 def acf(df: DataFrame, col: str, nlags: int, keys=(), order: str = "day", first_lag: int = 0) -> DataFrame:
     """Autocorrelation about each series' mean, divided by its full sum of squares.
 
-    One window pass computes every lagged product; one aggregation per series
-    sums them. Returns keys, lag, acf, band (95% Bartlett band for lag ≥ 1) and n,
-    for lags ``first_lag`` … ``nlags`` below the series length. A constant series
-    gives null acf.
+    Each series is turned into one ordered array and the lagged products are
+    summed with higher-order functions, in one pass per series. Returns keys,
+    lag, acf, band (95% Bartlett band for lag >= 1) and n, for lags
+    ``first_lag`` ... ``nlags`` below the series length. A constant series gives
+    null acf.
     """
-    part = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    w = series_window(keys, order)
-    centred = df.filter(F.col(col).isNotNull()).withColumn("_xc", F.col(col) - F.avg(col).over(part))
-    lagged = centred.select(*keys, *[(F.col("_xc") * F.lag("_xc", k).over(w)).alias(f"_p{k}") for k in range(nlags + 1)])
-    sums = lagged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), *[F.sum(f"_p{k}").alias(f"_s{k}") for k in range(nlags + 1)])
-    entries = F.array(*[F.struct(F.lit(k).alias("lag"), F.try_divide(F.col(f"_s{k}"), F.col("_s0")).alias("acf"))
-                        for k in range(nlags + 1)])
-    long = (sums.select(*keys, "n", F.explode(entries).alias("e"))
-            .select(*keys, "n", F.col("e.lag").alias("lag"), F.col("e.acf").alias("acf"))
-            .filter(F.col("lag") < F.col("n")))
-    bw = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
+    arr = ordered_values(df, col, keys, order)
+    arr = arr.withColumn("n", F.size("xs"))
+    arr = arr.withColumn("_m", F.aggregate("xs", F.lit(0.0), lambda a, v: a + v) / F.col("n"))
+    arr = arr.withColumn("_xc", F.transform("xs", lambda v: v - F.col("_m")))
+    arr = arr.withColumn("_den", F.aggregate("_xc", F.lit(0.0), lambda a, v: a + v * v))
+    lagged = F.expr(
+        f"transform(sequence(0, least({nlags}, n - 1)), "
+        f"k -> aggregate(sequence(k, n - 1), 0D, (a, t) -> a + _xc[t] * _xc[t - k]))")
+    long = arr.select(*keys, "n", "_den", F.posexplode(lagged).alias("lag", "_num"))
+    long = long.withColumn("acf", F.try_divide(F.col("_num"), F.col("_den")))
+    bw = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("lag").rowsBetween(
+        Window.unboundedPreceding, -1)
     sq = F.when(F.col("lag") > 0, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))
     long = long.withColumn("_cum", F.coalesce(F.sum(sq).over(bw), F.lit(0.0)))
     band = F.when(F.col("lag") >= 1, 1.96 * F.sqrt((1 + 2 * F.col("_cum")) / F.col("n")))
-    return long.select(*keys, "lag", "acf", band.alias("band"), "n").filter(F.col("lag") >= first_lag)
+    return long.select(*keys, F.col("lag").cast("int").alias("lag"), "acf", band.alias("band"),
+                       F.col("n").cast("long").alias("n")).filter(F.col("lag") >= first_lag)
 
 
 def seasonal_decompose(df: DataFrame, col: str, period: int = 12, keys=(), order: str = "day",

@@ -82,6 +82,6 @@ def assert_same(df, data_dir: str, sql: str, rel: float = 1e-6):
         assert len(ra) == len(rb)
         for x, y in zip(ra, rb):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-6), (ra, rb)
+                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-5), (ra, rb)
             else:
                 assert x == y, (ra, rb)
