@@ -158,3 +158,11 @@ def cohort_daily_energy(readings: DataFrame, households: DataFrame) -> DataFrame
             .agg(F.coalesce(F.sum("energy_sum"), F.lit(0.0)).alias("energy_sum"),
                  F.count(F.lit(1)).alias("households"))
             .withColumn("avg_energy", F.try_divide(F.col("energy_sum"), F.col("households"))))
+
+
+def combine_blocks(*blocks: DataFrame) -> DataFrame:
+    """Union export blocks by column name, keeping duplicates; a column missing from a block is null."""
+    out = blocks[0]
+    for b in blocks[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out
