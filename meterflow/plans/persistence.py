@@ -14,7 +14,7 @@ from meterflow.operators import scaling as sc
 from meterflow.plans import fleet
 from meterflow.plans.features import CLUSTER_INPUTS, SEED
 from meterflow.plans.models import DAILY_FEATURES, daily_split
-from meterflow.plans.prepare import notebook_days
+from meterflow.plans.prepare import modelling_days
 from meterflow.session import job_folder
 from meterflow.sources import sinks
 
@@ -29,7 +29,7 @@ def _diff_row(name: str, a: DataFrame, b: DataFrame, keys: list[str], col: str)
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored artefact: rows scored, largest difference after reload, identical or not."""
     folder = job_folder(spark, "model_save_reload")
-    days = notebook_days(spark, data_dir)
+    days = modelling_days(spark, data_dir)
     ranges = sc.fit_minmax(days, CLUSTER_INPUTS)
     sinks.write_snapshot(ranges, f"{folder}/scaler_ranges")
     ranges_back = sinks.read_latest(spark, f"{folder}/scaler_ranges")

@@ -82,7 +82,7 @@ SELECT hd.household_id, hd.day, hd.readings, hd.energy_sum, w.temperatureMax AS
 FROM hd JOIN w ON hd.day = w.day
 """
 
-_NOTEBOOK_DAYS_SQL = f"""
+_MODELLING_DAYS_SQL = f"""
   SELECT d.day, d.avg_energy, w.*
   FROM ({DAILY_ENERGY_PER_HOUSEHOLD_SQL}) d
   JOIN (SELECT * EXCLUDE (day), day AS wday FROM ({_WEATHER_LOCAL_SQL}) x WHERE {_COMPLETE_WEATHER_WHERE}) w
@@ -97,7 +97,7 @@ RESPONSE_MEASURES = ["temperatureMax", "temperatureMin", "dewPoint", "humidity",
                      "windSpeed", "uvIndex"]
 
 WEATHER_RESPONSE_LONG_SQL = f"""
-WITH j AS ({_NOTEBOOK_DAYS_SQL})
+WITH j AS ({_MODELLING_DAYS_SQL})
 UNPIVOT (SELECT day, avg_energy, {", ".join(RESPONSE_MEASURES)} FROM j)
 ON {", ".join(RESPONSE_MEASURES)} INTO NAME measure VALUE value
 """
@@ -117,7 +117,7 @@ FROM l WHERE value IS NOT NULL GROUP BY measure
 """
 
 WEATHER_ENERGY_CORRELATION_SQL = f"""
-WITH j AS ({_NOTEBOOK_DAYS_SQL}),
+WITH j AS ({_MODELLING_DAYS_SQL}),
 v AS (SELECT * FROM (VALUES {", ".join(f"('{c}', {i})" for i, c in enumerate(CORRELATION_VARIABLES))}) t(name, i)),
 l AS (UNPIVOT (SELECT day, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CORRELATION_VARIABLES)} FROM j)
       ON {", ".join(CORRELATION_VARIABLES)} INTO NAME name VALUE val),
@@ -247,7 +247,7 @@ def household_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
                       "holiday_ind", "year", "month")
 
 
-def notebook_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def modelling_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per household joined to that day's complete weather (London dates)."""
     daily = rd.daily_energy(clean_readings(spark, data_dir), per="household").select("day", "avg_energy")
     weather = cal.weather_by_local_day(tables.weather_days(spark, data_dir), complete=True)
@@ -255,13 +255,13 @@ def notebook_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_response_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    j = notebook_days(spark, data_dir)
+    j = modelling_days(spark, data_dir)
     return (j.select("day", "avg_energy", *[F.col(m).cast("double") for m in RESPONSE_MEASURES])
             .unpivot(["day", "avg_energy"], RESPONSE_MEASURES, "measure", "value"))
 
 
 def weather_energy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.correlation_matrix(notebook_days(spark, data_dir), CORRELATION_VARIABLES)
+    return stats.correlation_matrix(modelling_days(spark, data_dir), CORRELATION_VARIABLES)
 
 
 def energy_describe(spark: SparkSession, data_dir: str) -> DataFrame:
