@@ -22,10 +22,14 @@ def _col(c) -> Column:
 
 
 def parse_day(c) -> Column:
-    """A real calendar date written exactly as ``yyyy-MM-dd`` (no trimming), else null."""
+    """A real calendar date written exactly as ``yyyy-MM-dd`` (no trimming), else null.
+
+    The shape check keeps out unpadded, timed and other formats; the cast then
+    rejects impossible dates such as 2013-02-30.
+    """
     c = _col(c)
     shaped = (F.length(c) == 10) & c.rlike(ISO_DAY_PATTERN)
-    return F.when(shaped, F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(shaped, c.try_cast("date"))
 
 
 def parse_energy(c) -> Column:

@@ -16,6 +16,8 @@ from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.session import materialize
+
 FEATURES = "_features"
 
 
@@ -49,7 +51,7 @@ def relabel_by(model: KMeansModel, df: DataFrame, feature_index: int, out: str)
 def cluster_days(df: DataFrame, cols: list[str], k: int = 3, seeds: list[int] = (42,), out: str = "weather_cluster",
                  order_feature: int = 0, max_iter: int = 600) -> DataFrame:
     """k-means of the rows on ``cols``; clusters numbered by rising centre of ``cols[order_feature]``."""
-    points = assemble(df, cols).checkpoint(eager=True)
+    points = materialize(assemble(df, cols))
     model = best_of(points, k, list(seeds), max_iter)
     return relabel_by(model, points, order_feature, out).drop(FEATURES)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators import readings as rd
-from meterflow.session import job_folder
+from meterflow.session import job_folder, materialize
 from meterflow.sources import sinks, tables
 
 DAILY_SCHEMA = T.StructType([
@@ -31,10 +31,10 @@ def merge_blocks(spark: SparkSession, raw: DataFrame, store: str, block_ids: lis
     merged = (sinks.read_latest(spark, register_path) if have_register
               else spark.createDataFrame([], "block_id long"))
     incoming = spark.createDataFrame([(int(b),) for b in sorted(set(block_ids))], "block_id long")
-    new = incoming.join(merged, "block_id", "left_anti").checkpoint(eager=True)
+    new = materialize(incoming.join(merged, "block_id", "left_anti"))
     if new.isEmpty() and have_register:
         return sinks.read_latest(spark, table_path)
-    all_blocks = merged.unionByName(new).distinct().checkpoint(eager=True)
+    all_blocks = materialize(merged.unionByName(new).distinct())
     readings = rd.clean_readings(raw)
     touched = readings.join(F.broadcast(new), "block_id", "left_semi").select("day").distinct()
     scope = readings.join(F.broadcast(all_blocks), "block_id", "left_semi").join(

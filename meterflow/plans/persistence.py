@@ -15,7 +15,7 @@ from meterflow.plans import fleet
 from meterflow.plans.features import CLUSTER_INPUTS, SEED
 from meterflow.plans.models import DAILY_FEATURES, daily_split
 from meterflow.plans.prepare import modelling_days
-from meterflow.session import job_folder
+from meterflow.session import job_folder, materialize
 from meterflow.sources import sinks
 
 
@@ -36,7 +36,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     scaled = sc.minmax_scale(days, ranges, CLUSTER_INPUTS)
     scaled_back = sc.minmax_scale(days, ranges_back, CLUSTER_INPUTS)
     cols = [f"{c}_scaled" for c in CLUSTER_INPUTS]
-    points = cl.assemble(scaled, cols).checkpoint(eager=True)
+    points = materialize(cl.assemble(scaled, cols))
     km = cl.fit_kmeans(points, 3, SEED)
     km.save(f"{folder}/kmeans")
     km_back = KMeansModel.load(f"{folder}/kmeans")
@@ -52,8 +52,8 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     p1 = rg.predict_mllib(va, lin, test)
     p2 = rg.predict_mllib(va, lin_back, test)
 
-    series = fleet.fleet_series(spark, data_dir).checkpoint(eager=True)
-    models = sx.fit_fleet(series, fleet.KEYS, "value", fleet.EXOG).checkpoint(eager=True)
+    series = materialize(fleet.fleet_series(spark, data_dir))
+    models = materialize(sx.fit_fleet(series, fleet.KEYS, "value", fleet.EXOG))
     sinks.write_snapshot(models, f"{folder}/sarimax")
     models_back = sinks.read_latest(spark, f"{folder}/sarimax")
     future = models.select(*fleet.KEYS, F.date_add("last_day", 1).alias("day"),

@@ -170,25 +170,28 @@ FROM s GROUP BY household_id
 
 
 def meter_block_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the meter export, quarantine rejects and write the clean readings table.
+    """Validate the meter export in one pass, quarantining rejects, and return the clean readings table.
 
-    Both outputs are written as new snapshots; the clean table is returned as
-    read back from storage.
+    Every row is written once, to a snapshot partitioned by ``outcome``
+    (clean or quarantine); the clean table is the clean partition read back.
     """
     raw = tables.meter_readings(spark, data_dir)
-    folder = job_folder(spark, "meter_block_ingest")
-    return ingest_readings(spark, raw, f"{folder}/readings", f"{folder}/quarantine")
-
-
-def ingest_readings(spark: SparkSession, raw: DataFrame, readings_table: str, quarantine_table: str) -> DataFrame:
-    tagged = rd.tag_readings(raw)
-    sinks.write_snapshot(
-        tagged.filter(F.col("day").isNull()).select(
-            "household_id", F.col("day_text").alias("day"), F.col("energy_text").alias("energy_sum"),
-            "block_id", "reject_reason"),
-        quarantine_table)
-    sinks.write_snapshot(tagged.filter(F.col("day").isNotNull()).select(*rd.READING_COLUMNS), readings_table)
-    return sinks.read_latest(spark, readings_table)
+    return ingest_readings(spark, raw, f"{job_folder(spark, 'meter_block_ingest')}/ingested")
+
+
+def ingest_readings(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
+    tagged = rd.tag_readings(raw).withColumn(
+        "outcome", F.when(F.col("day").isNull(), F.lit("quarantine")).otherwise(F.lit("clean")))
+    sinks.write_snapshot(tagged.select(*rd.READING_COLUMNS, "day_text", "energy_text", "reject_reason", "outcome"),
+                         table, partition_by=["outcome"])
+    return sinks.read_latest(spark, table).filter(F.col("outcome") == "clean").select(*rd.READING_COLUMNS)
+
+
+def quarantined_readings(spark: SparkSession, table: str) -> DataFrame:
+    """Rejected rows of an ingest snapshot with their original text and the reason."""
+    q = sinks.read_latest(spark, table).filter(F.col("outcome") == "quarantine")
+    return q.select("household_id", F.col("day_text").alias("day"), F.col("energy_text").alias("energy_sum"),
+                    "block_id", "reject_reason")
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def materialize(df):
+    """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
+
+    Iterative fits and inputs reused by several jobs read the written copy, so
+    a lost executor costs a re-read, not a recomputation from the raw tables.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job: ``<checkpoint root>/meterflow/<job>/<run id>``.
 

@@ -33,7 +33,17 @@ def test_matches_on_odd_rows(spark, fn, sql):
     assert_same(fn(spark, odd), odd, sql)
 
 
-def test_ingest_writes_clean_and_quarantine(spark, sf001):
+def test_ingest_writes_clean_and_quarantine(spark, sf001, tmp_path):
     out = P.meter_block_ingest(spark, sf001)
     assert out.columns == ["household_id", "day", "energy_sum", "block_id"]
     assert_same(out, sf001, P.CLEAN_READINGS_SQL)
+    from meterflow.sources import tables
+    table = str(tmp_path / "ingested")
+    raw = tables.meter_readings(spark, sf001)
+    first = P.ingest_readings(spark, raw, table).count()
+    again = P.ingest_readings(spark, raw, table).count()
+    assert first == again
+    q = P.quarantined_readings(spark, table)
+    assert q.count() + again == raw.count()
+    reasons = {r["reject_reason"] for r in q.select("reject_reason").distinct().collect()}
+    assert "header line" in reasons and None not in reasons
