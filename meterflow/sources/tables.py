@@ -152,13 +152,69 @@ def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_requests")
 
 
-def read_csv_blocks(spark: SparkSession, glob: str) -> DataFrame:
-    """Read headed CSV export blocks as meter rows, choosing columns by header name.
+CSV_MAX_FIELDS = 32
 
-    Columns absent from a block come back null; numbers stay text until parsed.
+
+def read_csv_blocks(spark: SparkSession, glob: str, columns: list[str] | None = None) -> DataFrame:
+    """Read headed CSV export blocks, taking each column by the header name of its own block.
+
+    Blocks may order their columns differently or carry extra ones. Lines are
+    parsed as CSV (quoted fields kept whole); each file's header is found as
+    the line naming the wanted columns, and a broadcast of one header per file
+    maps every data line's fields to names. Header lines, including copies of
+    the header inside a block, are dropped. Absent columns come back null and
+    every value stays text until parsed.
+    """
+    from pyspark.sql import functions as F
+    columns = columns or [f.name for f in METER_READINGS.fields]
+    schema = ", ".join(f"c{i} string" for i in range(CSV_MAX_FIELDS))
+    lines = spark.read.text(glob).select(F.col("_metadata.file_path").alias("_file"), "value")
+    fields = F.from_csv(F.col("value"), schema)
+    parsed = lines.select("_file", F.array(*[fields[f"c{i}"] for i in range(CSV_MAX_FIELDS)]).alias("_v"))
+    present = F.filter("_v", lambda x: x.isNotNull())
+    is_header = F.array_contains(present, columns[0]) & F.array_contains(present, columns[1])
+    headers = (parsed.filter(is_header).select("_file", present.alias("_h")).dropDuplicates(["_file"]))
+    data = parsed.filter(~is_header).join(F.broadcast(headers), "_file", "inner")
+    named = F.map_from_arrays(F.col("_h"), F.slice("_v", 1, F.size("_h")))
+    typed = {f.name: f.dataType for f in METER_READINGS.fields}
+    out = data.select(named.alias("_m"))
+    return out.select(*[
+        (F.col("_m")[c].try_cast(typed[c]) if c in typed and not isinstance(typed[c], T.StringType)
+         else F.col("_m")[c]).alias(c) for c in columns])
+
+
+def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Daily weather exported as headed CSV: ``time`` parsed as a timestamp, measures as doubles."""
+    text = T.StructType([T.StructField(f.name, T.StringType()) for f in WEATHER_DAYS.fields])
+    raw = spark.read.option("header", True).option("enforceSchema", False).schema(text).csv(path)
+    from pyspark.sql import functions as F
+    cols = [F.try_to_timestamp(F.col("time")).alias("time")]
+    cols += [F.col(m).try_cast("double").alias(m) for m in WEATHER_MEASURES]
+    cols += [F.col(c) for c in ("icon", "precipType", "summary")]
+    return raw.select(*cols)
+
+
+def read_holidays_csv(spark: SparkSession, path: str, date_col: str = "Bank holidays",
+                      name_col: str = "Type") -> DataFrame:
+    """A headed holiday calendar CSV with ISO dates, as (bank_holiday, holiday_type)."""
+    from pyspark.sql import functions as F
+    raw = spark.read.option("header", True).csv(path)
+    return raw.select(F.col(f"`{date_col}`").try_cast("date").alias("bank_holiday"),
+                      F.col(f"`{name_col}`").alias("holiday_type"))
+
+
+def read_daily_series(spark: SparkSession, path: str) -> DataFrame:
+    """A headed daily table: the day comes from ``day``, else ``date``; neither raises ``ValueError``.
+
+    The day column is parsed as an ISO date and the rows ordered by it.
     """
-    schema = T.StructType([T.StructField(f.name, T.StringType()) for f in METER_READINGS.fields])
-    return (
-        spark.read.option("header", True).option("enforceSchema", False)
-        .schema(schema).csv(glob)
-    )
+    from pyspark.sql import functions as F
+    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    names = set(raw.columns)
+    source = "day" if "day" in names else "date" if "date" in names else None
+    if source is None:
+        raise ValueError(f"{path}: no 'day' or 'date' column")
+    out = raw.withColumn("day", F.col(source).try_cast("date"))
+    if source != "day":
+        out = out.drop(source)
+    return out.orderBy("day")
