@@ -236,3 +236,49 @@ def forecast_rows(future: DataFrame, models: DataFrame, keys: list[str], xs: lis
 
     slim = future.select(*keys, order, *xs)
     return slim.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)
+
+
+def forecast_from_origins(series: DataFrame, requests: DataFrame, keys: list[str], y: str, xs: list[str],
+                          future_x: list[float], order: str = "day") -> DataFrame:
+    """Forecast each request's horizon from its origin day with its series' fitted parameters.
+
+    ``requests`` carries keys, request_id, origin, horizon and the parameter
+    columns of the series' model. The state at the origin (the last one-step
+    error) is rebuilt from the series' rows up to the origin; every future day
+    uses the regressor values ``future_x``. Series and requests are cogrouped
+    by key, so one task holds one series and its requests.
+    """
+    schema = T.StructType([T.StructField(k, series.schema[k].dataType) for k in keys] + [
+        T.StructField("request_id", T.LongType()), T.StructField("step", T.IntegerType()),
+        T.StructField("date", T.DateType()), T.StructField("forecast", T.DoubleType())])
+    fx = np.asarray(future_x, dtype="float64")
+
+    def run(sdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
+        if sdf.empty or rdf.empty:
+            return pd.DataFrame(columns=schema.fieldNames())
+        sdf = sdf.sort_values(order)
+        days = pd.to_datetime(sdf[order]).dt.date.to_numpy()
+        yv, xv = sdf[y].to_numpy(dtype="float64"), sdf[xs].to_numpy(dtype="float64")
+        out = []
+        for r in rdf.itertuples(index=False):
+            r = r._asdict()
+            params = np.array([r[n] for n in PARAM_NAMES], dtype="float64")
+            if np.isnan(params).any():
+                continue
+            upto = days <= r["origin"]
+            yo, xo = yv[upto], xv[upto]
+            if len(yo) < 2 * (AR_ORDER + SEASON) + 2:
+                continue
+            k = xo.shape[1]
+            w = _diff(yo, SEASON)
+            z = np.column_stack([_diff(xo[:, j], SEASON) for j in range(k)])
+            e = _residuals(params, w, z, AR_ORDER, SEASON)
+            horizon = int(r["horizon"])
+            fc = forecast(yo, xo, params, np.tile(fx, (horizon, 1)), float(e[-1]) if len(e) else 0.0)
+            for step in range(1, horizon + 1):
+                out.append({**{kk: r[kk] for kk in keys}, "request_id": r["request_id"], "step": step,
+                            "date": r["origin"] + pd.Timedelta(days=step), "forecast": float(fc[step - 1])})
+        return pd.DataFrame(out, columns=schema.fieldNames())
+
+    slim = series.select(*keys, order, y, *xs)
+    return slim.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(run, schema)

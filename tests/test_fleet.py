@@ -50,3 +50,17 @@ def test_fleet_jobs_run_per_household(spark, sf0001):
     assert fitted.filter(F.col("fitted").isNull()).count() == 0
     hold = FL.sarimax_holdout_forecast(spark, sf0001)
     assert hold.groupBy("household_id").count().filter("count != 30").count() == 0
+
+
+def test_model_backed_horizon_forecast(spark, sf001):
+    from meterflow.plans import requests as R
+    out = R.horizon_forecast_sarimax(spark, sf001)
+    base = R.horizon_forecast(spark, sf001)
+    assert out.count() == base.count()
+    rows = out.collect()
+    assert all(5.0 <= r["predicted_energy"] <= 25.0 for r in rows)
+    assert any(r["source"] == "model" for r in rows)
+    for r in rows:
+        if r["source"] == "rules":
+            assert r["predicted_energy"] == 11.0
+        assert abs(r["lower_bound"] - r["predicted_energy"] * (1 - 1.96 * 0.15)) < 1e-9
