@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.functions.parsing import LOCAL_TZ, is_utc_midnight, utc_day, zoned_day
+from meterflow.operators.joins import DAY_TABLE_MAX_ROWS, broadcast_if_small
 from meterflow.sources.tables import WEATHER_MEASURES
 
 # Model names of the weather measures, by export name.
@@ -71,9 +72,12 @@ def holiday_days(holidays: DataFrame) -> DataFrame:
 
 
 def flag_holidays(df: DataFrame, holidays: DataFrame, day_col: str = "day") -> DataFrame:
-    """Add ``holiday_ind``: 1 when the day is any holiday, else 0 (broadcast, calendar-bounded)."""
+    """Add ``holiday_ind``: 1 when the day is any holiday, else 0.
+
+    The distinct holiday dates are broadcast once their count is checked.
+    """
     h = holiday_days(holidays).select(F.col("day").alias("_hday"), F.lit(1).alias("_hit"))
-    out = df.join(F.broadcast(h), F.col(day_col) == F.col("_hday"), "left")
+    out = df.join(broadcast_if_small(h, DAY_TABLE_MAX_ROWS), F.col(day_col) == F.col("_hday"), "left")
     return out.withColumn("holiday_ind", F.coalesce(F.col("_hit"), F.lit(0))).drop("_hday", "_hit")
 
 
@@ -82,8 +86,8 @@ def calendar_features(df: DataFrame, day_col: str = "day") -> DataFrame:
 
 
 def join_weather(daily: DataFrame, weather_days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a day-keyed table to day-keyed weather; weather is broadcast (calendar-bounded)."""
-    return daily.join(F.broadcast(weather_days), "day", how)
+    """Join a day-keyed table to day-keyed weather, broadcasting the weather once its size is checked."""
+    return daily.join(broadcast_if_small(weather_days, DAY_TABLE_MAX_ROWS), "day", how)
 
 
 def weather_join_audit(weather: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

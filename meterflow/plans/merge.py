@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.operators import readings as rd
+from meterflow.operators.joins import DAY_TABLE_MAX_ROWS, ID_SET_MAX_ROWS, broadcast_if_known_small, broadcast_if_small
 from meterflow.session import job_folder, materialize
 from meterflow.sources import sinks, tables
 
@@ -32,16 +33,20 @@ def merge_blocks(spark: SparkSession, raw: DataFrame, store: str, block_ids: lis
               else spark.createDataFrame([], "block_id long"))
     incoming = spark.createDataFrame([(int(b),) for b in sorted(set(block_ids))], "block_id long")
     new = materialize(incoming.join(merged, "block_id", "left_anti"))
-    if new.isEmpty() and have_register:
+    new_count = new.count()
+    if new_count == 0 and have_register:
         return sinks.read_latest(spark, table_path)
     all_blocks = materialize(merged.unionByName(new).distinct())
+    all_count = all_blocks.count()
     readings = rd.clean_readings(raw)
-    touched = readings.join(F.broadcast(new), "block_id", "left_semi").select("day").distinct()
-    scope = readings.join(F.broadcast(all_blocks), "block_id", "left_semi").join(
-        F.broadcast(touched), "day", "left_semi")
+    touched = materialize(readings.join(broadcast_if_known_small(new, new_count, ID_SET_MAX_ROWS), "block_id",
+                                        "left_semi").select("day").distinct())
+    scope = readings.join(broadcast_if_known_small(all_blocks, all_count, ID_SET_MAX_ROWS), "block_id",
+                          "left_semi").join(broadcast_if_small(touched, DAY_TABLE_MAX_ROWS), "day", "left_semi")
     recomputed = rd.daily_energy(scope, per="household")
     if sinks.latest_snapshot(spark, table_path) is not None:
-        kept = sinks.read_latest(spark, table_path).join(F.broadcast(touched), "day", "left_anti")
+        kept = sinks.read_latest(spark, table_path).join(broadcast_if_small(touched, DAY_TABLE_MAX_ROWS), "day",
+                                                         "left_anti")
         table = kept.unionByName(recomputed)
     else:
         table = recomputed

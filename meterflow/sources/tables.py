@@ -174,7 +174,9 @@ def read_csv_blocks(spark: SparkSession, glob: str, columns: list[str] | None =
     present = F.filter("_v", lambda x: x.isNotNull())
     is_header = F.array_contains(present, columns[0]) & F.array_contains(present, columns[1])
     headers = (parsed.filter(is_header).select("_file", present.alias("_h")).dropDuplicates(["_file"]))
-    data = parsed.filter(~is_header).join(F.broadcast(headers), "_file", "inner")
+    from meterflow.operators.joins import ID_SET_MAX_ROWS, broadcast_if_known_small
+    files = len(lines.inputFiles())
+    data = parsed.filter(~is_header).join(broadcast_if_known_small(headers, files, ID_SET_MAX_ROWS), "_file", "inner")
     named = F.map_from_arrays(F.col("_h"), F.slice("_v", 1, F.size("_h")))
     typed = {f.name: f.dataType for f in METER_READINGS.fields}
     out = data.select(named.alias("_m"))
