@@ -85,16 +85,23 @@ RECENT_STATE = T.StructType([
 
 
 def _keep_recent(key, pdfs, state):
-    """Merge new readings into the device's newest fifty and emit the new top list."""
-    new = pd.concat(list(pdfs), ignore_index=True)[["seq", "ts", "prediction"]]
+    """Merge new readings into the device's newest fifty and emit the new top list.
+
+    Chunks of a device's new rows are folded in one at a time, so memory stays
+    at fifty rows plus one chunk however many lines a device sends.
+    """
     version = 0
+    top = pd.DataFrame({"seq": pd.Series(dtype="int64"), "ts": pd.Series(dtype="datetime64[us]"),
+                        "prediction": pd.Series(dtype="float64")})
     if state.exists:
         seqs, tss, preds, version = state.get
-        old = pd.DataFrame({"seq": list(seqs), "ts": pd.to_datetime(list(tss)), "prediction": list(preds)})
-        new = pd.concat([old, new], ignore_index=True)
-    new["ts"] = pd.to_datetime(new["ts"])
-    top = (new.drop_duplicates("seq").sort_values(["ts", "seq"], ascending=[False, False]).head(RECENT_KEPT)
-           .reset_index(drop=True))
+        top = pd.DataFrame({"seq": list(seqs), "ts": pd.to_datetime(list(tss)), "prediction": list(preds)})
+    for chunk in pdfs:
+        chunk = chunk[["seq", "ts", "prediction"]].copy()
+        chunk["ts"] = pd.to_datetime(chunk["ts"])
+        merged = pd.concat([top, chunk], ignore_index=True).drop_duplicates("seq")
+        top = merged.sort_values(["ts", "seq"], ascending=[False, False]).head(RECENT_KEPT)
+    top = top.reset_index(drop=True)
     version += 1
     state.update((top["seq"].astype("int64").tolist(), [t.to_pydatetime() for t in top["ts"]],
                   top["prediction"].astype("float64").tolist(), version))
