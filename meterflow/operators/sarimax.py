@@ -32,6 +32,34 @@ def _start(p: int, s: int) -> int:
     return p + s
 
 
+MA_BLOCK = 32
+
+
+def ma_filter(a: np.ndarray, c: float) -> np.ndarray:
+    """e_t = a_t + c * e_{t-1} with e_{-1} = 0, in blocks of ``MA_BLOCK`` steps.
+
+    Inside a block the recurrence is a product with a lower-triangular matrix
+    of powers of ``c``; only the carry between blocks is sequential.
+    """
+    n = len(a)
+    if n == 0:
+        return np.empty(0)
+    nb = -(-n // MA_BLOCK)
+    padded = np.zeros(nb * MA_BLOCK)
+    padded[:n] = a
+    blocks = padded.reshape(nb, MA_BLOCK)
+    k = np.arange(MA_BLOCK)
+    lag = k[:, None] - k[None, :]
+    powers = np.where(lag >= 0, c ** np.maximum(lag, 0), 0.0)
+    within = blocks @ powers.T
+    carry = c ** (k + 1)
+    prev = 0.0
+    for b in range(nb):
+        within[b] += carry * prev
+        prev = within[b, -1]
+    return within.ravel()[:n]
+
+
 def _residuals(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, p: int, s: int) -> np.ndarray:
     k = z.shape[1]
     beta = theta_vec[:k]
@@ -44,16 +72,10 @@ def _residuals(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, p: int, s: i
     t0 = _start(p, s)
     if n <= t0:
         return np.empty(0)
-    idx = np.arange(t0, n)
-    a = v[idx] - c - sphi * v[idx - s]
+    a = v[t0:] - c - sphi * v[t0 - s:n - s]
     for i in range(1, p + 1):
-        a -= phi[i - 1] * (v[idx - i] - sphi * v[idx - s - i])
-    e = np.empty(len(a))
-    prev = 0.0
-    for t in range(len(a)):
-        prev = a[t] - ma * prev
-        e[t] = prev
-    return e
+        a -= phi[i - 1] * (v[t0 - i:n - i] - sphi * v[t0 - s - i:n - s - i])
+    return ma_filter(a, -ma)
 
 
 def fit_series(y: np.ndarray, x: np.ndarray, p: int = AR_ORDER, s: int = SEASON) -> dict:

@@ -64,3 +64,15 @@ def test_model_backed_horizon_forecast(spark, sf001):
         if r["source"] == "rules":
             assert r["predicted_energy"] == 11.0
         assert abs(r["lower_bound"] - r["predicted_energy"] * (1 - 1.96 * 0.15)) < 1e-9
+
+
+def test_blocked_ma_filter_matches_the_recurrence():
+    rng = np.random.default_rng(9)
+    for n in (1, 31, 32, 33, 500):
+        a = rng.normal(size=n)
+        for c in (0.0, 0.5, -0.95, 0.99):
+            e, prev = np.empty(n), 0.0
+            for t in range(n):
+                prev = a[t] + c * prev
+                e[t] = prev
+            assert np.allclose(sx.ma_filter(a, c), e, rtol=1e-10, atol=1e-12)
