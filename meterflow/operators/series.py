@@ -46,22 +46,24 @@ def lag_features(df: DataFrame, col: str, n_in: int = 1, n_out: int = 1, keys=()
     for k in range(1, n_out):
         out = out.withColumn(f"{lead_prefix}{k}", F.lead(col, k).over(w))
     if dropna:
-        out = out.filter(F.col("_pos") > n_in)
         if n_out > 1:
-            out = out.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy(*keys) if keys else Window.partitionBy()))
+            whole = Window.partitionBy(*keys) if keys else Window.partitionBy()
+            out = out.withColumn("_n", F.count(F.lit(1)).over(whole))
             out = out.filter(F.col("_pos") <= F.col("_n") - (n_out - 1)).drop("_n")
+        out = out.filter(F.col("_pos") > n_in)
     return out.drop("_pos")
 
 
 def holdout_split(df: DataFrame, test_rows: int = 30, drop_last: int = 0, keys=(), order: str = "day") -> DataFrame:
     """Add ``role``: the last ``test_rows`` rows of each series are test, the rest train.
 
-    ``drop_last`` rows at the very end are removed first.
+    ``drop_last`` then removes that many rows from the very end, so the test
+    set shrinks (100 rows with ``drop_last=1`` give 70 train and 29 test rows).
     """
     back = Window.partitionBy(*keys).orderBy(F.col(order).desc()) if keys else Window.orderBy(F.col(order).desc())
     out = df.withColumn("_from_end", F.row_number().over(back))
     out = out.filter(F.col("_from_end") > drop_last)
-    role = F.when(F.col("_from_end") <= drop_last + test_rows, F.lit("test")).otherwise(F.lit("train"))
+    role = F.when(F.col("_from_end") <= test_rows, F.lit("test")).otherwise(F.lit("train"))
     return out.withColumn("role", role).drop("_from_end")
 
 
@@ -71,6 +73,24 @@ def last_n(df: DataFrame, n: int, keys=(), order: str = "day") -> DataFrame:
     return df.withColumn("_r", F.row_number().over(back)).filter(F.col("_r") <= n).drop("_r")
 
 
+def first_n(df: DataFrame, n: int, keys=(), order: str = "day") -> DataFrame:
+    """The first ``n`` rows of each series (all rows if fewer)."""
+    fwd = Window.partitionBy(*keys).orderBy(order) if keys else Window.orderBy(order)
+    return df.withColumn("_r", F.row_number().over(fwd)).filter(F.col("_r") <= n).drop("_r")
+
+
+def attach_predictions(actuals: DataFrame, predictions: DataFrame, keys=(), order: str = "day") -> DataFrame:
+    """Line predictions (or features) up with the rows they belong to, by series key and day."""
+    return actuals.join(predictions, [*keys, order], "inner")
+
+
+def future_days(df: DataFrame, origin: str = "origin", days="days", out: str = "date") -> DataFrame:
+    """One row per future day: ``step`` 1 … days and the date origin + step."""
+    n = F.col(days) if isinstance(days, str) else F.lit(int(days))
+    return (df.withColumn("step", F.explode(F.sequence(F.lit(1), n)))
+            .withColumn(out, F.date_add(F.col(origin), F.col("step"))))
+
+
 def slice_series(df: DataFrame, start: int = 0, max_points: int | None = None, keys=(), order: str = "day") -> DataFrame:
     """Rows at positions [start, start + max_points); ``None`` or 0 means to the end."""
     out = df.withColumn("position", position(keys, order))

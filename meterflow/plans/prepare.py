@@ -252,9 +252,8 @@ def household_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def modelling_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily energy per household joined to that day's complete weather (London dates)."""
-    daily = rd.daily_energy(clean_readings(spark, data_dir), per="household").select("day", "avg_energy")
-    weather = cal.weather_by_local_day(tables.weather_days(spark, data_dir), complete=True)
-    return cal.join_weather(daily, weather.drop("time", "icon", "precipType", "summary"))
+    from meterflow.operators.daily import modelling_days as days_of
+    return days_of(clean_readings(spark, data_dir), tables.weather_days(spark, data_dir))
 
 
 def weather_response_long(spark: SparkSession, data_dir: str) -> DataFrame:
