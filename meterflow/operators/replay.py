@@ -15,6 +15,7 @@ long a series is, and the one shuffle is shared with the lateness window.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
 
@@ -30,6 +31,29 @@ from meterflow.functions.parsing import parse_utc_timestamp
 GUARD_HIGH, GUARD_LOW = 2.5, 0.4
 GUARD_MEMORY = 5
 NO_CODE_PREDICTION = 11.0
+# Stagnation guard on model forecasts: with more than five predictions in the
+# history, a forecast within 0.5 kWh of the last five's mean falls back to the rules.
+STAGNATION_HISTORY, STAGNATION_GAP = 5, 0.5
+
+
+def guard_step(rule: float, actual: float, coded: bool, model: float | None, recent, history: int) -> float:
+    """Final prediction of one scored record given the series' recent final predictions.
+
+    A model forecast is used (clamped) unless it is missing, not positive, or
+    stagnant; otherwise the rule value. Then a prediction above 2.5x or below
+    0.4x the actual is replaced by the mean of the recent predictions, if any.
+    A record without a weather code gets 11.0 unguarded.
+    """
+    if not coded:
+        return NO_CODE_PREDICTION
+    p = rule
+    if model is not None and not math.isnan(model):
+        stagnant = history > STAGNATION_HISTORY and abs(model - sum(recent) / len(recent)) < STAGNATION_GAP
+        if not stagnant and model > 0:
+            p = min(rules.CLAMP_HI, max(rules.CLAMP_LO, model))
+    if recent and (p > GUARD_HIGH * actual or p < GUARD_LOW * actual):
+        p = sum(recent) / len(recent)
+    return p
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
@@ -78,8 +102,8 @@ def mark_late(events: DataFrame, partitions: int | None = None) -> DataFrame:
 
 
 def _guard_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Apply the plausibility guard along rows sorted by series and emission order."""
-    current, recent = None, deque(maxlen=GUARD_MEMORY)
+    """Apply the guards along rows sorted by series and emission order."""
+    current, recent, history = None, deque(maxlen=GUARD_MEMORY), 0
     for pdf in batches:
         if pdf.empty:
             continue
@@ -87,18 +111,18 @@ def _guard_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         kind = np.where(pdf["late"].to_numpy(), "late", np.where(pdf["plausible"].to_numpy(), "scored", "dropped"))
         actual = pdf["actual_energy"].to_numpy(dtype="float64", na_value=np.nan)
         rule = pdf["rule"].to_numpy(dtype="float64", na_value=np.nan)
+        model = pdf["model_forecast"].to_numpy(dtype="float64", na_value=np.nan)
         coded = pdf["weather_cluster"].notna().to_numpy()
         predicted = np.full(len(pdf), np.nan)
         for i in range(len(pdf)):
             if series[i] != current:
-                current, recent = series[i], deque(maxlen=GUARD_MEMORY)
+                current, recent, history = series[i], deque(maxlen=GUARD_MEMORY), 0
             if kind[i] != "scored":
                 continue
-            p = rule[i]
-            if coded[i] and recent and (p > GUARD_HIGH * actual[i] or p < GUARD_LOW * actual[i]):
-                p = sum(recent) / len(recent)
+            p = guard_step(rule[i], actual[i], coded[i], model[i], recent, history)
             predicted[i] = p
             recent.append(p)
+            history += 1
         out = pd.DataFrame({
             "series_id": pdf["series_id"],
             "index": pdf["index"],
@@ -113,11 +137,20 @@ def _guard_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield out
 
 
-def score_replay(obs: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Every record with its ``kind`` (scored, late or dropped) and, when scored, its prediction."""
+def score_replay(obs: DataFrame, forecasts: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+    """Every record with its ``kind`` (scored, late or dropped) and, when scored, its prediction.
+
+    ``forecasts`` (series_id, index, model_forecast) optionally supplies a model
+    forecast per record; the rules answer where it has none.
+    """
     events = observation_events(obs).withColumn("rule", rule_for_observation())
+    if forecasts is not None:
+        events = events.join(forecasts.select("series_id", "index", "model_forecast"), ["series_id", "index"], "left")
+    else:
+        events = events.withColumn("model_forecast", F.lit(None).cast("double"))
     marked = mark_late(events, partitions).select(
-        "series_id", "index", "day", "emitted_at", "actual_energy", "weather_cluster", "rule", "late", "plausible")
+        "series_id", "index", "day", "emitted_at", "actual_energy", "weather_cluster", "rule", "model_forecast",
+        "late", "plausible")
     return marked.mapInPandas(_guard_batches, SCORED_SCHEMA)
 
 

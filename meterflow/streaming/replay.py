@@ -49,6 +49,7 @@ def _score_group(key, pdfs, state):
         latest, recent = None, []
     pdf = pdf.sort_values(["emitted_at", "index"], kind="stable")
     out_kind, out_pred = [], []
+    history = len(recent)
     for row in pdf.itertuples(index=False):
         day = row.day
         if latest is not None and day <= latest:
@@ -58,10 +59,9 @@ def _score_group(key, pdfs, state):
         if a is None or pd.isna(a) or not (rules.OUTLIER_LO <= a <= rules.OUTLIER_HI):
             out_kind.append("dropped"); out_pred.append(np.nan)
             continue
-        p = row.rule
-        if not pd.isna(row.weather_cluster) and recent and (p > rp.GUARD_HIGH * a or p < rp.GUARD_LOW * a):
-            p = sum(recent) / len(recent)
+        p = rp.guard_step(row.rule, a, not pd.isna(row.weather_cluster), None, recent, history)
         recent = (recent + [p])[-rp.GUARD_MEMORY:]
+        history += 1
         latest = day
         out_kind.append("scored"); out_pred.append(p)
     state.update((latest, recent))
