@@ -60,6 +60,65 @@ def ma_filter(a: np.ndarray, c: float) -> np.ndarray:
     return within.ravel()[:n]
 
 
+def ma_filter_columns(A: np.ndarray, c: float) -> np.ndarray:
+    """``ma_filter`` applied to every column of ``A`` at once."""
+    n, m = A.shape
+    if n == 0:
+        return np.empty((0, m))
+    nb = -(-n // MA_BLOCK)
+    padded = np.zeros((nb * MA_BLOCK, m))
+    padded[:n] = A
+    blocks = padded.reshape(nb, MA_BLOCK, m)
+    k = np.arange(MA_BLOCK)
+    lag = k[:, None] - k[None, :]
+    powers = np.where(lag >= 0, c ** np.maximum(lag, 0), 0.0)
+    within = powers @ blocks
+    carry = (c ** (k + 1))[:, None]
+    prev = np.zeros(m)
+    for b in range(nb):
+        within[b] += carry * prev
+        prev = within[b, -1]
+    return within.reshape(nb * MA_BLOCK, m)[:n]
+
+
+def _ar_apply(x: np.ndarray, phi: np.ndarray, sphi: float, p: int, s: int, t0: int) -> np.ndarray:
+    """phi(L) Phi(L^s) applied to ``x`` (rows or columns), from position t0 on."""
+    n = len(x)
+    out = x[t0:] - sphi * x[t0 - s:n - s]
+    for i in range(1, p + 1):
+        out = out - phi[i - 1] * (x[t0 - i:n - i] - sphi * x[t0 - s - i:n - s - i])
+    return out
+
+
+def _jacobian(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, e: np.ndarray, p: int, s: int) -> np.ndarray:
+    """Derivatives of the one-step errors with respect to every parameter.
+
+    The errors are a fixed linear filter (the MA part) of a, and a is linear in
+    the regression coefficients, the constant and each AR coefficient given the
+    others, so each column is the MA filter of da/dparam; the MA coefficient's
+    column filters the lagged errors.
+    """
+    k = z.shape[1]
+    beta, phi = theta_vec[:k], theta_vec[k + 1:k + 1 + p]
+    sphi, ma = theta_vec[k + 1 + p], theta_vec[k + 2 + p]
+    v = w - z @ beta
+    n, t0 = len(v), _start(p, s)
+    cols = []
+    if k:
+        cols.append(-_ar_apply(z, phi, sphi, p, s, t0).reshape(n - t0, k))
+    cols.append(-np.ones((n - t0, 1)))
+    cols.append(np.column_stack([-(v[t0 - i:n - i] - sphi * v[t0 - s - i:n - s - i]) for i in range(1, p + 1)]))
+    dsphi = -v[t0 - s:n - s]
+    for i in range(1, p + 1):
+        dsphi = dsphi + phi[i - 1] * v[t0 - s - i:n - s - i]
+    cols.append(dsphi[:, None])
+    da = np.hstack(cols)
+    J = ma_filter_columns(da, -ma)
+    lagged = np.concatenate([[0.0], e[:-1]])
+    dma = ma_filter(-lagged, -ma)
+    return np.hstack([J, dma[:, None]])
+
+
 def _residuals(theta_vec: np.ndarray, w: np.ndarray, z: np.ndarray, p: int, s: int) -> np.ndarray:
     k = z.shape[1]
     beta = theta_vec[:k]
@@ -97,11 +156,7 @@ def fit_series(y: np.ndarray, x: np.ndarray, p: int = AR_ORDER, s: int = SEASON)
     sse = float(e @ e)
     lam = 1e-3
     for _ in range(MAX_ITER):
-        J = np.empty((len(e), npar))
-        for j in range(npar):
-            h = 1e-6 * max(1.0, abs(params[j]))
-            step = params.copy(); step[j] += h
-            J[:, j] = (_residuals(step, w, z, p, s) - e) / h
+        J = _jacobian(params, w, z, e, p, s)
         g = J.T @ e
         H = J.T @ J
         improved = False

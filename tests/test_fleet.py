@@ -76,3 +76,20 @@ def test_blocked_ma_filter_matches_the_recurrence():
                 prev = a[t] + c * prev
                 e[t] = prev
             assert np.allclose(sx.ma_filter(a, c), e, rtol=1e-10, atol=1e-12)
+
+
+def test_analytic_jacobian_matches_finite_differences():
+    y, x = _planted(seed=4, n=300)
+    w = sx._diff(y, 12)
+    z = np.column_stack([sx._diff(x[:, j], 12) for j in range(2)])
+    rng = np.random.default_rng(0)
+    params = np.concatenate([[1.2, -1.5, 0.05], rng.normal(scale=0.1, size=7), [0.3, 0.4]])
+    e = sx._residuals(params, w, z, 7, 12)
+    J = sx._jacobian(params, w, z, e, 7, 12)
+    for j in range(len(params)):
+        h = 1e-6
+        up, dn = params.copy(), params.copy()
+        up[j] += h
+        dn[j] -= h
+        num = (sx._residuals(up, w, z, 7, 12) - sx._residuals(dn, w, z, 7, 12)) / (2 * h)
+        assert np.allclose(J[:, j], num, rtol=1e-5, atol=1e-6), j
