@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.session import ship_package
+
 DEPENDENCE_TOL = 1e-10
 
 
@@ -67,6 +69,7 @@ def solve_normal_equations(sums: DataFrame, keys: list[str], features: list[str]
                 rows.append([r[k] for k in keys] + list(beta))
             yield pd.DataFrame(rows, columns=schema.fieldNames())
 
+    ship_package(sums.sparkSession)
     return sums.mapInPandas(solve, schema)
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import types as T
 
 from meterflow.functions import rules
 from meterflow.functions.parsing import parse_utc_timestamp
+from meterflow.session import ship_package
 
 GUARD_HIGH, GUARD_LOW = 2.5, 0.4
 GUARD_MEMORY = 5
@@ -151,6 +152,7 @@ def score_replay(obs: DataFrame, forecasts: DataFrame | None = None, partitions:
     marked = mark_late(events, partitions).select(
         "series_id", "index", "day", "emitted_at", "actual_energy", "weather_cluster", "rule", "model_forecast",
         "late", "plausible")
+    ship_package(marked.sparkSession)
     return marked.mapInPandas(_guard_batches, SCORED_SCHEMA)
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from meterflow.session import ship_package
+
 AR_ORDER, SEASON = 7, 12
 MAX_ITER = 40
 TAIL = 40
@@ -263,6 +265,7 @@ def fit_fleet(df: DataFrame, keys: list[str], y: str, xs: list[str], order: str
         return pd.DataFrame([row], columns=schema.fieldNames())
 
     slim = df.select(*keys, order, y, *xs).dropna(subset=[y, *xs])
+    ship_package(slim.sparkSession)
     return slim.groupBy(*keys).applyInPandas(run, schema)
 
 
@@ -288,6 +291,7 @@ def in_sample(df: DataFrame, models: DataFrame, keys: list[str], y: str, xs: lis
         return out[~np.isnan(fitted)][schema.fieldNames()]
 
     slim = df.select(*keys, order, y, *xs).dropna(subset=[y, *xs])
+    ship_package(slim.sparkSession)
     return slim.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)
 
 
@@ -312,6 +316,7 @@ def forecast_rows(future: DataFrame, models: DataFrame, keys: list[str], xs: lis
         return out[schema.fieldNames()]
 
     slim = future.select(*keys, order, *xs)
+    ship_package(slim.sparkSession)
     return slim.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)
 
 
@@ -358,4 +363,5 @@ def forecast_from_origins(series: DataFrame, requests: DataFrame, keys: list[str
         return pd.DataFrame(out, columns=schema.fieldNames())
 
     slim = series.select(*keys, order, y, *xs)
+    ship_package(slim.sparkSession)
     return slim.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(run, schema)

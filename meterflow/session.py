@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
+import threading
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -44,6 +47,53 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+_SHIPPED: set[str] = set()
+_SHIP_LOCK = threading.Lock()
+
+
+def _package_zip(folder: str) -> str:
+    """Zip this package's source into ``folder`` (named by content hash) and return the path."""
+    root = os.path.dirname(os.path.abspath(__file__))
+    files = sorted(
+        os.path.join(d, f) for d, _, fs in os.walk(root) if "__pycache__" not in d for f in fs if f.endswith(".py"))
+    digest = hashlib.sha256()
+    for f in files:
+        with open(f, "rb") as fh:
+            digest.update(f.encode() + fh.read())
+    path = os.path.join(folder, f"meterflow-{digest.hexdigest()[:16]}.zip")
+    if not os.path.exists(path):
+        tmp = f"{path}.{uuid.uuid4().hex[:8]}"
+        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
+            for f in files:
+                zf.write(f, os.path.join("meterflow", os.path.relpath(f, root)))
+        os.replace(tmp, path)
+    return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's application.
+
+    Grouped and mapped pandas functions defined here are pickled by reference,
+    so executors must import ``meterflow``. The package is zipped into the
+    shared checkpoint folder when that is a local or mounted path (else a
+    driver-side folder, which Spark serves to executors) and added once per
+    application with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    with _SHIP_LOCK:
+        if app in _SHIPPED:
+            return
+        root = checkpoint_root(spark)
+        folder = strip_scheme(root) + "/meterflow/_python" if is_local_path(root) else tempfile.mkdtemp(
+            prefix="meterflow-py-")
+        os.makedirs(folder, exist_ok=True)
+        sc.addPyFile(_package_zip(folder))
+        _SHIPPED.add(app)
+
+
 def materialize(df):
     """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
 

@@ -19,7 +19,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterflow.functions import rules
 from meterflow.operators import replay as rp
-from meterflow.session import job_folder, new_run_id
+from meterflow.session import job_folder, new_run_id, ship_package
 from meterflow.sources import tables
 from meterflow.streaming.common import batch_writer, latest_per_key, run_available, start_file_sink
 
@@ -77,6 +77,7 @@ def _score_group(key, pdfs, state):
 def scored_stream(obs: DataFrame) -> DataFrame:
     events = rp.observation_events(obs).withColumn("rule", rp.rule_for_observation())
     slim = events.select("series_id", "index", "day", "emitted_at", "actual_energy", "weather_cluster", "rule")
+    ship_package(slim.sparkSession)
     scored = slim.groupBy("series_id").applyInPandasWithState(
         _score_group, HISTORY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     return scored.withColumn("written_at", F.current_timestamp())

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterflow.operators import sensors as sn
-from meterflow.session import job_folder, new_run_id
+from meterflow.session import job_folder, new_run_id, ship_package
 from meterflow.sources import tables
 from meterflow.streaming.common import run_available, start_file_sink
 
@@ -112,6 +112,7 @@ def _keep_recent(key, pdfs, state):
 
 def recent_stream(lines: DataFrame) -> DataFrame:
     scored = scored_readings(lines).select("device_id", "seq", "ts", "prediction")
+    ship_package(scored.sparkSession)
     return scored.groupBy("device_id").applyInPandasWithState(
         _keep_recent, RECENT_SCHEMA, RECENT_STATE, "append", GroupStateTimeout.NoTimeout)
 

@@ -41,3 +41,24 @@ def test_meter_aggregates_combine_before_the_shuffle(spark, sf0001, capsys):
 def test_weather_join_is_broadcast(spark, sf0001, capsys):
     plan = _plan(P.household_daily_features(spark, sf0001), capsys)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_package_ships_to_workers_from_any_folder(tmp_path):
+    import os
+    import subprocess
+    import sys
+    import textwrap
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    script = textwrap.dedent(f"""
+        import sys
+        sys.path.insert(0, {repo!r})
+        from meterflow.session import local_session
+        from meterflow.plans import observations
+        spark = local_session(cores=2, shuffle_partitions=2)
+        print(observations.history_metrics(spark, {os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")!r}).count())
+    """)
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=env, capture_output=True, text=True,
+                         timeout=600)
+    assert out.returncode == 0, out.stderr[-2000:]
+    assert int(out.stdout.strip().splitlines()[-1]) > 0
