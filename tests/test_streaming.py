@@ -78,3 +78,31 @@ def test_daily_energy_stream_equals_batch(spark, sf001, tmp_path):
     run_available(meters.start_daily_energy(spark, land + "/part*", folder, max_files_per_trigger=1))
     assert_same(meters.daily_table(spark, folder), sf001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
     assert_same(meters.daily_energy_stream(spark, sf001), sf001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
+
+
+def test_sensor_streams_restart_and_write_every_output(spark, sf001, tmp_path):
+    land = _split_copy(spark, sf001, "sensor_packets", ["ts", "seq"], 4)
+    folder = str(tmp_path / "sensors")
+    run_available(sensors.start_sensor_alerts(spark, f"{land}/part00[12]", folder, max_files_per_trigger=1))
+    run_available(sensors.start_sensor_alerts(spark, f"{land}/part*", folder, max_files_per_trigger=1))
+    log = spark.read.parquet(f"{folder}/sensor_log").select(*sensors.LOG_COLUMNS)
+    assert_same(log, sf001, S.SENSOR_ALERTS_SQL)
+    commands = spark.read.text(f"{folder}/commands")
+    assert commands.count() == log.count()
+    assert commands.filter(~F.col("value").startswith("PREDICTION:")).count() == 0
+    assert set(r["device_id"] for r in commands.select("device_id").distinct().collect()) == set(
+        r["device_id"] for r in log.select("device_id").distinct().collect())
+    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    parsed = S.sensor_line_parse(spark, sf001)
+    assert quarantine.count() == parsed.filter("kind != 'reading'").count()
+    assert quarantine.filter(F.col("reason").isNull()).count() == 0
+
+
+def test_daily_energy_stream_restart(spark, sf001, tmp_path):
+    land = _split_copy(spark, sf001, "meter_readings", ["block_id"], 4)
+    folder = str(tmp_path / "daily")
+    run_available(meters.start_daily_energy(spark, f"{land}/part00[13]", folder, max_files_per_trigger=1))
+    run_available(meters.start_daily_energy(spark, f"{land}/part*", folder, max_files_per_trigger=1))
+    assert_same(meters.daily_table(spark, folder), sf001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
+    rejects = spark.read.parquet(f"{folder}/quarantine")
+    assert rejects.filter(F.col("reject_reason") == "header line").count() > 0
