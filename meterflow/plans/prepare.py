@@ -284,3 +284,27 @@ def cohort_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFr
         "day", "temperatureMax")
     joined = cal.join_weather(cohort, weather)
     return stats.linear_sensitivity(joined, "temperatureMax", "avg_energy", ("acorn_group", "tariff"))
+
+
+HOUSEHOLD_TEMPERATURE_SENSITIVITY_SQL = f"""
+WITH f AS ({HOUSEHOLD_DAILY_FEATURES_SQL})
+SELECT household_id, count(*) AS days,
+       CASE WHEN regr_sxx(energy_sum, temperature_max) > 0 AND regr_syy(energy_sum, temperature_max) > 0
+            THEN regr_sxy(energy_sum, temperature_max)
+                 / sqrt(regr_sxx(energy_sum, temperature_max) * regr_syy(energy_sum, temperature_max)) END AS r,
+       CASE WHEN regr_sxx(energy_sum, temperature_max) > 0
+            THEN regr_sxy(energy_sum, temperature_max) / regr_sxx(energy_sum, temperature_max) END AS slope
+FROM f WHERE energy_sum IS NOT NULL AND temperature_max IS NOT NULL
+GROUP BY household_id
+"""
+
+
+def household_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: days, correlation and least-squares slope (kWh per °C) of daily energy on maximum temperature.
+
+    The fleet version of the cohort sensitivity: which households heat with
+    electricity (strongly negative slope) and which barely react. One
+    aggregation pass per household over the household daily features.
+    """
+    f = household_daily_features(spark, data_dir).filter(F.col("energy_sum").isNotNull())
+    return stats.linear_sensitivity(f, "temperature_max", "energy_sum", ("household_id",))

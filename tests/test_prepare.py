@@ -18,6 +18,7 @@ CASES = [
     (P.cohort_temperature_sensitivity, P.COHORT_TEMPERATURE_SENSITIVITY_SQL),
     (P.weather_join_audit, P.WEATHER_JOIN_AUDIT_SQL),
     (P.household_energy_profile, P.HOUSEHOLD_ENERGY_PROFILE_SQL),
+    (P.household_temperature_sensitivity, P.HOUSEHOLD_TEMPERATURE_SENSITIVITY_SQL),
 ]
 
 
