@@ -93,3 +93,12 @@ def test_analytic_jacobian_matches_finite_differences():
         dn[j] -= h
         num = (sx._residuals(up, w, z, 7, 12) - sx._residuals(dn, w, z, 7, 12)) / (2 * h)
         assert np.allclose(J[:, j], num, rtol=1e-5, atol=1e-6), j
+
+
+def test_fleet_guard_backtest_and_parameter_drift(spark, sf0001):
+    bt = FL.fleet_rule_guard_backtest(spark, sf0001).collect()
+    n_series = FL.fleet_series(spark, sf0001).select("household_id").distinct().count()
+    assert 0 < len(bt) <= n_series
+    assert all(0 <= r["guard_triggers"] <= r["days"] and 0 <= r["trigger_share"] <= 1 for r in bt)
+    drift = FL.sarimax_parameter_drift(spark, sf0001).collect()
+    assert drift and all(r["drift"] >= 0 for r in drift)
