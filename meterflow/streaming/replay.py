@@ -8,7 +8,6 @@ history table, partitioned by ``kind``.
 
 from __future__ import annotations
 
-import datetime as dt
 
 import numpy as np
 import pandas as pd

@@ -1,6 +1,5 @@
 import numpy as np
 import pandas as pd
-from pyspark.sql import functions as F
 
 from meterflow.operators import regression as rg
 from meterflow.plans import models as M
