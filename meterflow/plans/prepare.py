@@ -308,3 +308,32 @@ def household_temperature_sensitivity(spark: SparkSession, data_dir: str) -> Dat
     """
     f = household_daily_features(spark, data_dir).filter(F.col("energy_sum").isNotNull())
     return stats.linear_sensitivity(f, "temperature_max", "energy_sum", ("household_id",))
+
+
+HOUSEHOLD_HOLIDAY_EFFECT_SQL = f"""
+WITH f AS ({HOUSEHOLD_DAILY_FEATURES_SQL})
+SELECT household_id,
+       count(*) FILTER (WHERE holiday_ind = 1) AS holiday_days,
+       count(*) FILTER (WHERE holiday_ind = 0) AS ordinary_days,
+       avg(energy_sum) FILTER (WHERE holiday_ind = 1) AS holiday_mean,
+       avg(energy_sum) FILTER (WHERE holiday_ind = 0) AS ordinary_mean,
+       CASE WHEN avg(energy_sum) FILTER (WHERE holiday_ind = 0) <> 0
+            THEN avg(energy_sum) FILTER (WHERE holiday_ind = 1) / avg(energy_sum) FILTER (WHERE holiday_ind = 0)
+       END AS ratio
+FROM f WHERE energy_sum IS NOT NULL GROUP BY household_id
+"""
+
+
+def household_holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: mean daily energy on holidays and on ordinary days, and their ratio.
+
+    Sets the fallback rules' fixed 20% holiday cut against what each household
+    actually does; a ratio below 1 means less use on holidays.
+    """
+    f = household_daily_features(spark, data_dir).filter(F.col("energy_sum").isNotNull())
+    hol, ordinary = F.col("holiday_ind") == 1, F.col("holiday_ind") == 0
+    out = f.groupBy("household_id").agg(
+        F.count(F.when(hol, 1)).alias("holiday_days"), F.count(F.when(ordinary, 1)).alias("ordinary_days"),
+        F.avg(F.when(hol, F.col("energy_sum"))).alias("holiday_mean"),
+        F.avg(F.when(ordinary, F.col("energy_sum"))).alias("ordinary_mean"))
+    return out.withColumn("ratio", F.try_divide(F.col("holiday_mean"), F.col("ordinary_mean")))

@@ -19,6 +19,7 @@ CASES = [
     (P.weather_join_audit, P.WEATHER_JOIN_AUDIT_SQL),
     (P.household_energy_profile, P.HOUSEHOLD_ENERGY_PROFILE_SQL),
     (P.household_temperature_sensitivity, P.HOUSEHOLD_TEMPERATURE_SENSITIVITY_SQL),
+    (P.household_holiday_effect, P.HOUSEHOLD_HOLIDAY_EFFECT_SQL),
 ]
 
 
