@@ -21,7 +21,7 @@ HOLIDAY_FACTOR = 0.8
 CLAMP_LO, CLAMP_HI = 5.0, 25.0
 # Weather code names, long form, for codes 0-4; any other code is Unknown.
 WEATHER_NAMES = {0: "Clear/Sunny", 1: "Partly Cloudy", 2: "Cloudy", 3: "Rainy", 4: "Cold/Snowy"}
-# Dashboard short names: the same except Clear for 0 and Cold for 4.
+# Short display names: the same except Clear for 0 and Cold for 4.
 WEATHER_SHORT_NAMES = {0: "Clear", 1: "Partly Cloudy", 2: "Cloudy", 3: "Rainy", 4: "Cold"}
 UNKNOWN_WEATHER = "Unknown"
 # Default weather code when a request gives none.

@@ -194,30 +194,35 @@ def _observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def series_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feeder series ordered by day and numbered from zero, as a replay loads it."""
     o = _observations(spark, data_dir)
     w = Window.partitionBy(*KEYS).orderBy("day", "index")
     return o.select("series_id", "day", (F.row_number().over(w) - 1).cast("long").alias("position"), "actual_energy")
 
 
 def last_n_days(spark: SparkSession, data_dir: str, n: int = LAST_N_DAYS) -> DataFrame:
+    """The latest days of every feeder series, the window a replay scores by default."""
     o = _observations(spark, data_dir)
     return sr.last_n(o, n, KEYS).select("series_id", F.col("day").alias("date"), "actual_energy")
 
 
 def replay_slice(spark: SparkSession, data_dir: str, start: int = SLICE_START,
                  max_points: int | None = SLICE_MAX_POINTS) -> DataFrame:
+    """The rows a replay run covers: from a start position, at most a number of rows per series."""
     o = _observations(spark, data_dir)
     return sr.slice_series(o, start, max_points, KEYS).select(
         "series_id", F.col("day").alias("date"), "position", "actual_energy")
 
 
 def history_before_index(spark: SparkSession, data_dir: str, end_index: int = HISTORY_END_INDEX) -> DataFrame:
+    """All rows of each series before an exclusive position, the history shown beside a replay."""
     o = _observations(spark, data_dir)
     return sr.history_before(o, end_index, KEYS).select(
         "series_id", F.col("day").alias("date"), "position", "actual_energy", "weather_cluster", "holiday")
 
 
 def observation_outlier_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Observed daily energy kept only between 1 and 30 kWh, both ends included."""
     o = _observations(spark, data_dir)
     return o.filter(rules.is_plausible("actual_energy")).select(
         "series_id", F.col("day").alias("date"), "actual_energy")
@@ -228,12 +233,14 @@ def _with_rule(o: DataFrame) -> DataFrame:
 
 
 def rule_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fallback rule prediction for every observation from its weather code and holiday flag."""
     o = _with_rule(_observations(spark, data_dir))
     return o.select("series_id", F.col("day").alias("date"), F.col("weather_cluster").alias("code"), "holiday",
                     "prediction")
 
 
 def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signed, absolute and percent error of the rule prediction against each observed value."""
     o = _with_rule(_observations(spark, data_dir)).filter(F.col("actual_energy").isNotNull())
     err = F.col("actual") - F.col("prediction")
     out = o.select("series_id", F.col("day").alias("date"), F.col("actual_energy").alias("actual"), "prediction")
@@ -244,6 +251,7 @@ def prediction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def consumption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-consumption flags on the raw value and on the two-decimal value a device receives."""
     o = _observations(spark, data_dir).filter(F.col("actual_energy").isNotNull())
     sent = rules.round_half_away("actual_energy", 2)
     return o.select("series_id", F.col("day").alias("date"), "actual_energy",
@@ -252,6 +260,7 @@ def consumption_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def supervised_frame(spark: SparkSession, data_dir: str, lags: int = SUPERVISED_LAGS) -> DataFrame:
+    """Recurrent-model rows per series: same-day cluster and holiday, seven lagged energies and the target."""
     o = _observations(spark, data_dir)
     framed = sr.lag_features(o, "actual_energy", n_in=lags, keys=KEYS, dropna=True)
     lag_cols = [f"lag_{k}" for k in range(lags, 0, -1)]
@@ -261,11 +270,13 @@ def supervised_frame(spark: SparkSession, data_dir: str, lags: int = SUPERVISED_
 
 
 def holdout_split(spark: SparkSession, data_dir: str, test_rows: int = TEST_ROWS) -> DataFrame:
+    """Train and test roles per series: the last thirty rows are test."""
     o = _observations(spark, data_dir)
     return sr.holdout_split(o, test_rows, 0, KEYS).select("series_id", F.col("day").alias("date"), "role")
 
 
 def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and the spread of temperature, humidity and wind within each weather cluster of the feed."""
     o = _observations(spark, data_dir).filter(F.col("weather_cluster").isNotNull())
     aggs = [F.count(F.lit(1)).alias("rows")]
     for c in ("temperature", "humidity", "wind_speed"):
@@ -274,6 +285,7 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rule_holdout_metrics(spark: SparkSession, data_dir: str, test_rows: int = TEST_ROWS) -> DataFrame:
+    """MAE, RMSE, MAPE and R2 of the rule predictor on each series' thirty-day holdout."""
     o = _with_rule(_observations(spark, data_dir))
     test = sr.holdout_split(o, test_rows, 0, KEYS).filter(
         (F.col("role") == "test") & F.col("actual_energy").isNotNull())
@@ -286,22 +298,26 @@ def replay_scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def history_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of each series' scored replay history, with the predictor's guards for tiny or flat histories."""
     return rp.accuracy_metrics(replay_scored(spark, data_dir))
 
 
 def cumulative_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running sum of signed error along each series' scored replay history."""
     s = replay_scored(spark, data_dir)
     w = Window.partitionBy(*KEYS).orderBy("date").rowsBetween(Window.unboundedPreceding, 0)
     return s.select("series_id", "date", "error", F.sum("error").over(w).alias("cumulative_error"))
 
 
 def trailing_prediction_mean(spark: SparkSession, data_dir: str, n: int = rp.GUARD_MEMORY) -> DataFrame:
+    """Mean of up to five earlier final predictions per scored row, the guard's fallback value."""
     s = replay_scored(spark, data_dir)
     w = Window.partitionBy(*KEYS).orderBy("date").rowsBetween(-n, -1)
     return s.select("series_id", "date", "predicted", F.avg("predicted").over(w).alias("trailing_mean"))
 
 
 def recent_error_summary(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Mean and largest absolute error, mean percent error and count over each series' latest scored days."""
     s = sr.last_n(replay_scored(spark, data_dir), n, KEYS, order="date")
     abs_err = F.abs(F.col("actual") - F.col("predicted"))
     denom = F.when(F.col("actual") == 0, F.lit(1.0)).otherwise(F.col("actual"))
@@ -311,4 +327,5 @@ def recent_error_summary(spark: SparkSession, data_dir: str, n: int = 10) -> Dat
 
 
 def late_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records that arrived after a later day of their series had already been scored."""
     return rp.late_rows(tables.observations(spark, data_dir))

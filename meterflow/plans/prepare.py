@@ -199,42 +199,52 @@ def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def households_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct households with a valid reading on each day (ids compared exactly, the placeholder id counted once)."""
     return rd.households_per_day(clean_readings(spark, data_dir))
 
 
 def daily_energy_per_household(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy total, distinct reporting households and energy per household: the modelling target."""
     return rd.daily_energy(clean_readings(spark, data_dir), per="household")
 
 
 def daily_energy_per_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy total, valid reading rows and energy per row, the alternative target that counts repeats."""
     return rd.daily_energy(clean_readings(spark, data_dir), per="reading")
 
 
 def reading_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the export is usable: all rows, rows with a valid day, parsed energies, households, first and last day."""
     return rd.coverage(tables.meter_readings(spark, data_dir))
 
 
 def approx_households_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct reporting households per day, mergeable across the fleet."""
     return rd.approx_households_per_day(clean_readings(spark, data_dir))
 
 
 def approx_energy_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of parsed daily readings per month, from mergeable quantile sketches."""
     return rd.monthly_energy_quantiles(clean_readings(spark, data_dir))
 
 
 def household_energy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per household: days, mean, sample deviation, extremes, median and vacant (zero) days of its daily series."""
     return rd.household_profile(clean_readings(spark, data_dir))
 
 
 def weather_daily_clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Complete weather days keyed by their London calendar day, copies removed, measures in model names."""
     return cal.clean_weather(tables.weather_days(spark, data_dir))
 
 
 def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct dated holidays with names trimmed of surrounding white space; dates are taken as given."""
     return cal.holiday_calendar(tables.bank_holidays(spark, data_dir))
 
 
 def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per weather stamp: London and UTC day, whether it sits on UTC midnight and whether it is complete."""
     return cal.weather_join_audit(tables.weather_days(spark, data_dir))
 
 
@@ -257,16 +267,19 @@ def modelling_days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_response_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each modelling day's energy per household beside eight weather measures, one row per day and measure."""
     j = modelling_days(spark, data_dir)
     return (j.select("day", "avg_energy", *[F.col(m).cast("double") for m in RESPONSE_MEASURES])
             .unpivot(["day", "avg_energy"], RESPONSE_MEASURES, "measure", "value"))
 
 
 def weather_energy_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlations between daily energy per household and nine weather measures, every ordered pair."""
     return stats.correlation_matrix(modelling_days(spark, data_dir), CORRELATION_VARIABLES)
 
 
 def energy_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, sample deviation, extremes and interpolated quartiles of daily energy and three weather measures."""
     daily = rd.daily_energy(clean_readings(spark, data_dir), per="household")
     weather = cal.distinct_weather(tables.weather_days(spark, data_dir))
     long = stats.long_values(daily, ["avg_energy"]).unionByName(
@@ -275,10 +288,12 @@ def energy_describe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cohort_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily energy per reporting household for each acorn group and tariff, from households in the register."""
     return rd.cohort_daily_energy(clean_readings(spark, data_dir), tables.households(spark, data_dir))
 
 
 def cohort_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation and least-squares slope of each cohort's daily energy on maximum temperature."""
     cohort = cohort_daily_energy(spark, data_dir)
     weather = cal.weather_by_local_day(tables.weather_days(spark, data_dir), complete=False).select(
         "day", "temperatureMax")

@@ -91,10 +91,12 @@ def score_scenarios(scen: DataFrame) -> DataFrame:
 
 
 def scenario_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rule prediction with a ten percent band and the weather name for each distinct what-if request."""
     return score_scenarios(tables.scenarios(spark, data_dir)).drop("_code")
 
 
 def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored what-if log formatted for display: UTC date and clock, units, Yes/No and short weather names."""
     s = score_scenarios(tables.scenarios(spark, data_dir))
     return s.select(
         "scenario_id",
@@ -112,6 +114,7 @@ def scenario_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weather_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long and short names of each weather code asked for in what-if requests, with request counts."""
     s = tables.scenarios(spark, data_dir).dropDuplicates(["scenario_id"])
     counts = s.groupBy(F.col("weather_cluster").alias("code")).agg(F.count(F.lit(1)).alias("scenarios"))
     return counts.select("code", rules.weather_label("code").alias("label"),
@@ -150,6 +153,7 @@ def horizon_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, mean, peak and lowest predicted energy over each accepted forecast request."""
     accepted, _ = split_requests(tables.forecast_requests(spark, data_dir))
     f = forecast_rows(accepted)
     return f.groupBy("request_id").agg(

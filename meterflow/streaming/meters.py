@@ -57,6 +57,7 @@ def daily_table(spark: SparkSession, run_folder: str) -> DataFrame:
 
 
 def daily_energy_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily-energy stream over every meter row available now and return the resulting daily table."""
     folder = job_folder(spark, "daily_energy_stream", new_run_id())
     run_available(start_daily_energy(spark, tables.stream_path(data_dir, "meter_readings"), folder))
     return daily_table(spark, folder)
