@@ -102,3 +102,9 @@ def test_fleet_guard_backtest_and_parameter_drift(spark, sf0001):
     assert all(0 <= r["guard_triggers"] <= r["days"] and 0 <= r["trigger_share"] <= 1 for r in bt)
     drift = FL.sarimax_parameter_drift(spark, sf0001).collect()
     assert drift and all(r["drift"] >= 0 for r in drift)
+
+
+def test_cohort_forecast_accuracy(spark, sf0001):
+    rows = FL.cohort_forecast_accuracy(spark, sf0001).collect()
+    assert rows and all(r["households"] >= 1 and r["mean_mae"] >= 0 for r in rows)
+    assert all("mac9999999" not in str(r["acorn_group"]) for r in rows)
