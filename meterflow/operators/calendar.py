@@ -77,7 +77,8 @@ def flag_holidays(df: DataFrame, holidays: DataFrame, day_col: str = "day") -> D
     The distinct holiday dates are broadcast once their count is checked.
     """
     h = holiday_days(holidays).select(F.col("day").alias("_hday"), F.lit(1).alias("_hit"))
-    out = df.join(broadcast_if_small(h, DAY_TABLE_MAX_ROWS), F.col(day_col) == F.col("_hday"), "left")
+    out = df.join(broadcast_if_small(h, DAY_TABLE_MAX_ROWS, bound_by=holidays), F.col(day_col) == F.col("_hday"),
+                  "left")
     return out.withColumn("holiday_ind", F.coalesce(F.col("_hit"), F.lit(0))).drop("_hday", "_hit")
 
 
@@ -85,9 +86,14 @@ def calendar_features(df: DataFrame, day_col: str = "day") -> DataFrame:
     return df.withColumn("year", F.year(day_col)).withColumn("month", F.month(day_col))
 
 
-def join_weather(daily: DataFrame, weather_days: DataFrame, how: str = "inner") -> DataFrame:
-    """Join a day-keyed table to day-keyed weather, broadcasting the weather once its size is checked."""
-    return daily.join(broadcast_if_small(weather_days, DAY_TABLE_MAX_ROWS), "day", how)
+def join_weather(daily: DataFrame, weather_days: DataFrame, how: str = "inner",
+                 bound_by: DataFrame | None = None) -> DataFrame:
+    """Join a day-keyed table to day-keyed weather, broadcasting the weather once its size is checked.
+
+    ``bound_by`` is the raw weather table the day-keyed one came from; its
+    row count bounds the derived table's and is cheaper to check.
+    """
+    return daily.join(broadcast_if_small(weather_days, DAY_TABLE_MAX_ROWS, bound_by), "day", how)
 
 
 def weather_join_audit(weather: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:

@@ -34,7 +34,7 @@ def modelling_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Energy per household joined to that day's complete weather (London dates), before clustering."""
     daily = rd.daily_energy(readings, per="household").select("day", "avg_energy")
     w = cal.weather_by_local_day(weather, complete=True).drop("time", "icon", "precipType", "summary")
-    return cal.join_weather(daily, w)
+    return cal.join_weather(daily, w, bound_by=weather)
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -57,7 +57,7 @@ def build_daily_features(readings: DataFrame, weather: DataFrame, holidays: Data
     if profile == "per_reading":
         daily = rd.daily_energy(readings, per="reading").select("day", "avg_energy")
         w = cal.weather_by_utc_midnight(weather).select("day", *CLUSTER_INPUTS)
-        days = cal.calendar_features(cal.flag_holidays(cal.join_weather(daily, w), holidays))
+        days = cal.calendar_features(cal.flag_holidays(cal.join_weather(daily, w, bound_by=weather), holidays))
         filled = cl.impute_mean(days, CLUSTER_INPUTS)
         clustered = cl.cluster_days(filled, [f"{c}_filled" for c in CLUSTER_INPUTS], CLUSTERS,
                                     [SEED + i for i in range(PER_READING_STARTS)])

@@ -21,9 +21,14 @@ def fits(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows."""
-    return F.broadcast(df) if fits(df, max_rows) else df
+def broadcast_if_small(df: DataFrame, max_rows: int, bound_by: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it provably has at most ``max_rows`` rows.
+
+    ``bound_by`` is a table ``df`` was derived from by filters, projections or
+    de-duplication (which never add rows); counting that source with a limited
+    scan proves the same bound without running the derivation.
+    """
+    return F.broadcast(df) if fits(bound_by if bound_by is not None else df, max_rows) else df
 
 
 def broadcast_if_known_small(df: DataFrame, rows: int, max_rows: int) -> DataFrame:

@@ -251,9 +251,10 @@ def weather_join_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def household_daily_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per household and day: readings, energy and that day's weather, holiday and calendar."""
     hd = rd.household_days(clean_readings(spark, data_dir))
-    weather = cal.weather_by_local_day(tables.weather_days(spark, data_dir), complete=False).select(
+    raw_weather = tables.weather_days(spark, data_dir)
+    weather = cal.weather_by_local_day(raw_weather, complete=False).select(
         "day", F.col("temperatureMax").alias("temperature_max"), "humidity", F.col("windSpeed").alias("wind_speed"))
-    out = cal.join_weather(hd, weather)
+    out = cal.join_weather(hd, weather, bound_by=raw_weather)
     out = cal.flag_holidays(out, tables.bank_holidays(spark, data_dir))
     out = cal.calendar_features(out)
     return out.select("household_id", "day", "readings", "energy_sum", "temperature_max", "humidity", "wind_speed",
@@ -295,9 +296,9 @@ def cohort_daily_energy(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_temperature_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlation and least-squares slope of each cohort's daily energy on maximum temperature."""
     cohort = cohort_daily_energy(spark, data_dir)
-    weather = cal.weather_by_local_day(tables.weather_days(spark, data_dir), complete=False).select(
-        "day", "temperatureMax")
-    joined = cal.join_weather(cohort, weather)
+    raw_weather = tables.weather_days(spark, data_dir)
+    weather = cal.weather_by_local_day(raw_weather, complete=False).select("day", "temperatureMax")
+    joined = cal.join_weather(cohort, weather, bound_by=raw_weather)
     return stats.linear_sensitivity(joined, "temperatureMax", "avg_energy", ("acorn_group", "tariff"))
 
 
