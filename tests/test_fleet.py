@@ -108,3 +108,9 @@ def test_cohort_forecast_accuracy(spark, sf0001):
     rows = FL.cohort_forecast_accuracy(spark, sf0001).collect()
     assert rows and all(r["households"] >= 1 and r["mean_mae"] >= 0 for r in rows)
     assert all("mac9999999" not in str(r["acorn_group"]) for r in rows)
+
+
+def test_cohort_sarimax_training(spark, sf001):
+    rows = FL.cohort_sarimax_training(spark, sf001).collect()
+    assert rows and any(r["status"] == "ok" for r in rows)
+    assert all(r["mae"] is None or r["mae"] >= 0 for r in rows)
