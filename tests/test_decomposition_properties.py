@@ -36,3 +36,19 @@ def test_decomposition_matches_brute_force(spark, period, n):
 def test_short_series_give_no_rows(spark):
     df = spark.createDataFrame([("h", i, float(i)) for i in range(23)], "k string, day int, value double")
     assert sr.seasonal_decompose(df, "value", 12, ("k",)).count() == 0
+
+
+def test_acf_short_and_constant_series(spark):
+    # Made-up series: a short one, a constant one.
+    rows = [("short", i, float(v)) for i, v in enumerate([1, 3, 2, 5, 4])] + [("flat", i, 2.0) for i in range(6)]
+    df = spark.createDataFrame(rows, "k string, day int, value double")
+    out = {(r["k"], r["lag"]): r for r in sr.acf(df, "value", 10, ("k",)).collect()}
+    assert sorted(lag for k, lag in out if k == "short") == [0, 1, 2, 3, 4]
+    x = np.array([1, 3, 2, 5, 4], dtype=float)
+    xc = x - x.mean()
+    for lag in range(5):
+        want = np.sum(xc[lag:] * xc[:5 - lag]) / np.sum(xc * xc)
+        assert abs(out[("short", lag)]["acf"] - want) < 1e-12
+    assert out[("short", 0)]["band"] is None
+    assert abs(out[("short", 2)]["band"] - 1.96 * np.sqrt((1 + 2 * out[("short", 1)]["acf"] ** 2) / 5)) < 1e-12
+    assert all(out[("flat", lag)]["acf"] is None for lag in range(6))
