@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
 import tempfile
 import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "meterflow") -> SparkSession:
@@ -34,16 +33,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs write their tables, stream checkpoints and model snapshots below it so
-    every executor can reach them. Only when the session has none (a local test
-    run) is a fresh folder made and registered.
+    every executor can reach them. A session without one gets a fresh folder on
+    this machine, but only where all tasks run on this machine too; elsewhere
+    the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
+        if not context.master.startswith("local[") and context.master != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="meterflow-")
-        spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
+        context.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -51,50 +51,35 @@ _SHIPPED: set[str] = set()
 _SHIP_LOCK = threading.Lock()
 
 
-def _package_zip(folder: str) -> str:
-    """Zip this package's source into ``folder`` (named by content hash) and return the path."""
+def _package_zip(path: str) -> str:
+    """Zip this package's source into the file ``path`` and return it."""
     root = os.path.dirname(os.path.abspath(__file__))
-    files = sorted(
-        os.path.join(d, f) for d, _, fs in os.walk(root) if "__pycache__" not in d for f in fs if f.endswith(".py"))
-    digest = hashlib.sha256()
-    for f in files:
-        with open(f, "rb") as fh:
-            digest.update(f.encode() + fh.read())
-    path = os.path.join(folder, f"meterflow-{digest.hexdigest()[:16]}.zip")
-    if not os.path.exists(path):
-        tmp = f"{path}.{uuid.uuid4().hex[:8]}"
-        with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
-            for f in files:
-                zf.write(f, os.path.join("meterflow", os.path.relpath(f, root)))
-        os.replace(tmp, path)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, names in os.walk(root):
+            for name in names:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("meterflow", os.path.relpath(full, root)))
     return path
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's application.
 
-    Grouped and mapped pandas functions defined here are pickled by reference,
-    so executors must import ``meterflow``. The package is zipped into the
-    shared checkpoint folder when that is a local or mounted path (else a
-    driver-side folder, which Spark serves to executors) and added once per
-    application with ``addPyFile``.
+    Grouped and mapped functions defined here are pickled by reference, so
+    executors must import ``meterflow``. The package is zipped on the driver
+    and added once per application with ``addPyFile``, from where Spark itself
+    serves it to the executors.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
-        return
     with _SHIP_LOCK:
-        if app in _SHIPPED:
-            return
-        root = checkpoint_root(spark)
-        folder = strip_scheme(root) + "/meterflow/_python" if is_local_path(root) else tempfile.mkdtemp(
-            prefix="meterflow-py-")
-        os.makedirs(folder, exist_ok=True)
-        sc.addPyFile(_package_zip(folder))
-        _SHIPPED.add(app)
+        if app not in _SHIPPED:
+            sc.addPyFile(_package_zip(os.path.join(tempfile.mkdtemp(prefix="meterflow-py-"), "meterflow-package.zip")))
+            _SHIPPED.add(app)
 
 
-def materialize(df):
+def materialize(df: DataFrame) -> DataFrame:
     """Checkpoint ``df`` into the shared checkpoint folder, cutting its lineage.
 
     Iterative fits and inputs reused by several jobs read the written copy, so
@@ -104,6 +89,17 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
+def written(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as a Parquet table of its own in the shared folder and read it back.
+
+    Like ``materialize`` it cuts the lineage, but the copy is compressed and
+    later reads take only the columns they need.
+    """
+    path = job_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def job_folder(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A folder for one run of a job: ``<checkpoint root>/meterflow/<job>/<run id>``.
 
@@ -117,33 +113,28 @@ def new_run_id() -> str:
     return uuid.uuid4().hex[:12]
 
 
-def is_local_path(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:")
-
-
-def strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _file_system(spark: SparkSession, path: str):
+    """The cluster's file system client for a path, and the path as it names it."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the cluster's file system client."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(conf).exists(p)
+    fs, p = _file_system(spark, path)
+    return fs.exists(p)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system, for clients other than Spark."""
+    fs, p = _file_system(spark, path)
+    uri = fs.makeQualified(p).toString()
+    return "file://" + uri[len("file:"):] if uri.startswith("file:/") and not uri.startswith("file://") else uri
 
 
 def list_dirs(spark: SparkSession, path: str) -> list[str]:
     """Names of the sub-folders of ``path`` (empty when it does not exist)."""
-    if is_local_path(path):
-        local = strip_scheme(path)
-        if not os.path.isdir(local):
-            return []
-        return sorted(d for d in os.listdir(local) if os.path.isdir(os.path.join(local, d)))
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(conf)
+    fs, p = _file_system(spark, path)
     if not fs.exists(p):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory())
