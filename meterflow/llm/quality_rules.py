@@ -1,10 +1,10 @@
-"""Quality rules: plain counts per document, and how much its word pairs resemble trusted text.
+"""Quality rules: plain counts per document, and how much its words resemble trusted text.
 
-The resemblance is a log-likelihood ratio. Words and pairs of neighbouring
-words are hashed into a fixed number of buckets. Two multinomial distributions
+The resemblance is a log-likelihood ratio. Runs of one word, or of more if asked
+for, are hashed into a fixed number of buckets. Two multinomial distributions
 over the buckets are counted: one from the documents marked as trusted, one
-from the whole corpus. A document's score is the mean, over its words and
-pairs, of log(trusted share / corpus share). Clean text scores near zero or
+from the whole corpus. A document's score is the mean, over its runs, of
+log(trusted share / corpus share). Clean text scores near zero or
 above, text made of tables, symbols or shouting far below. The mean takes the
 length out, so one threshold serves all documents.
 
@@ -28,12 +28,17 @@ from meterflow.llm.text import small_or_shuffled, words
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits of the verdict, and the size of the hashed distributions."""
+    """Limits of the verdict, and how the hashed distributions are counted.
+
+    ``longest_run`` says up to how many neighbouring words are counted together.
+    Single words tell best here: a pair is seldom seen twice in most corpora.
+    """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.2
     buckets: int = 65_536
+    prior: float = 10.0
     longest_run: int = 1
 
 
@@ -81,27 +86,28 @@ def log_ratios(measured: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
                rules: Rules = Rules()) -> list[float]:
     """For each bucket the log of its share in trusted documents over its share in all.
 
-    Both distributions are counted over every row, with one added to each
-    bucket. ``trusted_ids`` has the ids of trusted documents in its first
-    column. The driver gets one number for each bucket, however large the corpus.
+    Both distributions are counted over every row and brought to the same total.
+    ``Rules.prior`` is then added to each bucket on either side, so that buckets
+    with few words say little. ``trusted_ids`` has the ids of trusted documents
+    in its first column. The driver gets one number for each bucket, however
+    large the corpus.
     """
     trusted = trusted_ids.select(F.col(trusted_ids.columns[0]).alias(id_col)).dropna().distinct()
     marked = measured.select(id_col, "grams").join(
         small_or_shuffled(trusted.withColumn("trusted", F.lit(1))), id_col, "left")
     counts = marked.select("trusted", F.explode("grams").alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias("n"), F.count("trusted").alias("t"))
-    corpus, target = [1] * rules.buckets, [1] * rules.buckets
-    for bucket, n, t in counts.collect():
-        corpus[bucket] += n
-        target[bucket] += t
-    if sum(target) == rules.buckets:
-        return [0.0] * rules.buckets
-    shift = math.log(sum(corpus) / sum(target))
-    return [math.log(t / n) + shift for t, n in zip(target, corpus)]
+    rows = counts.collect()
+    corpus, target = sum(r.n for r in rows), sum(r.t for r in rows)
+    ratios = [0.0] * rules.buckets
+    if target:
+        for r in rows:
+            ratios[r.bucket] = math.log((r.t * corpus / target + rules.prior) / (r.n + rules.prior))
+    return ratios
 
 
 def judge(measured: DataFrame, ratios: list[float], rules: Rules = Rules()) -> DataFrame:
-    """The counts, score and verdict of every row made by ``measure``."""
+    """The counts, score and verdict of every row made by ``measure``, best read from a written table."""
     weights = F.split(F.lit(",".join(f"{x:.4f}" for x in ratios)), ",").cast("array<double>")
     total = F.aggregate("grams", F.lit(0.0), lambda acc, b: acc + F.get(weights, b))
     scored = measured.withColumn("log_ratio", total / F.greatest(F.lit(1), F.size("grams"))).drop("grams")

@@ -33,6 +33,7 @@ from meterflow.session import ship_package, written
 MIN_SHARED_BYTES = 100
 VERSION = b"WARC/1.1\r\n"
 GZIP = b"\x1f\x8b\x08"
+VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
 CHUNK = 1 << 16
 ID = "urn:page:"
@@ -67,7 +68,7 @@ def build(page: str, url: str, payload: bytes, digest: str, refers_to: str | Non
 def parse(data: bytes) -> tuple[Record, int] | None:
     """The valid record at the start of ``data`` and its length, or None."""
     head = data.find(b"\r\n\r\n")
-    if not data.startswith(b"WARC/1.") or head < 0:
+    if not VERSION_LINE.match(data) or head < 0:
         return None
     headers = dict(line.partition(": ")[::2] for line in data[:head].decode(errors="replace").split("\r\n")[1:])
     size = headers.get("Content-Length", "")
@@ -111,7 +112,7 @@ def record_at(source: Source, at: int) -> tuple[Record, int] | None:
         return (found[0], end - len(unzip.unused_data)) if found and found[1] == len(data) else None
     head = source.read(at, CHUNK)
     size = re.search(rb"\r\nContent-Length: (\d+)\r\n", head)
-    if not head.startswith(b"WARC/1.") or not size:
+    if not VERSION_LINE.match(head) or not size:
         return None
     found = parse(source.read(at, head.find(b"\r\n\r\n") + 8 + int(size[1])))
     return found and (found[0], at + found[1])
