@@ -31,6 +31,7 @@ from meterflow.llm.tokens import default_tokenizer, encoder
 from meterflow.session import ship_package, written
 
 SEQUENCE_TOKENS = 2048
+BATCH_BYTES = 8 << 20  # ids that a task holds before it hands them on
 RANK_GROUP_ROWS = 200_000  # pieces of one length are ranked in groups of about so many
 
 
@@ -47,16 +48,19 @@ def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(path).encode
         for batch in batches:
-            rows: list[tuple] = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+            kinds = [k or batch.schema.field(0).type for k in FIELDS.values()]
+            rows, held = [], 0
+            for doc, text in zip(batch.column(0), batch.column(1)):
                 ids = encode(text.as_py() or "") + end
                 for piece, at in enumerate(range(0, len(ids), 4 * size)):
                     part = ids[at:at + 4 * size]
-                    rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
-            names, kinds = zip(*FIELDS.items())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(v, k or batch.schema.field(0).type) for v, k in zip(zip(*rows), kinds)] if rows
-                else [pa.array([], k or batch.schema.field(0).type) for k in kinds], names=list(names))
+                    rows.append((doc.as_py(), piece, at // 4, len(part) // 4, zlib.crc32(part), part if with_ids else None))
+                held += len(ids)
+                if held > BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], list(FIELDS))
+                    rows, held = [], 0
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(v, k) for v, k in zip(zip(*rows), kinds)], list(FIELDS))
 
     id_type = docs.schema[id_col].dataType.simpleString()
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

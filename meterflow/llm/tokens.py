@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-KEPT_PIECES = 1_000_000  # about 200 MB; when full, the memory starts anew
+KEPT_PIECES = 500_000  # about 100 MB; when full, the memory starts anew
 
 
 class Encoder(dict):
