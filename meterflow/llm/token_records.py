@@ -4,7 +4,7 @@ A record is
 
     length of the data       unsigned 64-bit
     masked checksum of the length's eight bytes   unsigned 32-bit
-    data                     token ids, unsigned 32-bit each
+    data                     token ids, unsigned, 16-bit each where the vocabulary allows, else 32-bit
     masked checksum of the data                   unsigned 32-bit
 
 all little-endian. The checksum is CRC-32, rotated right by 15 bits plus a
@@ -23,6 +23,7 @@ import struct
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -62,9 +63,16 @@ def read_record(file, at: int | None = None) -> bytes | None:
     return body[:-4]
 
 
+def id_width(tokenizer: str, end_id: int) -> str:
+    """The narrowest number format that holds all ids of a tokenizer file."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if max(Tokenizer.from_file(tokenizer).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+
+
 def write_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
                   end_id: int = 2) -> DataFrame:
-    """Write all texts and return the table of files: path, first_id, records, and the tokens before it.
+    """Write all texts and return the table of files, with the tokens before each and the width of its ids.
 
     Texts are sorted in ranges of ids, one file for each range, and tokenized as
     they are written, so ids are never shuffled.
@@ -73,6 +81,8 @@ def write_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ship_package(spark)
     path, end, folder = tokenizer or default_tokenizer(), end_id.to_bytes(4, "little"), new_folder(spark, "token_records")
 
+    width = id_width(path, end_id)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, data, at, tokens, index, first = encoder(path).encode, None, 0, 0, [], None
         for batch in batches:
@@ -81,7 +91,7 @@ def write_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                     (name, data), first = create(folder, ".tokens"), doc
                 ids = encode(text.as_py() or "") + end
                 index.append(struct.pack(INDEX_ENTRY, at, NO_ID if doc is None else doc))
-                at += data.write(frame(ids))
+                at += data.write(frame(np.frombuffer(ids, "<u4").astype(width).tobytes()))
                 tokens += len(ids) // 4
         if data is not None:
             data.close()
@@ -96,9 +106,9 @@ def write_records(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
         write, "path string, index_path string, first_id long, records long, tokens long"), "token_record_files")
     start, listed = 0, []
     for row in sorted(files.collect(), key=lambda r: (r.first_id is not None, r.first_id)):
-        listed.append((*row, start))
+        listed.append((*row, start, width))
         start += row.tokens
-    return spark.createDataFrame(listed, "path string, index_path string, first_id long, records long, tokens long, start long")
+    return spark.createDataFrame(listed, "path string, index_path string, first_id long, records long, tokens long, start long, width string")
 
 
 def read_records(files: DataFrame) -> DataFrame:
@@ -113,10 +123,11 @@ def read_records(files: DataFrame) -> DataFrame:
                 start, starts, sizes, sums = row["start"], [], [], []
                 with pa.BufferedInputStream(open_file(row["path"]), 1 << 20) as file:
                     while (data := read_record(file)) is not None:
+                        own = np.frombuffer(data, row["width"])
                         starts.append(start)
-                        sizes.append(len(data) // 4)
-                        sums.append(zlib.crc32(data))
-                        start += len(data) // 4
+                        sizes.append(len(own))
+                        sums.append(zlib.crc32(own.astype("<u4").tobytes()))
+                        start += len(own)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(x, pa.int64()) for x in (ids, starts, sizes, sums)],
                     names=["id", "start", "n_tokens", "ids_crc32"])

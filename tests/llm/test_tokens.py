@@ -1,4 +1,5 @@
 import random
+import struct
 import zlib
 
 import numpy as np
@@ -69,12 +70,12 @@ def test_records_round_trip_and_random_access(spark, tokenizer):
         expected.append((doc, start, len(ids) // 4, zlib.crc32(ids)))
         start += len(ids) // 4
     assert out == sorted(expected)
-    import struct
     one = files.orderBy("first_id").first()
     with open_file(one.index_path) as index, open_file(one.path) as data:
         places = list(struct.iter_unpack(token_records.INDEX_ENTRY, index.read()))
         for at, doc in reversed(places):
-            assert zlib.crc32(token_records.read_record(data, at)) in {e[3] for e in expected if e[0] == doc}
+            ids = np.frombuffer(token_records.read_record(data, at), one.width).astype("<u4")
+            assert zlib.crc32(ids.tobytes()) in {e[3] for e in expected if e[0] == doc}
     assert token_records.read_records(token_records.write_records(frame(spark, []))).count() == 0
 
 
