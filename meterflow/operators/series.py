@@ -134,8 +134,8 @@ def acf(df: DataFrame, col: str, nlags: int, keys=(), order: str = "day", first_
     lagged = F.expr(
         f"transform(sequence(0, least({nlags}, n - 1)), "
         f"k -> aggregate(sequence(k, n - 1), 0D, (a, t) -> a + _xc[t] * _xc[t - k]))")
-    long = arr.select(*keys, "n", "_den", F.posexplode(lagged).alias("lag", "_num"))
-    long = long.withColumn("acf", F.try_divide(F.col("_num"), F.col("_den")))
+    long = arr.select(*keys, "n", "_den", (F.array_min("xs") < F.array_max("xs")).alias("_varies"), F.posexplode(lagged).alias("lag", "_num"))
+    long = long.withColumn("acf", F.when(F.col("_varies"), F.try_divide(F.col("_num"), F.col("_den"))))
     bw = (Window.partitionBy(*keys) if keys else Window.partitionBy()).orderBy("lag").rowsBetween(
         Window.unboundedPreceding, -1)
     sq = F.when(F.col("lag") > 0, F.col("acf") * F.col("acf")).otherwise(F.lit(0.0))

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterflow.session import exists
+from meterflow.session import exists, list_dirs
 
 
 def run_available(queries) -> None:
@@ -45,11 +45,12 @@ def batch_writer(table: str):
 
 def latest_per_key(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
     """The newest row per key over all batches written by ``batch_writer``."""
-    if not exists(spark, table):
-        raise FileNotFoundError(table)
-    df = spark.read.parquet(table)
-    one_attempt = Window.partitionBy("batch").orderBy(F.col("attempt").desc())
-    attempts = df.select("batch", "attempt").distinct().withColumn("_r", F.row_number().over(one_attempt))
-    df = df.join(attempts.filter("_r = 1").drop("_r"), ["batch", "attempt"], "left_semi")
+    finished = []
+    for batch in list_dirs(spark, table):
+        done = [a for a in list_dirs(spark, f"{table}/{batch}") if exists(spark, f"{table}/{batch}/{a}/_SUCCESS")]
+        finished += [f"{table}/{batch}/{a}" for a in done[-1:]]
+    if not finished:
+        raise FileNotFoundError(f"no finished batch under {table}")
+    df = spark.read.option("basePath", table).parquet(*finished)
     newest = Window.partitionBy(*keys).orderBy(F.col("batch").desc())
     return df.withColumn("_r", F.row_number().over(newest)).filter("_r = 1").drop("_r", "batch", "attempt")

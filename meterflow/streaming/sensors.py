@@ -1,7 +1,8 @@
 """Streaming sensor alerts and the newest readings per device.
 
-Lines are de-duplicated on (device_id, seq) within an event-time watermark on
-the receipt time, so the de-duplication state stays bounded. The reading log,
+Lines are de-duplicated on (device_id, seq). There is no watermark, because a
+device may deliver hours or days late and none of its lines may be lost; the
+keys seen stay in the state store. The reading log,
 the reply commands (text, one folder per device) and the quarantine are three
 file-sink queries with their own checkpoints, each exactly once.
 """
@@ -19,7 +20,6 @@ from meterflow.session import job_folder, new_run_id, ship_package
 from meterflow.sources import tables
 from meterflow.streaming.common import run_available, start_file_sink
 
-DEDUP_WATERMARK = "1 hour"
 RECENT_KEPT = 50
 
 LOG_COLUMNS = ["device_id", "seq", "ts", "temp", "humidity", "light", "water", "weather", "holiday",
@@ -27,7 +27,7 @@ LOG_COLUMNS = ["device_id", "seq", "ts", "temp", "humidity", "light", "water", "
 
 
 def distinct_stream_lines(lines: DataFrame) -> DataFrame:
-    return lines.withWatermark("ts", DEDUP_WATERMARK).dropDuplicatesWithinWatermark(["device_id", "seq"])
+    return lines.dropDuplicates(["device_id", "seq"])
 
 
 def scored_readings(lines: DataFrame) -> DataFrame:
