@@ -32,7 +32,7 @@ from meterflow.session import ship_package, written
 
 SEQUENCE_TOKENS = 2048
 BATCH_BYTES = 8 << 20  # ids that a task holds before it hands them on
-RANK_GROUP_ROWS = 200_000  # pieces of one length are ranked in groups of about so many
+RANK_GROUP_ROWS = 20_000  # pieces of one length are ranked in groups of about so many
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,

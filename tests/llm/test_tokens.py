@@ -4,6 +4,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meterflow.llm import packing, token_records
@@ -88,3 +89,12 @@ def test_damaged_record_is_refused():
         bad[at] ^= 1  # corrupted on purpose
         with pytest.raises(ValueError):
             token_records.read_record(io.BytesIO(bytes(bad)))
+
+
+def test_ranking_in_groups_fills_the_same_bins(spark, monkeypatch):
+    pieces = spark.range(500).select("id", (F.col("id") % 7 + 10).alias("length"))
+    whole = packing.pack(pieces, ["id"], size=40)
+    monkeypatch.setattr(packing, "RANK_GROUP_ROWS", 9)
+    parted = packing.pack(pieces, ["id"], size=40)
+    shape = lambda df: sorted((r.sequence_id, r.offset, r.length) for r in df.collect())
+    assert shape(whole) == shape(parted)
