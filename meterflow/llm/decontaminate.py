@@ -27,6 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterflow.llm.text import ROW_KEY, with_row_key
 from meterflow.session import ship_package
 
 WINDOW_WORDS = 13
@@ -147,6 +148,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
-    """``docs`` without the documents that hold benchmark passages."""
-    bad = benchmark_overlap(docs, benchmark, id_col, text_col).filter("contaminated").select(id_col).distinct()
-    return docs.join(bad, id_col, "left_anti")
+    """``docs`` without the rows that hold benchmark passages; each row is judged by its own text."""
+    keyed = with_row_key(docs, id_col, text_col)
+    bad = benchmark_overlap(keyed, benchmark, ROW_KEY, text_col).filter("contaminated").select(ROW_KEY).distinct()
+    return keyed.join(bad, ROW_KEY, "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])

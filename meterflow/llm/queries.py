@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import (decontaminate, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding,
                            simhash, token_records, warc)
+from meterflow.llm.text import ROW_KEY, with_row_key
 from meterflow.session import job_folder, written
 
 
@@ -31,12 +32,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plain counts, resemblance to trusted text and verdict of every document."""
-    return verdicts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+    return verdicts(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")).drop(ROW_KEY)
 
 
 def verdicts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Judge ``docs`` with those labelled as good quality for trusted text."""
-    measured = written(quality_rules.measure(docs), "quality_counts")
+    """Judge each row of ``docs``, known by its key, with those labelled as good quality for trusted text."""
+    measured = written(quality_rules.measure(with_row_key(docs), ROW_KEY).select(f"{ROW_KEY}.id", "*").withColumnRenamed(
+        "id", "doc_id"), "quality_counts")
     trusted = labels.filter("quality = 1").select("doc_id")
     return quality_rules.judge(measured, quality_rules.log_ratios(measured, trusted))
 

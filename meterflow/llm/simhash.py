@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.components import components
+from meterflow.llm.text import ROW_KEY, with_row_key
 from meterflow.session import ship_package, written
 
 BITS = 64
@@ -134,7 +135,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group: that of the smallest id."""
-    groups = near_duplicates(docs, id_col, text_col)
-    kept = groups.filter(F.col(id_col) == F.col("component_id")).select(id_col).distinct()
-    return docs.join(kept, id_col, "left_semi")
+    """``docs`` with exactly one row of each group: that of the smallest id.
+
+    Rows that share an id are told apart by their texts; of rows equal in both, one stays.
+    """
+    keyed = with_row_key(docs, id_col, text_col)
+    groups = near_duplicates(keyed, ROW_KEY, text_col)
+    kept = groups.filter(F.col(ROW_KEY) == F.col("component_id")).select(ROW_KEY).distinct()
+    return keyed.join(kept, ROW_KEY, "left_semi").dropDuplicates([ROW_KEY]).select(*[F.col(f"`{c}`") for c in docs.columns])

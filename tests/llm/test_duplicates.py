@@ -3,7 +3,7 @@ import random
 import pytest
 import xxhash
 
-from meterflow.llm import components, line_dedup, simhash
+from meterflow.llm import components, decontaminate, line_dedup, simhash
 from tests.llm.rows import SCHEMA, documents, frame, odd_documents, prose
 
 
@@ -101,3 +101,14 @@ def test_one_row_of_each_group_stays(spark):
     kept = simhash.drop_near_duplicates(documents(spark, [prose(1, 80), prose(2, 80), prose(1, 80), None, ""]))
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3]
     assert simhash.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_rows_that_share_an_id_or_lack_one_are_told_apart(spark):
+    a, b, c, d = (prose(i, 80) for i in range(4))
+    rows = [(1, a), (1, a), (1, b), (2, b), (None, c), (None, c), (None, a), (3, d), (None, d)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in simhash.drop_near_duplicates(df).collect()]
+    assert sorted(kept, key=str) == sorted([(1, a), (1, b), (None, c), (3, d)], key=str)
+    item = spark.createDataFrame([("i", " ".join(a.split()[:20]))], "item_id string, text string")
+    left = decontaminate.drop_contaminated(df, item).collect()
+    assert sorted(map(str, ((r.doc_id, r.text) for r in left))) == sorted(map(str, (x for x in rows if x[1] != a)))
