@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from meterflow.llm import decontaminate, line_dedup, packing, simhash
 from meterflow.llm.queries import verdicts
+from meterflow.llm.text import ROW_KEY, with_row_key
 from meterflow.session import written
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that pass the quality rules."""
-    kept = verdicts(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).filter("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the documents that pass the quality rules, each row by its own text."""
+    kept = verdicts(docs, spark.read.parquet(f"{data_dir}/labels.parquet")).filter("kept").select(ROW_KEY).distinct()
+    return with_row_key(docs).join(kept, ROW_KEY, "left_semi").select(*docs.columns)
 
 
 def line_dedup_stage(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
