@@ -95,6 +95,18 @@ def classify_weather(temp, humidity, light, water) -> Column:
     )
 
 
+def day_weather_code(icon, temp, humidity) -> Column:
+    """Weather code of a whole day from its forecast icon, with the devices' limits for cold and damp (humidity 0-1)."""
+    i, t, h = map(_col, (icon, temp, humidity))
+    return (
+        F.when(i.isin("rain", "sleet"), 3)
+        .when((i == "snow") | ((t < 10) & (h > 0.7)), 4)
+        .when(i.isin("cloudy", "fog"), 2)
+        .when(i.startswith("clear"), 0)
+        .otherwise(1)
+    )
+
+
 def consumption_alert(c, threshold: float = ALERT_THRESHOLD) -> Column:
     """HIGH CONSUMPTION strictly above the threshold, else NORMAL."""
     return F.when(_col(c) > threshold, F.lit(HIGH)).otherwise(F.lit(NORMAL))

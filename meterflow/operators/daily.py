@@ -21,6 +21,7 @@ from meterflow.operators import calendar as cal
 from meterflow.operators import clustering as cl
 from meterflow.operators import readings as rd
 from meterflow.operators import scaling as sc
+from meterflow.session import materialize
 
 CLUSTER_INPUTS = ["temperatureMax", "humidity", "windSpeed"]
 CLUSTERS = 3
@@ -32,9 +33,24 @@ OUTPUT_COLUMNS = ["day", "avg_energy", "temperature_max", "humidity", "wind_spee
 
 def modelling_days(readings: DataFrame, weather: DataFrame) -> DataFrame:
     """Energy per household joined to that day's complete weather (London dates), before clustering."""
-    daily = rd.daily_energy(readings, per="household").select("day", "avg_energy")
+    return with_weather(rd.daily_energy(readings, per="household"), weather)
+
+
+def with_weather(daily: DataFrame, weather: DataFrame) -> DataFrame:
+    """Daily energy joined to that day's complete weather."""
     w = cal.weather_by_local_day(weather, complete=True).drop("time", "icon", "precipType", "summary")
-    return cal.join_weather(daily, w, bound_by=weather)
+    return cal.join_weather(daily.select("day", "avg_energy"), w, bound_by=weather)
+
+
+def household_features(daily: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """The ``per_household`` table from daily energy.
+
+    The joined days are saved first: ranges and clusters are fitted on the saved
+    rows, so whatever ``daily`` is made from is read once.
+    """
+    days = materialize(cal.calendar_features(cal.flag_holidays(with_weather(daily, weather), holidays)))
+    scaled = sc.minmax_scale(days, sc.fit_minmax(days, CLUSTER_INPUTS), CLUSTER_INPUTS)
+    return _finish(cl.cluster_days(scaled, [f"{c}_scaled" for c in CLUSTER_INPUTS], CLUSTERS, [SEED]))
 
 
 def _finish(df: DataFrame) -> DataFrame:
@@ -48,16 +64,12 @@ def build_daily_features(readings: DataFrame, weather: DataFrame, holidays: Data
                          profile: str = "per_household") -> DataFrame:
     """The daily modelling table from clean readings, raw weather and the holiday calendar."""
     if profile == "per_household":
-        days = modelling_days(readings, weather)
-        days = cal.calendar_features(cal.flag_holidays(days, holidays))
-        ranges = sc.fit_minmax(days, CLUSTER_INPUTS)
-        scaled = sc.minmax_scale(days, ranges, CLUSTER_INPUTS)
-        clustered = cl.cluster_days(scaled, [f"{c}_scaled" for c in CLUSTER_INPUTS], CLUSTERS, [SEED])
-        return _finish(clustered)
+        return household_features(rd.daily_energy(readings, per="household"), weather, holidays)
     if profile == "per_reading":
         daily = rd.daily_energy(readings, per="reading").select("day", "avg_energy")
         w = cal.weather_by_utc_midnight(weather).select("day", *CLUSTER_INPUTS)
-        days = cal.calendar_features(cal.flag_holidays(cal.join_weather(daily, w, bound_by=weather), holidays))
+        days = materialize(
+            cal.calendar_features(cal.flag_holidays(cal.join_weather(daily, w, bound_by=weather), holidays)))
         filled = cl.impute_mean(days, CLUSTER_INPUTS)
         clustered = cl.cluster_days(filled, [f"{c}_filled" for c in CLUSTER_INPUTS], CLUSTERS,
                                     [SEED + i for i in range(PER_READING_STARTS)])

@@ -68,8 +68,12 @@ def daily_energy(readings: DataFrame, per: str = "household", keys: tuple[str, .
     (a household whose energy is null still counts); ``per="reading"`` divides by
     valid rows. Both come from one pre-aggregation per (household, day).
     """
-    hd = household_days(readings, keys)
-    agg = hd.groupBy(*keys, "day").agg(
+    return energy_per_day(household_days(readings, keys), per, keys)
+
+
+def energy_per_day(days: DataFrame, per: str = "household", keys: tuple[str, ...] = ()) -> DataFrame:
+    """``daily_energy`` from the rows of ``household_days``."""
+    agg = days.groupBy(*keys, "day").agg(
         F.coalesce(F.sum("energy_sum"), F.lit(0.0)).alias("energy_sum"),
         F.count(F.lit(1)).alias("households"),
         F.sum("readings").alias("readings"),
@@ -93,8 +97,12 @@ def approx_households_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFra
 
 def household_series(readings: DataFrame) -> DataFrame:
     """Each household's daily series: one value per valid day where some energy parses."""
-    return (household_days(readings).filter(F.col("energy_rows") > 0)
-            .select("household_id", "day", F.col("energy_sum").alias("value")))
+    return series_of(household_days(readings))
+
+
+def series_of(days: DataFrame) -> DataFrame:
+    """``household_series`` from the rows of ``household_days``."""
+    return days.filter(F.col("energy_rows") > 0).select("household_id", "day", F.col("energy_sum").alias("value"))
 
 
 def coverage(raw: DataFrame) -> DataFrame:

@@ -183,9 +183,10 @@ def accuracy_metrics(scored: DataFrame, keys=("series_id",), actual: str = "actu
         (F.avg(F.abs(e) / (a + 1e-10)) * 100).alias("_mape"),
         F.sum(e * e).alias("_ssres"),
         (F.var_pop(a) * F.count(F.lit(1))).alias("_sstot"),
+        (F.min(a) == F.max(a)).alias("_constant"),
     )
     small = F.col("count") < 2
-    r2 = F.when(F.col("_sstot") == 0, F.lit(0.0)).otherwise(1 - F.col("_ssres") / F.col("_sstot"))
+    r2 = F.when(F.col("_constant"), F.lit(0.0)).otherwise(1 - F.col("_ssres") / F.col("_sstot"))
     return agg.select(
         *keys, "count",
         F.when(small, 0.0).otherwise(F.col("_mae")).alias("mae"),
@@ -207,5 +208,6 @@ def holdout_metrics(df: DataFrame, keys=("series_id",), actual: str = "actual",
     ]
     if with_mape:
         aggs.append((F.avg(F.when(a != 0, F.abs(e) / F.abs(a))) * 100).alias("mape"))
-    aggs.append(F.try_subtract(F.lit(1.0), F.try_divide(F.sum(e * e), F.var_pop(a) * F.count(F.lit(1)))).alias("r2"))
+    r2 = F.try_subtract(F.lit(1.0), F.try_divide(F.sum(e * e), F.var_pop(a) * F.count(F.lit(1))))
+    aggs.append(F.when(F.min(a) < F.max(a), r2).alias("r2"))
     return df.groupBy(*keys).agg(*aggs)

@@ -11,6 +11,7 @@ the tail of the series needed to forecast from its end.
 from __future__ import annotations
 
 import math
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from meterflow.session import ship_package
 AR_ORDER, SEASON = 7, 12
 MAX_ITER = 40
 TAIL = 40
+MAX_GAP_DAYS = 31  # forecasts reach at most so far past a series' last value before the days asked for
 
 
 def _diff(a: np.ndarray, s: int) -> np.ndarray:
@@ -187,6 +189,14 @@ def fit_series(y: np.ndarray, x: np.ndarray, p: int = AR_ORDER, s: int = SEASON)
             "last_e": float(e[-1]) if m else 0.0}
 
 
+def try_fit(y: np.ndarray, x: np.ndarray) -> dict:
+    """``fit_series`` with a status in place of an error for a series that cannot be fitted."""
+    try:
+        return fit_series(y, x)
+    except Exception as exc:
+        return {"status": f"failed: {type(exc).__name__}", "n": len(y)}
+
+
 def one_step_in_sample(y: np.ndarray, x: np.ndarray, params: np.ndarray, p: int = AR_ORDER, s: int = SEASON):
     """Fitted one-step predictions (y - e) and residuals e, aligned to the end of the series."""
     k = x.shape[1]
@@ -249,10 +259,7 @@ def fit_fleet(df: DataFrame, keys: list[str], y: str, xs: list[str], order: str
         yv = pdf[y].to_numpy(dtype="float64")
         xv = pdf[xs].to_numpy(dtype="float64")
         row = {k: pdf[k].iloc[0] for k in keys}
-        try:
-            res = fit_series(yv, xv)
-        except Exception as exc:
-            res = {"status": f"failed: {type(exc).__name__}", "n": len(yv)}
+        res = try_fit(yv, xv)
         row.update({"status": res["status"], "n": len(yv), "nobs": res.get("nobs"),
                     "sigma2": res.get("sigma2"), "aic": res.get("aic"), "last_e": res.get("last_e"),
                     "last_day": pdf[order].iloc[-1]})
@@ -319,48 +326,41 @@ def forecast_rows(future: DataFrame, models: DataFrame, keys: list[str], xs: lis
     return slim.groupBy(*keys).cogroup(models.groupBy(*keys)).applyInPandas(run, schema)
 
 
-def forecast_from_origins(series: DataFrame, requests: DataFrame, keys: list[str], y: str, xs: list[str],
-                          future_x: list[float], order: str = "day") -> DataFrame:
-    """Forecast each request's horizon from its origin day with its series' fitted parameters.
+def forecast_from_origins(series: DataFrame, origins: DataFrame, keys: list[str], y: str, xs: list[str],
+                          future_x: list[float], horizon: int, order: str = "day") -> DataFrame:
+    """Forecast the ``horizon`` days after each origin (keys, origin) from what was known by then.
 
-    ``requests`` carries keys, request_id, origin, horizon and the parameter
-    columns of the series' model. The state at the origin (the last one-step
-    error) is rebuilt from the series' rows up to the origin; every future day
-    uses the regressor values ``future_x``. Series and requests are cogrouped
-    by key, so one task holds one series and its requests.
+    The model is fitted on the series' rows up to the origin, so later rows
+    cannot change a forecast. Days between the last such row and the origin are
+    forecast too and passed over; beyond ``MAX_GAP_DAYS`` of them there is no
+    forecast. Every future day uses the regressor values ``future_x``. Series
+    and their distinct origins are cogrouped by key, so a group is bounded by
+    the calendar however many requests share an origin.
     """
     schema = T.StructType([T.StructField(k, series.schema[k].dataType) for k in keys] + [
-        T.StructField("request_id", T.LongType()), T.StructField("step", T.IntegerType()),
-        T.StructField("date", T.DateType()), T.StructField("forecast", T.DoubleType())])
-    fx = np.asarray(future_x, dtype="float64")
+        T.StructField("date", T.DateType()), T.StructField("step", T.IntegerType()),
+        T.StructField("forecast", T.DoubleType())])
 
-    def run(sdf: pd.DataFrame, rdf: pd.DataFrame) -> pd.DataFrame:
-        if sdf.empty or rdf.empty:
-            return pd.DataFrame(columns=schema.fieldNames())
+    def run(sdf: pd.DataFrame, odf: pd.DataFrame) -> pd.DataFrame:
+        out, fits = [], {}
         sdf = sdf.sort_values(order)
-        days = pd.to_datetime(sdf[order]).dt.date.to_numpy()
+        days = sdf[order].to_numpy()
         yv, xv = sdf[y].to_numpy(dtype="float64"), sdf[xs].to_numpy(dtype="float64")
-        out = []
-        for r in rdf.itertuples(index=False):
-            r = r._asdict()
-            params = np.array([r[n] for n in PARAM_NAMES], dtype="float64")
-            if np.isnan(params).any():
-                continue
-            upto = days <= r["origin"]
-            yo, xo = yv[upto], xv[upto]
-            if len(yo) < 2 * (AR_ORDER + SEASON) + 2:
+        for row in odf.to_dict("records"):
+            origin = row["origin"]
+            n = int(sum(day <= origin for day in days))
+            gap = (origin - days[n - 1]).days if n else 0
+            if n not in fits:
+                fits[n] = try_fit(yv[:n], xv[:n])
+            if fits[n]["status"] != "ok" or gap > MAX_GAP_DAYS:
                 continue
-            k = xo.shape[1]
-            w = _diff(yo, SEASON)
-            z = np.column_stack([_diff(xo[:, j], SEASON) for j in range(k)])
-            e = _residuals(params, w, z, AR_ORDER, SEASON)
-            horizon = int(r["horizon"])
-            fc = forecast(yo, xo, params, np.tile(fx, (horizon, 1)), float(e[-1]) if len(e) else 0.0)
-            for step in range(1, horizon + 1):
-                out.append({**{kk: r[kk] for kk in keys}, "request_id": r["request_id"], "step": step,
-                            "date": r["origin"] + pd.Timedelta(days=step), "forecast": float(fc[step - 1])})
+            ahead = forecast(yv[:n], xv[:n], fits[n]["params"], np.tile(future_x, (gap + horizon, 1)), fits[n]["last_e"])
+            for step, value in enumerate(ahead[gap:], 1):
+                out.append({**{k: row[k] for k in keys}, "date": origin + timedelta(days=step), "step": step,
+                            "forecast": float(value)})
         return pd.DataFrame(out, columns=schema.fieldNames())
 
-    slim = series.select(*keys, order, y, *xs)
+    slim = series.select(*keys, order, y, *xs).dropna(subset=[y, *xs])
+    asked = origins.select(*keys, "origin").dropna().distinct()
     ship_package(slim.sparkSession)
-    return slim.groupBy(*keys).cogroup(requests.groupBy(*keys)).applyInPandas(run, schema)
+    return slim.groupBy(*keys).cogroup(asked.groupBy(*keys)).applyInPandas(run, schema)

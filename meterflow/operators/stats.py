@@ -31,10 +31,19 @@ def describe(long: DataFrame, keys: tuple[str, ...] = ("measure",)) -> DataFrame
              F.col("q")[2].alias("q75"), "max"))
 
 
+def varies(x: str, y: str):
+    """Whether ``x`` takes two values or more over rows where both are non-null.
+
+    Merged partial variances of a constant are not exactly zero, so they cannot tell.
+    """
+    both = F.when(F.col(y).isNotNull(), F.col(x))
+    return F.min(both) < F.max(both)
+
+
 def pearson(x: str, y: str):
     """Pearson r over rows where both are non-null; null below two rows or when either is constant."""
     sxy, sxx, syy = F.regr_sxy(y, x), F.regr_sxx(y, x), F.regr_syy(y, x)
-    return F.try_divide(sxy, F.sqrt(sxx * syy))
+    return F.when(varies(x, y) & varies(y, x), F.try_divide(sxy, F.sqrt(sxx * syy)))
 
 
 def correlation_matrix(df: DataFrame, cols: list[str], keys: tuple[str, ...] = ()) -> DataFrame:
@@ -48,8 +57,7 @@ def correlation_matrix(df: DataFrame, cols: list[str], keys: tuple[str, ...] = (
     for i, a in enumerate(cols):
         for b in cols[i:]:
             if a == b:
-                sxx = F.regr_sxx(F.col(a), F.col(a))
-                aggs.append(F.when(sxx > 0, F.lit(1.0)).alias(f"r_{i}_{i}"))
+                aggs.append(F.when(varies(a, a), F.lit(1.0)).alias(f"r_{i}_{i}"))
             else:
                 aggs.append(pearson(a, b).alias(f"r_{i}_{cols.index(b)}"))
     wide = df.groupBy(*keys).agg(*aggs)
@@ -66,7 +74,7 @@ def linear_sensitivity(df: DataFrame, x: str, y: str, keys: tuple[str, ...]) ->
     return df.filter(F.col(x).isNotNull()).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("days"),
         pearson(x, y).alias("r"),
-        F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x)).alias("slope"),
+        F.when(varies(x, y), F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))).alias("slope"),
     )
 
 

@@ -165,11 +165,11 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def horizon_forecast_sarimax(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast requests answered by each feeder series' own seasonal ARIMA model.
 
-    The model path of the multi-day forecast: each series of the observation
-    feed is fitted once (cluster and holiday as regressors); a request is
-    forecast from its origin at the default weather code and no holiday. A
-    positive forecast is clamped to [5, 25]; otherwise, or when the series has
-    no usable model or too little history before the origin, the rule value
+    The model path of the multi-day forecast: for each origin asked for, the
+    series is fitted on its rows up to that day (cluster and holiday as
+    regressors) and forecast at the default weather code and no holiday. A
+    positive forecast is clamped to [5, 25]. Otherwise, or when the series has
+    too little history or ends over a month before the origin, the rule value
     answers, and ``source`` says which was used. Bands are 15%.
     """
     from meterflow.operators import replay as rp
@@ -180,13 +180,10 @@ def horizon_forecast_sarimax(spark: SparkSession, data_dir: str) -> DataFrame:
                                     F.col("weather_cluster").cast("double").alias("weather_cluster"),
                                     F.col("holiday").cast("double").alias("holiday"))
                          .dropna(subset=["actual_energy", "weather_cluster", "holiday"]))
-    models = sx.fit_fleet(series, ["series_id"], "actual_energy", ["weather_cluster", "holiday"])
     accepted, _ = split_requests(tables.forecast_requests(spark, data_dir))
-    reqs = accepted.select("series_id", "request_id", "origin", "horizon").join(
-        models.filter(F.col("status") == "ok").select("series_id", *sx.PARAM_NAMES), "series_id", "left")
-    fc = sx.forecast_from_origins(series, reqs, ["series_id"], "actual_energy", ["weather_cluster", "holiday"],
-                                  [float(rules.DEFAULT_WEATHER_CODE), 0.0])
-    rows = forecast_rows(accepted).join(fc.select("request_id", "step", "forecast"), ["request_id", "step"], "left")
+    fc = sx.forecast_from_origins(series, accepted, ["series_id"], "actual_energy", ["weather_cluster", "holiday"],
+                                  [float(rules.DEFAULT_WEATHER_CODE), 0.0], MAX_HORIZON)
+    rows = forecast_rows(accepted).join(fc, ["series_id", "date", "step"], "left")
     use_model = F.col("forecast").isNotNull() & (F.col("forecast") > 0)
     pred = F.when(use_model, rules.clamp_prediction("forecast")).otherwise(F.col("predicted_energy"))
     out = rows.withColumn("source", F.when(use_model, F.lit("model")).otherwise(F.lit("rules")))

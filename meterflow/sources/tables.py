@@ -152,48 +152,53 @@ def forecast_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "forecast_requests")
 
 
-CSV_MAX_FIELDS = 32
-
-
 def read_csv_blocks(spark: SparkSession, glob: str, columns: list[str] | None = None) -> DataFrame:
     """Read headed CSV export blocks, taking each column by the header name of its own block.
 
-    Blocks may order their columns differently or carry extra ones. Lines are
-    parsed as CSV (quoted fields kept whole); each file's header is found as
-    the line naming the wanted columns, and a broadcast of one header per file
-    maps every data line's fields to names. Header lines, including copies of
-    the header inside a block, are dropped. Absent columns come back null and
-    every value stays text until parsed.
+    Blocks may order their columns differently, carry extra ones, or have an
+    index column without a name. Lines are parsed as CSV (quoted fields kept
+    whole) with as many fields as the widest header has. Each file's header is
+    the line naming the first two wanted columns; copies of it inside a block
+    are dropped. Absent columns come back null and every value stays text until
+    parsed. Files without a header line raise an error.
     """
     from pyspark.sql import functions as F
+    from meterflow.operators.joins import ID_SET_MAX_ROWS, broadcast_if_known_small
     columns = columns or [f.name for f in METER_READINGS.fields]
-    schema = ", ".join(f"c{i} string" for i in range(CSV_MAX_FIELDS))
     lines = spark.read.text(glob).select(F.col("_metadata.file_path").alias("_file"), "value")
-    fields = F.from_csv(F.col("value"), schema)
-    parsed = lines.select("_file", F.array(*[fields[f"c{i}"] for i in range(CSV_MAX_FIELDS)]).alias("_v"))
-    present = F.filter("_v", lambda x: x.isNotNull())
-    is_header = F.array_contains(present, columns[0]) & F.array_contains(present, columns[1])
-    headers = (parsed.filter(is_header).select("_file", present.alias("_h")).dropDuplicates(["_file"]))
-    from meterflow.operators.joins import ID_SET_MAX_ROWS, broadcast_if_known_small
+    named = F.col("value").contains(columns[0]) & F.col("value").contains(columns[1])
+    width = lines.filter(named).agg(F.max(F.regexp_count("value", F.lit(","))).alias("commas")).first()["commas"]
+    if width is None:
+        raise ValueError(f"{glob}: no header line with {columns[0]} and {columns[1]}")
+    fields = F.from_csv(F.col("value"), ", ".join(f"c{i} string" for i in range(width + 1)))
+    parsed = lines.filter(F.trim("value") != "").select("_file", fields.alias("_f")).select(
+        "_file", F.array(*[F.col(f"_f.c{i}") for i in range(width + 1)]).alias("_v"))
+    is_header = F.coalesce(F.array_contains("_v", columns[0]) & F.array_contains("_v", columns[1]), F.lit(False))
+    headers = parsed.filter(is_header).select("_file", F.col("_v").alias("_h")).dropDuplicates(["_file"])
     files = len(lines.inputFiles())
-    data = parsed.filter(~is_header).join(broadcast_if_known_small(headers, files, ID_SET_MAX_ROWS), "_file", "inner")
-    named = F.map_from_arrays(F.col("_h"), F.slice("_v", 1, F.size("_h")))
+    data = parsed.filter(~is_header).join(broadcast_if_known_small(headers, files, ID_SET_MAX_ROWS), "_file", "left")
+    missing = F.raise_error(F.concat(F.lit("no header line in "), F.col("_file"))).cast("array<string>")
+    data = data.select(F.coalesce("_h", missing).alias("_h"), "_v")
     typed = {f.name: f.dataType for f in METER_READINGS.fields}
-    out = data.select(named.alias("_m"))
-    return out.select(*[
-        (F.col("_m")[c].try_cast(typed[c]) if c in typed and not isinstance(typed[c], T.StringType)
-         else F.col("_m")[c]).alias(c) for c in columns])
+    value = lambda c: F.get("_v", F.coalesce(F.array_position("_h", c), F.lit(0)).cast("int") - 1)
+    return data.select(*[
+        (value(c).try_cast(typed[c]) if c in typed and not isinstance(typed[c], T.StringType) else value(c)).alias(c)
+        for c in columns])
 
 
 def read_weather_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Daily weather exported as headed CSV: ``time`` parsed as a timestamp, measures as doubles."""
-    text = T.StructType([T.StructField(f.name, T.StringType()) for f in WEATHER_DAYS.fields])
-    raw = spark.read.option("header", True).option("enforceSchema", False).schema(text).csv(path)
+    """Daily weather exported as headed CSV: ``time`` parsed as a timestamp, measures as doubles.
+
+    Columns are taken by name, in any order and among others; an absent one is null.
+    """
     from pyspark.sql import functions as F
-    cols = [F.try_to_timestamp(F.col("time")).alias("time")]
-    cols += [F.col(m).try_cast("double").alias(m) for m in WEATHER_MEASURES]
-    cols += [F.col(c) for c in ("icon", "precipType", "summary")]
-    return raw.select(*cols)
+    raw = spark.read.option("header", True).csv(path)
+    if "time" not in raw.columns:
+        raise ValueError(f"{path}: no 'time' column")
+    text = lambda c: F.col(f"`{c}`") if c in raw.columns else F.lit(None).cast("string")
+    return raw.select(F.try_to_timestamp(text("time")).alias("time"),
+                      *[text(m).try_cast("double").alias(m) for m in WEATHER_MEASURES],
+                      *[text(c).alias(c) for c in ("icon", "precipType", "summary")])
 
 
 def read_holidays_csv(spark: SparkSession, path: str, date_col: str = "Bank holidays",

@@ -95,17 +95,15 @@ def running_metrics(history: DataFrame) -> DataFrame:
     a, e = F.col("actual"), F.col("error")
     return scored.groupBy("series_id").agg(
         F.count(F.lit(1)).alias("count"), F.sum(e).alias("cumulative_error"), F.sum(F.abs(e)).alias("sum_abs"),
-        F.sum(e * e).alias("sum_sq"), F.sum(F.abs(e) / (a + 1e-10)).alias("sum_pct"), F.sum(a).alias("sum_a"),
-        F.sum(a * a).alias("sum_a2"))
+        F.sum(e * e).alias("sum_sq"), F.sum(F.abs(e) / (a + 1e-10)).alias("sum_pct"),
+        (F.var_pop(a) * F.count(F.lit(1))).alias("spread"), (F.min(a) == F.max(a)).alias("constant"))
 
 
 def finish_metrics(sums: DataFrame) -> DataFrame:
     """Scores from the running sums, with the predictor's guards."""
     n = F.col("count")
     small = n < 2
-    sstot = F.col("sum_a2") - F.col("sum_a") * F.col("sum_a") / n
-    sstot = F.when(F.abs(sstot) <= 1e-9 * F.greatest(F.col("sum_a2"), F.lit(1.0)), F.lit(0.0)).otherwise(sstot)
-    r2 = F.when(sstot == 0, F.lit(0.0)).otherwise(1 - F.col("sum_sq") / sstot)
+    r2 = F.when(F.col("constant"), F.lit(0.0)).otherwise(1 - F.col("sum_sq") / F.col("spread"))
     return sums.select(
         "series_id", "count", "cumulative_error",
         F.when(small, 0.0).otherwise(F.col("sum_abs") / n).alias("mae"),

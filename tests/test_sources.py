@@ -54,3 +54,23 @@ def test_combine_blocks_aligns_by_name(spark):
     b = spark.createDataFrame([(2, "y", "2012-01-01")], "block_id long, LCLid string, day string")
     out = rd.combine_blocks(a, b, a)
     assert out.count() == 3 and out.filter(F.col("day").isNull()).count() == 2
+
+
+def test_csv_blocks_with_an_unnamed_index_and_many_columns(spark, tmp_path):
+    extra = ",".join(f"x{i}" for i in range(40))
+    (tmp_path / "a.csv").write_text(f",LCLid,day,energy_sum\n0,MAC0000001,2012-01-01,7.5\n")
+    (tmp_path / "b.csv").write_text(f"{extra},LCLid,day,energy_sum\n{extra},MAC0000002,2012-01-02,1\n")
+    rows = tables.read_csv_blocks(spark, str(tmp_path / "*.csv")).collect()
+    assert sorted((r.LCLid, r.day, r.energy_sum, r.block_id) for r in rows) == [
+        ("MAC0000001", "2012-01-01", "7.5", None), ("MAC0000002", "2012-01-02", "1", None)]
+    (tmp_path / "c.csv").write_text("MAC0000003,2012-01-01,7.5\n")
+    with pytest.raises(Exception, match="no header line"):
+        tables.read_csv_blocks(spark, str(tmp_path / "*.csv")).collect()
+    with pytest.raises(ValueError):
+        tables.read_csv_blocks(spark, str(tmp_path / "c.csv"))
+
+
+def test_weather_csv_in_another_order_with_extra_columns(spark, tmp_path):
+    (tmp_path / "w.csv").write_text("note,humidity,time,temperatureMax\nx,0.5,2012-01-01 00:00:00,9\n")
+    w = tables.read_weather_csv(spark, str(tmp_path / "w.csv")).first()
+    assert (w.humidity, w.temperatureMax, w.pressure, str(w.time)) == (0.5, 9.0, None, "2012-01-01 00:00:00")
