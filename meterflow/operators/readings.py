@@ -150,19 +150,27 @@ def cohort_readings(readings: DataFrame, households: DataFrame) -> DataFrame:
     the join shuffles at most one row per household-day. Ids missing from the
     register (the unreadable-meter placeholder among them) drop out here.
     """
-    hd = household_days(readings)
+    return cohort_days(household_days(readings), households)
+
+
+def cohort_days(days: DataFrame, households: DataFrame) -> DataFrame:
+    """``cohort_readings`` from the rows of ``household_days``."""
     register = households.select(
         F.col("LCLid").alias("household_id"),
         F.lower(F.trim(F.col("Acorn_grouped"))).alias("acorn_group"),
         F.col("stdorToU").alias("tariff"),
     )
-    return hd.join(register, "household_id", "inner")
+    return days.join(register, "household_id", "inner")
 
 
 def cohort_daily_energy(readings: DataFrame, households: DataFrame) -> DataFrame:
     """Daily energy per reporting household for each acorn group and tariff."""
-    c = cohort_readings(readings, households)
-    return (c.groupBy("acorn_group", "tariff", "day")
+    return cohort_energy(household_days(readings), households)
+
+
+def cohort_energy(days: DataFrame, households: DataFrame) -> DataFrame:
+    """``cohort_daily_energy`` from the rows of ``household_days``."""
+    return (cohort_days(days, households).groupBy("acorn_group", "tariff", "day")
             .agg(F.coalesce(F.sum("energy_sum"), F.lit(0.0)).alias("energy_sum"),
                  F.count(F.lit(1)).alias("households"))
             .withColumn("avg_energy", F.try_divide(F.col("energy_sum"), F.col("households"))))

@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterflow.operators import clustering as cl
+from meterflow.operators import readings as rd
 from meterflow.operators import regression as rg
 from meterflow.operators import sarimax as sx
 from meterflow.operators import scaling as sc
+from meterflow.operators import series as sr
+from meterflow.operators.daily import with_weather
 from meterflow.plans import fleet
 from meterflow.plans.features import CLUSTER_INPUTS, SEED
-from meterflow.plans.models import DAILY_FEATURES, daily_split
-from meterflow.plans.prepare import modelling_days
+from meterflow.plans.models import DAILY_FEATURES, TEST_ROWS
 from meterflow.session import job_folder, materialize
-from meterflow.sources import sinks
+from meterflow.sources import sinks, tables
 
 
 def _diff_row(name: str, a: DataFrame, b: DataFrame, keys: list[str], col: str) -> DataFrame:
@@ -29,7 +31,8 @@ def _diff_row(name: str, a: DataFrame, b: DataFrame, keys: list[str], col: str)
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per stored artefact: rows scored, largest difference after reload, identical or not."""
     folder = job_folder(spark, "model_save_reload")
-    days = modelling_days(spark, data_dir)
+    saved, features = fleet.days_and_features(spark, data_dir)
+    days = materialize(with_weather(rd.energy_per_day(saved), tables.weather_days(spark, data_dir)))
     ranges = sc.fit_minmax(days, CLUSTER_INPUTS)
     sinks.write_snapshot(ranges, f"{folder}/scaler_ranges")
     ranges_back = sinks.read_latest(spark, f"{folder}/scaler_ranges")
@@ -44,7 +47,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     assigned_back = km_back.transform(cl.assemble(scaled_back, cols)).withColumn(
         "_cluster", F.col("_cluster").cast("double"))
 
-    split = daily_split(spark, data_dir)
+    split = materialize(sr.holdout_split(features, TEST_ROWS))
     va, lin, _ = rg.fit_mllib(split.filter(F.col("role") == "train"), DAILY_FEATURES, "avg_energy", "linear")
     lin.save(f"{folder}/linear")
     lin_back = LinearRegressionModel.load(f"{folder}/linear")
@@ -52,7 +55,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     p1 = rg.predict_mllib(va, lin, test)
     p2 = rg.predict_mllib(va, lin_back, test)
 
-    series = materialize(fleet.fleet_series(spark, data_dir))
+    series = materialize(fleet.series_with_features(saved, features))
     models = materialize(sx.fit_fleet(series, fleet.KEYS, "value", fleet.EXOG))
     sinks.write_snapshot(models, f"{folder}/sarimax")
     models_back = sinks.read_latest(spark, f"{folder}/sarimax")
