@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterflow.llm.text import ROW_KEY, with_row_key
-from meterflow.session import ship_package
+from meterflow.session import ship_package, written
 
 WINDOW_WORDS = 13
 HIT_SHARE = 20  # one word in so many
-BLOCK_WORDS = 2_000_000  # benchmark words searched in one pass
+BLOCK_WORDS = 500_000  # benchmark words searched in one pass; their windows take about 150 MB in a task
 
 _BLANKED = bytes(c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
 
@@ -134,11 +134,13 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     """For every row: its words, the hit ones, their spans, the items found, and whether it is contaminated."""
     ship_package(docs.sparkSession)
     rows = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text"))
-    indexes = [index_windows(b, document_counts(rows, {w for _, words in b for w in words}), window)
-               for b in blocks(benchmark, item_col, item_text_col)] or [{}]
     found = rows.select("*", F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
-    for i, index in enumerate(indexes):
-        found = search(found, index, last=i == len(indexes) - 1)
+    index: dict = {}
+    for block in blocks(benchmark, item_col, item_text_col):
+        if index:  # written between passes, so that no task holds the windows of two blocks
+            found = written(search(found, index, last=False), "searched_documents")
+        index = index_windows(block, document_counts(rows, {w for _, words in block for w in words}), window)
+    found = search(found, index, last=True)
     n_hit = F.aggregate("spans", F.lit(0), lambda total, x: x - total)  # the differences of starts and ends add up
     listed = F.array_sort(F.filter("items", lambda x: x.isNotNull()))
     return found.select(F.col("id").alias(id_col), "n_words", n_hit.cast("long").alias("n_hit"), "spans",

@@ -127,28 +127,25 @@ def pack(pieces: DataFrame, key: list[str], length_col: str = "length", size: in
     totals = {k: n for k, n in pieces.groupBy(length_col).count().collect()}
     groups = max(1, max(totals.values(), default=0) // RANK_GROUP_ROWS)
     grouped = pieces.withColumn("__group", F.pmod(F.xxhash64(*key), F.lit(groups)).cast("int"))
-    per_group = sorted(tuple(r) for r in grouped.groupBy(length_col, "__group").count().collect())
-    before, sums = {}, {}
-    for length, group, n in per_group:
-        before[length, group] = sums.get(length, 0)
-        sums[length] = sums.get(length, 0) + n
+    counted = grouped.groupBy(length_col, "__group").agg(F.count("*").alias("n"))
+    earlier = Window.partitionBy(length_col).orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
+    before = counted.select(length_col, "__group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
     plan = plan_bins(totals, size)
     firsts = {length: [row[0] for row in rows] for length, rows in plan.items()}
 
     @F.pandas_udf("sequence_id long, offset long")
-    def placed(length, group, rank):
+    def placed(length, rank):
         import pandas as pd
 
         out = []
-        for own, part, nth in zip(length.tolist(), group.tolist(), rank.tolist()):
-            nth += before[own, part] - 1
+        for own, nth in zip(length.tolist(), rank.tolist()):
             first, n, bins, place = plan[own][bisect.bisect_right(firsts[own], nth) - 1]
             out.append((bins + (nth - first) // n, place + (nth - first) % n * own))
         return pd.DataFrame(out, columns=["sequence_id", "offset"])
 
     rank = F.row_number().over(Window.partitionBy(length_col, "__group").orderBy(*key))
-    ranked = grouped.withColumn("__rank", rank)
-    found = ranked.withColumn("__place", placed(length_col, "__group", "__rank"))
+    ranked = grouped.join(before, [length_col, "__group"]).withColumn("__rank", F.col("__before") + rank - 1)
+    found = ranked.withColumn("__place", placed(length_col, "__rank"))
     return found.select(*pieces.columns, "__place.sequence_id", "__place.offset")
 
 
