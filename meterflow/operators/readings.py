@@ -83,6 +83,25 @@ def energy_per_day(days: DataFrame, per: str = "household", keys: tuple[str, ...
                       F.try_divide(F.col("energy_sum"), F.col(divisor)).alias("avg_energy"))
 
 
+def repair_days(raw: DataFrame, households: DataFrame) -> DataFrame:
+    """One trusted row per registered household and day, however often its blocks were appended.
+
+    The row with most half hours counts, among equals that of the larger
+    energy. ``disagree`` marks days whose rows differ in energy. Copies are
+    combined where they lie, before the shuffle.
+    """
+    rows = raw.select(F.col("LCLid").alias("household_id"), parse_day("day").alias("day"),
+                      parse_energy("energy_sum").alias("energy_sum"), "energy_count").dropna(subset=["day", "energy_sum"])
+    best = F.max(F.struct(F.coalesce("energy_count", F.lit(-1)).alias("rank"), "energy_sum", "energy_count"))
+    days = rows.groupBy("household_id", "day").agg(
+        best.alias("best"), (F.count(F.lit(1)) - 1).alias("extra_rows"),
+        (F.min("energy_sum") < F.max("energy_sum")).alias("disagree"))
+    register = households.select(F.col("LCLid").alias("household_id")).distinct()
+    return days.join(register, "household_id", "left_semi").select(
+        "household_id", "day", "best.energy_sum", F.col("best.energy_count").alias("half_hours"),
+        F.coalesce(F.col("best.energy_count") == 48, F.lit(False)).alias("complete"), "extra_rows", "disagree")
+
+
 def households_per_day(readings: DataFrame) -> DataFrame:
     """Distinct households reporting each day (ids compared exactly)."""
     return readings.select("day", "household_id").distinct().groupBy("day").agg(

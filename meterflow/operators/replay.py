@@ -37,8 +37,8 @@ NO_CODE_PREDICTION = 11.0
 STAGNATION_HISTORY, STAGNATION_GAP = 5, 0.5
 
 
-def guard_step(rule: float, actual: float, coded: bool, model: float | None, recent, history: int) -> float:
-    """Final prediction of one scored record given the series' recent final predictions.
+def guard_step(rule: float, actual: float, coded: bool, model: float | None, recent, history: int) -> tuple[float, str]:
+    """Final prediction of one scored record, and its source, given the series' recent final predictions.
 
     A model forecast is used (clamped) unless it is missing, not positive, or
     stagnant; otherwise the rule value. Then a prediction above 2.5x or below
@@ -46,15 +46,16 @@ def guard_step(rule: float, actual: float, coded: bool, model: float | None, rec
     A record without a weather code gets 11.0 unguarded.
     """
     if not coded:
-        return NO_CODE_PREDICTION
-    p = rule
+        return NO_CODE_PREDICTION, "default"
+    p, source = rule, "rule"
     if model is not None and not math.isnan(model):
         stagnant = history > STAGNATION_HISTORY and abs(model - sum(recent) / len(recent)) < STAGNATION_GAP
         if not stagnant and model > 0:
-            p = min(rules.CLAMP_HI, max(rules.CLAMP_LO, model))
+            p, source = min(rules.CLAMP_HI, max(rules.CLAMP_LO, model)), "model"
     if recent and (p > GUARD_HIGH * actual or p < GUARD_LOW * actual):
-        p = sum(recent) / len(recent)
-    return p
+        p, source = sum(recent) / len(recent), "mean"
+    return p, source
+
 
 SCORED_SCHEMA = T.StructType([
     T.StructField("series_id", T.StringType()),
@@ -120,7 +121,7 @@ def _guard_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 current, recent, history = series[i], deque(maxlen=GUARD_MEMORY), 0
             if kind[i] != "scored":
                 continue
-            p = guard_step(rule[i], actual[i], coded[i], model[i], recent, history)
+            p, _ = guard_step(rule[i], actual[i], coded[i], model[i], recent, history)
             predicted[i] = p
             recent.append(p)
             history += 1

@@ -16,6 +16,7 @@ from datetime import timedelta
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meterflow.session import ship_package
@@ -275,6 +276,74 @@ def fit_fleet(df: DataFrame, keys: list[str], y: str, xs: list[str], order: str
     return slim.groupBy(*keys).applyInPandas(run, schema)
 
 
+SUMMARY_NAMES = ["weather_cluster", "holiday_ind", "intercept", *[f"ar.L{i}" for i in range(1, AR_ORDER + 1)],
+                 "ar.S.L12", "ma.L1", "sigma2"]  # in the order of PARAM_NAMES, then the residual variance
+
+
+def standard_errors(y: np.ndarray, x: np.ndarray, fit: dict, p: int = AR_ORDER, s: int = SEASON) -> np.ndarray:
+    """Standard errors from the inverse information matrix; NaN for parameters that the data cannot tell."""
+    w, z = _diff(y, s), np.column_stack([_diff(x[:, j], s) for j in range(x.shape[1])])
+    params = fit["params"]
+    slopes = _jacobian(params, w, z, _residuals(params, w, z, p, s), p, s)
+    size = np.sqrt((slopes ** 2).sum(axis=0))
+    told = size > 1e-9 * max(size.max(), 1e-300)
+    scaled = slopes[:, told] / size[told]
+    values, vectors = np.linalg.eigh(scaled.T @ scaled)
+    flat = values < 1e-10
+    variance = (vectors[:, ~flat] ** 2 / values[~flat]).sum(axis=1)
+    variance[(vectors[:, flat] ** 2).sum(axis=1) > 1e-6] = np.nan  # takes part in a combination without effect
+    out = np.full(len(params) + 1, np.nan)
+    out[:-1][told] = np.sqrt(fit["sigma2"] * variance) / size[told]
+    out[-1] = fit["sigma2"] * math.sqrt(2 / fit["nobs"])
+    return out
+
+
+def summarise_fleet(df: DataFrame, keys: list[str], y: str, xs: list[str], min_rows: int = 100,
+                    order: str = "day") -> DataFrame:
+    """Coefficient table per series: estimate, standard error, z, p-value and 95% interval of every parameter.
+
+    Series under ``min_rows`` rows are left out. A series that cannot be fitted
+    keeps its rows, with nulls.
+    """
+    figures = ["estimate", "std_error", "z", "p_value", "ci_low", "ci_high"]
+    schema = T.StructType([T.StructField(k, df.schema[k].dataType) for k in keys] + [
+        T.StructField("parameter", T.StringType()), *[T.StructField(n, T.DoubleType()) for n in figures]])
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_rows:
+            return pd.DataFrame(columns=schema.fieldNames())
+        pdf = pdf.sort_values(order)
+        yv, xv = pdf[y].to_numpy(dtype="float64"), pdf[xs].to_numpy(dtype="float64")
+        fit = try_fit(yv, xv)
+        estimate = error = np.full(len(SUMMARY_NAMES), np.nan)
+        if fit["status"] == "ok":
+            error = standard_errors(yv, xv, fit)
+            estimate = np.where(np.isfinite(error), [*fit["params"], fit["sigma2"]], np.nan)
+        z = estimate / error
+        out = pd.DataFrame({
+            "parameter": SUMMARY_NAMES, "estimate": estimate, "std_error": error, "z": z,
+            "p_value": [math.erfc(abs(v) / math.sqrt(2)) for v in z],
+            "ci_low": estimate - 1.96 * error, "ci_high": estimate + 1.96 * error})
+        for k in keys:
+            out[k] = pdf[k].iloc[0]
+        return out[schema.fieldNames()].astype({n: "object" for n in figures}).where(out[schema.fieldNames()].notna(), None)
+
+    slim = df.select(*keys, order, y, *xs).dropna(subset=[y, *xs])
+    ship_package(slim.sparkSession)
+    return slim.groupBy(*keys).applyInPandas(run, schema)
+
+
+def next_step(models: DataFrame, keys: list[str], xs: list[str]) -> DataFrame:
+    """One row per fitted series: ``level``, its forecast one step ahead with all regressors zero, and their coefficients.
+
+    The forecast for other regressor values is the level plus their effects, a
+    plain column expression.
+    """
+    ahead = models.select(*keys, F.date_add("last_day", 1).alias("day"), *[F.lit(0.0).alias(x) for x in xs])
+    level = forecast_rows(ahead, models, keys, xs).select(*keys, F.col("forecast").alias("level"))
+    return models.select(*keys, "b_cluster", "b_holiday").join(level, keys)
+
+
 def params_of(row) -> np.ndarray:
     return np.array([row[n] for n in PARAM_NAMES], dtype="float64")
 

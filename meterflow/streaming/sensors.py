@@ -9,15 +9,20 @@ file-sink queries with their own checkpoints, each exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from meterflow.functions import rules
+from meterflow.operators import sarimax as sx
 from meterflow.operators import sensors as sn
-from meterflow.session import job_folder, new_run_id, ship_package
-from meterflow.sources import tables
+from meterflow.plans.features import modelling_table
+from meterflow.session import job_folder, materialize, new_run_id, ship_package
+from meterflow.sources import sinks, tables
 from meterflow.streaming.common import run_available, start_file_sink
 
 RECENT_KEPT = 50
@@ -30,10 +35,10 @@ def distinct_stream_lines(lines: DataFrame) -> DataFrame:
     return lines.dropDuplicates(["device_id", "seq"])
 
 
-def scored_readings(lines: DataFrame) -> DataFrame:
+def scored_readings(lines: DataFrame, score: Callable[[DataFrame], DataFrame] = sn.score_readings) -> DataFrame:
     parsed = sn.parse_lines(distinct_stream_lines(lines))
     readings = parsed.filter(F.col("kind") == "reading").select("device_id", "seq", "ts", *sn.READING_FIELDS)
-    return sn.score_readings(readings)
+    return score(readings)
 
 
 def quarantined(lines: DataFrame) -> DataFrame:
@@ -45,12 +50,13 @@ def quarantined(lines: DataFrame) -> DataFrame:
 
 
 def start_sensor_alerts(spark: SparkSession, source: str, run_folder: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None) -> list:
+                        max_files_per_trigger: int | None = None, score=sn.score_readings,
+                        columns: list[str] = LOG_COLUMNS) -> list:
     def lines():
         return tables.read_stream(spark, source, "sensor_packets", max_files_per_trigger)
 
-    log = scored_readings(lines()).select(*LOG_COLUMNS).withColumn("logged_at", F.current_timestamp())
-    commands = scored_readings(lines()).select("device_id", F.col("command").alias("value"))
+    log = scored_readings(lines(), score).select(*columns).withColumn("logged_at", F.current_timestamp())
+    commands = scored_readings(lines(), score).select("device_id", F.col("command").alias("value"))
     return [
         start_file_sink(log, f"{run_folder}/sensor_log", f"{run_folder}/_checkpoints/sensor_log",
                         available_now=available_now),
@@ -68,6 +74,63 @@ def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/sensor_log").select(*LOG_COLUMNS)
 
 
+MODEL_COLUMNS = ["device_id", "seq", "ts", "cluster", "holiday", "forecast", "source", "prediction", "alert", "command"]
+EXOG = ["weather_cluster", "holiday_ind"]
+
+
+def store_daily_model(daily: DataFrame, table: str) -> None:
+    """Fit seasonal ARIMA on the daily modelling table and store one row for each of its weather clusters.
+
+    A row holds the cluster's mean weather with the spans of either measure, and
+    the model's forecast one step ahead without regressors, with their coefficients.
+    """
+    days = materialize(daily.select("day", "avg_energy", "temperature_max", "humidity", F.lit(0).alias("series"),
+                                    *[F.col(x).cast("double").alias(x) for x in EXOG]))
+    ahead = sx.next_step(materialize(sx.fit_fleet(days, ["series"], "avg_energy", EXOG)), ["series"], EXOG)
+    spans = days.groupBy("series").agg(*[(F.max(c) - F.min(c)).alias(f"{c}_span") for c in ("temperature_max", "humidity")])
+    means = days.groupBy("series", F.col("weather_cluster").cast("int").alias("cluster")).agg(
+        F.avg("temperature_max").alias("temperature_max"), F.avg("humidity").alias("humidity"))
+    sinks.write_snapshot(means.join(spans, "series").join(ahead, "series", "left").drop("series"), table)
+
+
+def model_scorer(models: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Scoring of readings by a stored daily model, one row for each weather cluster, with the rules as fallback.
+
+    Devices send weather codes, which are no cluster ids: a reading belongs to
+    the cluster with the nearest mean temperature and humidity.
+    """
+    clusters = sorted(models.collect(), key=lambda m: m.cluster)
+
+    def gap(value: Column, mean: float, span: float) -> Column:
+        return F.pow((value - mean) / span, F.lit(2.0)) if span else F.lit(0.0)
+
+    def score(readings: DataFrame) -> DataFrame:
+        far = [gap(F.col("temp"), m.temperature_max, m.temperature_max_span)
+               + gap(F.col("humidity") / 100, m.humidity, m.humidity_span) for m in clusters]
+        nearest = F.array_min(F.array(*[F.struct(f.alias("far"), F.lit(m.cluster).alias("cluster"))
+                                        for f, m in zip(far, clusters)]))["cluster"] if clusters else F.lit(None).cast("int")
+        level, cluster, holiday = (clusters[0][c] if clusters else None for c in ("level", "b_cluster", "b_holiday"))
+        forecast = F.lit(level) + F.lit(cluster) * F.col("cluster") + F.lit(holiday) * F.col("holiday")
+        scored = sn.score_readings(readings).withColumn("cluster", nearest).withColumn("forecast", forecast.cast("double"))
+        modelled = F.coalesce(F.col("forecast") > 0, F.lit(False))
+        return (scored.withColumn("source", F.when(modelled, "model").otherwise("rule"))
+                .withColumn("prediction", F.when(modelled, rules.clamp_prediction("forecast")).otherwise(F.col("prediction")))
+                .withColumn("alert", rules.consumption_alert("prediction"))
+                .withColumn("command", rules.encode_command("prediction")))
+
+    return score
+
+
+def sensor_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the sensor stream with a stored seasonal ARIMA model of daily energy answering first; return the log."""
+    folder = job_folder(spark, "sensor_model_stream", new_run_id())
+    store_daily_model(modelling_table(spark, data_dir), f"{folder}/model")
+    score = model_scorer(sinks.read_latest(spark, f"{folder}/model"))
+    run_available(start_sensor_alerts(spark, tables.stream_path(data_dir, "sensor_packets"), folder, score=score,
+                                      columns=MODEL_COLUMNS))
+    return spark.read.parquet(f"{folder}/sensor_log").select(*MODEL_COLUMNS)
+
+
 RECENT_SCHEMA = T.StructType([
     T.StructField("device_id", T.StringType()),
     T.StructField("seq", T.LongType()),
