@@ -32,7 +32,7 @@ from meterflow.session import ship_package, written
 
 SEQUENCE_TOKENS = 2048
 BATCH_BYTES = 8 << 20  # ids that a task holds before it hands them on
-RANK_GROUP_ROWS = 20_000  # pieces of one length are ranked in groups of about so many
+RANK_GROUP_ROWS = 1000  # pieces of one length are ranked in groups of about so many
 
 
 def token_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", tokenizer: str | None = None,
@@ -125,8 +125,9 @@ def pack(pieces: DataFrame, key: list[str], length_col: str = "length", size: in
     spark = pieces.sparkSession
     ship_package(spark)
     totals = {k: n for k, n in pieces.groupBy(length_col).count().collect()}
-    groups = max(1, max(totals.values(), default=0) // RANK_GROUP_ROWS)
-    grouped = pieces.withColumn("__group", F.pmod(F.xxhash64(*key), F.lit(groups)).cast("int"))
+    groups = spark.createDataFrame([(k, n // RANK_GROUP_ROWS + 1) for k, n in totals.items()], f"{length_col} long, __groups long")
+    grouped = pieces.join(F.broadcast(groups), length_col).withColumn(  # at most one row for each length
+        "__group", F.pmod(F.xxhash64(*key), "__groups")).drop("__groups")
     counted = grouped.groupBy(length_col, "__group").agg(F.count("*").alias("n"))
     earlier = Window.partitionBy(length_col).orderBy("__group").rowsBetween(Window.unboundedPreceding, -1)
     before = counted.select(length_col, "__group", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("__before"))
