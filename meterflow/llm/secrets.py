@@ -7,6 +7,10 @@ its complement stands near: an identifier near a secret, a secret near an
 identifier, an endpoint near both. Near means at most ``LINK_DISTANCE``
 characters apart within one scope, the text between two blank lines.
 
+Weak names may be parts of longer ones, as in ``DB_USER``, ``dbUser`` or
+``secret_access_key``. A weak secret whose value a telling span covers to its
+end is left out.
+
 This is an interval join of the parts of each scope. Nearest neighbours decide
 it, so ordered window functions find them and no pairs are made. Only the spans
 of parts are shuffled, never texts.
@@ -27,10 +31,13 @@ KINDS = {  # pattern, and the least length of which group
     "access": (r"AKIA[A-Z0-9]{16,}", 0, 20),
     "hex": (r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 }
+PART = r"(?:(?<![A-Za-z0-9])|(?-i:(?<=[a-z0-9])(?=[A-Z])))"  # where a word begins inside a name
+REST = r"(?:(?:[_-]|(?-i:(?<=[a-z0-9])(?=[A-Z]))|(?=[0-9]))[\w-]*+)?+"  # further words of the name
+GIVEN = r"""["']?\x20*[:=]\x20*["']?"""
 WEAK = {
-    "identifier": (r"""(?i)\b(?:user|user_?name|login|account|client_?id)["']?\x20*[:=]\x20*["']?[\w.@-]{3,}""", 0, 1),
-    "secret": (r"""(?i)\b(?:pass|pwd|pin|key|credential)["']?\x20*[:=]\x20*["']?[^\s"']{4,}""", 0, 1),
-    "endpoint": (r"""(?i)\b(?:[a-z]{2,10}://[^\s"'<>]{4,}|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[\w.:/-]{4,})""", 0, 1),
+    "identifier": (rf"""(?i){PART}(?:user(?:_?name)?|login|account|client_?id){REST}{GIVEN}[\w.@-]{{3,}}""", 0, 1),
+    "secret": (rf"""(?i)(?:{PART}(?:pass|pwd|pin|key|credentials?)|password|passwd|secret|token){REST}{GIVEN}[^\s"']{{4,}}""", 0, 1),
+    "endpoint": (rf"""(?i){PART}(?:[a-z]{{2,10}}://[^\s"'<>]{{4,}}|(?:host(?:_?name)?|server|endpoint){REST}{GIVEN}[\w.:/-]{{4,}})""", 0, 1),
 }
 ORDER = [*KINDS, *WEAK]
 ROLE = {"access": "identifier", "assign": "secret", "hex": "secret"} | {k: k for k in WEAK}
@@ -93,6 +100,9 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     ranked = lambda kind: F.transform(kind, lambda x: F.struct(
         x["start"].alias("start"), F.lit(ORDER.index(kind)).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind")))
     found = given.select("id", "version", "text", *[v.alias(k) for k, v in each.items()])
+    telling = F.concat(*KINDS)
+    found = found.withColumn("secret", F.when(F.size("secret") > 0, F.filter("secret", lambda x: ~F.exists(
+        telling, lambda t: (t["start"] < x["end"]) & (t["end"] >= x["end"])))).otherwise(F.col("secret")))
     weak = F.concat(*[ranked(k) for k in WEAK])
     breaks = F.when(F.size(weak) > 0, spans(F.col("text"), BLANK_LINE)).otherwise(
         F.array().cast("array<struct<start:int,end:int>>"))

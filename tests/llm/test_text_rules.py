@@ -52,6 +52,23 @@ def test_weak_credentials_count_only_together(spark):
     assert out.count() == len(odd_documents()) and secrets.scan(frame(spark, [])).count() == 0
 
 
+def test_credentials_with_longer_names_and_special_characters(spark):
+    # All names, keys and addresses are made up for this test.
+    key = "AKIA" + "A1B2" * 4
+    texts = [f"aws_access_key_id = {key}\naws_secret_access_key = wJal/rXUt+nFEMI", "DB_USER=alice\nDB_PASS=abcd9\nDB_HOST=db1.example",
+             "login: alice\npassword: P@ss!word9", "dbUser: alice, secretKey: a!b@c", "user: alice\nsecret_token = abcdef",
+             f"access_key_id = {key}", "password: P@ss!word9", "monkey: banana user: alice"]
+    got = {r.doc_id: [(s.kind, texts[r.doc_id][s.start:s.end]) for s in r.spans] for r in
+           secrets.scan(documents(spark, texts)).collect()}
+    assert got == {
+        0: [("access", key), ("secret", "secret_access_key = wJal/rXUt+nFEMI")],
+        1: [("identifier", "USER=alice"), ("secret", "PASS=abcd9"), ("endpoint", "HOST=db1.example")],
+        2: [("identifier", "login: alice"), ("secret", "password: P@ss!word9")],
+        3: [("identifier", "User: alice"), ("secret", "secretKey: a!b@c")],
+        4: [("identifier", "user: alice"), ("assign", "token = abcdef")],
+        5: [("access", key)], 6: [], 7: []}
+
+
 def test_slots_shards_and_places(spark, tmp_path):
     df = frame(spark, odd_documents() + [(1000 + i, prose(i, 30 + i % 50), None, None, None) for i in range(900)])
     out = sharding.shard_documents(df, str(tmp_path / "map"), shards=6).collect()
