@@ -32,13 +32,16 @@ class Rules:
 
     ``longest_run`` says up to how many neighbouring words are counted together.
     Single words tell best here: a pair is seldom seen twice in most corpora.
+    ``prior`` and ``min_log_ratio`` belong together. They were chosen on labelled
+    texts that were not among the trusted ones, so that no clean text fails
+    whether 80 texts are trusted or thousands.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     min_log_ratio: float = -0.2
     buckets: int = 65_536
-    prior: float = 10.0
+    prior: float = 3.0
     longest_run: int = 1
 
 
@@ -86,9 +89,10 @@ def log_ratios(measured: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
                rules: Rules = Rules()) -> list[float]:
     """For each bucket the log of its share in trusted documents over its share in all.
 
-    Both distributions are counted over every row and brought to the same total.
-    ``Rules.prior`` is then added to each bucket on either side, so that buckets
-    with few words say little. ``trusted_ids`` has the ids of trusted documents
+    Both distributions are counted over every row. The corpus counts are brought
+    down to the total of the trusted ones, and ``Rules.prior`` is then added to
+    each bucket on either side. So a word says little while too few trusted words
+    were counted to expect it among them. ``trusted_ids`` has the ids of trusted documents
     in its first column. The driver gets one number for each bucket, however
     large the corpus.
     """
@@ -102,7 +106,7 @@ def log_ratios(measured: DataFrame, trusted_ids: DataFrame, id_col: str = "doc_i
     ratios = [0.0] * rules.buckets
     if target:
         for r in rows:
-            ratios[r.bucket] = math.log((r.t * corpus / target + rules.prior) / (r.n + rules.prior))
+            ratios[r.bucket] = math.log((r.t + rules.prior) / (r.n * target / corpus + rules.prior))
     return ratios
 
 

@@ -38,6 +38,14 @@ def test_text_unlike_the_trusted_one_is_rejected(spark):
     assert quality_rules.judge(measured, nobody).filter("kept = base_failed or log_ratio <> 0").count() == 0
 
 
+def test_clean_text_passes_however_few_texts_are_trusted(spark):
+    docs = documents(spark, [prose(i, 120, 3000) for i in range(600)])
+    measured = written(quality_rules.measure(docs), "measured")
+    for trusted in (400, 40):
+        ratios = quality_rules.log_ratios(measured, spark.range(trusted))
+        assert quality_rules.judge(measured, ratios).filter("not kept and not base_failed").count() == 0
+
+
 def test_weak_credentials_count_only_together(spark):
     # All names, keys and addresses are made up for this test.
     texts = ["user: alice\npwd: abcd9", "user: alice\n\npwd: abcd9", "user: alice " + "x " * 150 + "pwd: abcd9",
