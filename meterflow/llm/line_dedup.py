@@ -1,14 +1,15 @@
-"""Line deduplication: drop passages of three or more lines that occurred earlier in the corpus.
+"""Line deduplication: drop passages of three or more lines, and whole shorter texts, that occurred earlier in the corpus.
 
-Every run of three neighbouring lines is a window. Windows overlap, and equal
-windows are found over the whole corpus. The first occurrence, by document id
+Every run of three neighbouring lines is a window. A text of one or two lines is
+one window of its own, equal only to texts of the same lines. Windows overlap, and
+equal windows are found over the whole corpus. The first occurrence, by document id
 and then by place, stays. The lines of all later ones go; where these overlap,
 the lines they cover are merged. A later occurrence that overlaps the first one
 in the same document covers only what lies behind the first.
 
 Lines without a visible character take no part in windows, and go with the
-lines around them. A text of fewer than three other lines, and a null text, are
-left as they are. Rows equal in both id and text count as one document and are
+lines around them. A text without any other line, and a null text, are left as
+they are. Rows equal in both id and text count as one document and are
 treated alike. A text of which every line goes becomes empty; no row is dropped.
 """
 
@@ -28,12 +29,12 @@ def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     numbered = F.transform(F.split(text, "\n"), lambda line, i: F.struct(line.alias("line"), i.alias("at")))
     filled = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"),
                          F.filter(numbered, lambda x: x["line"].rlike(r"\S")).alias("lines"))
-    filled = filled.filter(F.size("lines") >= WINDOW_LINES)
-    lines = lambda i: [F.get("lines", i + k)["line"] for k in range(WINDOW_LINES)]
+    filled = filled.filter(F.size("lines") > 0).withColumn("length", F.least(F.size("lines"), F.lit(WINDOW_LINES)))
+    lines = lambda i: [F.get("lines", i + k)["line"] for k in range(WINDOW_LINES)] + [F.col("length")]
     window = lambda i: F.struct(
         F.xxhash64(*lines(i)).alias("h1"), F.hash(*lines(i)).alias("h2"), F.get("lines", i)["at"].alias("first"),
-        F.get("lines", i + WINDOW_LINES - 1)["at"].alias("last"))
-    starts = F.sequence(F.lit(0), F.size("lines") - WINDOW_LINES)
+        F.get("lines", i + F.col("length") - 1)["at"].alias("last"))
+    starts = F.sequence(F.lit(0), F.size("lines") - F.col("length"))
     return filled.select("id", "version", F.inline(F.transform(starts, window)))
 
 

@@ -21,7 +21,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents with the passages of three or more lines cut out that occurred earlier in the corpus."""
+    """Documents without the passages of three or more lines, and whole shorter texts, that occurred earlier in the corpus."""
     return line_dedup.drop_repeated_lines(_table(spark, data_dir, "documents"))
 
 

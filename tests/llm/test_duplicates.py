@@ -14,21 +14,30 @@ def test_repeated_passage_goes_but_for_its_first_occurrence(spark):
     assert got == {0: texts[0], 1: "new\nend", 2: texts[2], 3: "rest", 4: "\n".join([a] * 3)}
 
 
+def test_copies_of_texts_of_one_or_two_lines_go(spark):
+    a, b, c = (prose(i, 60) for i in range(3))
+    texts = [a, f"{a}\n{b}", a, f"{a}\n \n{b}", f"{a}\n{b}\n{c}", f"{b}\n{a}", "", " \n", " \n", None, None]
+    got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
+    assert got == dict(enumerate(texts)) | {2: "", 3: ""}
+
+
 def test_line_dedup_matches_brute_force(spark):
     rng = random.Random(5)
     texts = ["\n".join(rng.choice("abcd") for _ in range(rng.randrange(9))) for _ in range(60)]
     seen, expected = {}, {}
     for doc, text in enumerate(texts):
         lines = text.split("\n")
-        for i in range(len(lines) - 2):
+        n = min(3, len(lines))
+        for i in range(len(lines) - n + 1):
             if lines[i]:
-                seen.setdefault(tuple(lines[i:i + 3]), (doc, i))
+                seen.setdefault(tuple(lines[i:i + n]), (doc, i))
     for doc, text in enumerate(texts):
         lines, gone = text.split("\n"), set()
-        for i in range(len(lines) - 2):
-            if lines[i] and seen[tuple(lines[i:i + 3])] != (doc, i):
-                first, at = seen[tuple(lines[i:i + 3])]
-                gone |= set(range(max(i, at + 3) if first == doc else i, i + 3))
+        n = min(3, len(lines))
+        for i in range(len(lines) - n + 1):
+            if lines[i] and seen[tuple(lines[i:i + n])] != (doc, i):
+                first, at = seen[tuple(lines[i:i + n])]
+                gone |= set(range(max(i, at + n) if first == doc else i, i + n))
         expected[doc] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
     got = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(spark, texts)).collect()}
     assert got == expected
