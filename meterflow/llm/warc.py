@@ -6,7 +6,8 @@ that name it; payloads shorter than ``MIN_SHARED_BYTES`` are always responses.
 
 The reader salvages. A record counts only if its member decompresses, its
 version line, headers and length agree, and its payload has the digest it
-states. After a failed check the reader searches for the next gzip member or
+states: SHA-1 or SHA-256, in base32 or hexadecimal. Digests of other kinds are
+not checked. After a failed check the reader searches for the next gzip member or
 version line that begins a valid record, goes on from there, and reports the
 bytes between as a gap.
 
@@ -17,6 +18,7 @@ read back as null.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import re
 import zlib
@@ -65,6 +67,16 @@ def build(page: str, url: str, payload: bytes, digest: str, refers_to: str | Non
     return VERSION + "".join(f"{k}: {v}\r\n" for k, v in headers).encode() + b"\r\n" + block + b"\r\n\r\n"
 
 
+def agrees(stated: str, payload: bytes) -> bool:
+    """Whether ``payload`` has the digest ``stated`` as algorithm:value; an unknown algorithm is not held against it."""
+    algorithm, _, value = stated.strip().partition(":")
+    algorithm = algorithm.lower().replace("-", "")
+    if algorithm not in ("sha1", "sha256"):
+        return True
+    digest = hashlib.new(algorithm, payload).digest()
+    return value.lower() == digest.hex() or value.upper().rstrip("=") == base64.b32encode(digest).decode().rstrip("=")
+
+
 def parse(data: bytes) -> tuple[Record, int] | None:
     """The valid record at the start of ``data`` and its length, or None."""
     head = data.find(b"\r\n\r\n")
@@ -77,7 +89,7 @@ def parse(data: bytes) -> tuple[Record, int] | None:
         return None
     http, _, payload = data[head + 4:end].partition(b"\r\n\r\n")
     digest = headers.get("WARC-Payload-Digest")
-    if headers.get("WARC-Type") != "revisit" and digest and digest != f"sha256:{hashlib.sha256(payload).hexdigest()}":
+    if headers.get("WARC-Type") != "revisit" and digest and not agrees(digest, payload):
         return None
     return Record(headers, http, payload), end + 4
 

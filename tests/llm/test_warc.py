@@ -1,3 +1,4 @@
+import base64
 import gzip
 import hashlib
 import io
@@ -34,6 +35,21 @@ def test_damage_costs_only_the_records_it_touches():
     assert read(b"") == ([], [])
 
 
+def test_digests_of_other_writers_are_checked_as_stated():
+    payload = b"<p>page</p>" * 20
+    own = f"sha256:{hashlib.sha256(payload).hexdigest()}".encode()
+    record = warc.build("1", "http://a.example/", payload, own.decode()[7:], None)
+    sha1, sha256 = hashlib.sha1(payload), hashlib.sha256(payload)
+    base32 = lambda digest: base64.b32encode(digest.digest()).decode()
+    for stated in (f"sha1:{base32(sha1)}", f"sha1:{sha1.hexdigest()}", f"SHA-256:{sha256.hexdigest().upper()}",
+                   f"sha256:{base32(sha256)}", f"sha256:{base32(sha256).rstrip('=')}"):
+        other = record.replace(own, stated.encode())
+        assert read(other) == (["1"], [])
+        # The payload is corrupted on purpose.
+        assert read(other.replace(b"page</p>", b"pagf</p>", 1)) == ([], [(0, len(other))])
+    assert read(record.replace(own, b"blake3:abc")) == (["1"], [])
+
+
 def test_pages_round_trip_with_revisits(spark):
     body = "é" * 80
     rows = [(1, "u1", body), (2, None, body), (3, "u\n3", "small"), (4, "u4", "small"), (5, "u5", None), (6, "u6", ""),
