@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterflow.llm import (decontaminate, line_dedup, packing, quality_classifier, quality_rules, secrets, sharding,
-                           simhash, token_records, warc)
+from meterflow.llm import (collocations as phrases, decontaminate, line_dedup, packing, prefix_tree, quality_classifier, quality_rules, secrets,
+                           sharding, simhash, token_records, toxicity, warc)
 from meterflow.llm.text import ROW_KEY, with_row_key
 from meterflow.session import job_folder, written
 
@@ -77,6 +77,39 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learned from two thirds of the confirmed toxic ones and all text."""
+    docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
+    held_out = F.crc32(F.encode(F.col("doc_id").cast("string"), "UTF-8")) % 3 == 1
+    known = labels.filter(~held_out)
+    prior = known.agg(F.avg("toxic")).first()[0] or 0.0
+    model = toxicity.fit(docs, known.filter("toxic = 1").select("doc_id"), prior)
+    return toxicity.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def conversation_prefixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree of shared beginnings of all conversations, each starting like the first of its hundred.
+
+    Conversation c takes its first turns, none to five by a hash of its id, from conversation c - c % 100.
+    """
+    own = written(prefix_tree.turn_marks(_table(spark, data_dir, "conversations")), "turn_marks")
+    lead = own.filter("id % 100 = 0").select(F.col("id").alias("lead"), F.slice("marks", 1, 5).alias("head"))
+    taken = (F.crc32(F.encode(F.col("id").cast("string"), "UTF-8")) % 6).cast("int")
+    rebuilt = own.join(lead, F.col("id") - F.col("id") % 100 == F.col("lead"), "left").select("id", F.concat(
+        F.slice(F.coalesce("head", F.array().cast("array<string>")), F.lit(1), taken),
+        F.slice("marks", taken + 1, F.greatest(F.size("marks"), F.lit(1)))).alias("marks"))
+    return prefix_tree.prefix_tree(rebuilt).select(
+        F.col("first").alias("conv_id"), F.col("depth").cast("long"), F.col("parent").alias("parent_conv_id"),
+        F.col("members").alias("n_convs"), F.col("children").alias("n_children"), F.col("leaves").alias("n_leaves"),
+        F.col("saved").alias("saved_tokens"), F.col("ends").alias("ends_sha256"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest fixed phrases of each language."""
+    return phrases.collocations(_table(spark, data_dir, "documents"))
+
+
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages written to web archives, equal ones once, and read back."""
     records = warc.read_archives(warc.write_archives(_table(spark, data_dir, "pages"))).filter("record_type <> 'gap'")
