@@ -1,4 +1,4 @@
-"""Weather clustering with MLlib k-means.
+"""Weather clustering: MLlib k-means for one table, and k-means by joins for many series at once.
 
 The points are days, so their number is bounded by the calendar; MLlib still
 runs every Lloyd iteration as a distributed job, and the input is checkpointed
@@ -13,10 +13,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Imputer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterflow.session import materialize
+from meterflow.session import materialize, written
 
 FEATURES = "_features"
 
@@ -75,3 +75,39 @@ def elbow_costs(points: DataFrame, ks: list[int], seed: int = 42, max_iter: int
 
     with ThreadPoolExecutor(max_workers=threads) as pool:
         return list(pool.map(one, ks))
+
+
+def fit_keyed_kmeans(points: DataFrame, keys: list[str], cols: list[str], k: int = 3, max_iter: int = 300,
+                     tol: float = 1e-12, steps: int = 4) -> DataFrame:
+    """k-means for every series at once: (keys, centres), one array of centres per series.
+
+    All centres are one table, joined to the points by key. Each step moves every centre to the mean of its
+    points, until none moves: then every point is nearest to its own cluster's mean. The start splits each series
+    into equal parts by its first column. Centres are numbered from 0 by rising first coordinate. A cluster that
+    loses all points is given up.
+
+    Points are dealt out by key once, and each job makes ``steps`` steps on them without moving them again.
+    """
+    series = Window.partitionBy(*keys).orderBy(*cols)
+    means = lambda df: df.groupBy(*keys, "_cluster").agg(F.array(*[F.avg(c) for c in cols]).alias("_mean")).groupBy(
+        *keys).agg(F.sort_array(F.collect_list("_mean")).alias("centres"))
+    points = materialize(points.select(*keys, *cols).repartition(*keys))
+    centres = written(means(points.withColumn("_cluster", F.ntile(k).over(series))), "cluster_centres")
+    gap = lambda a, b: F.aggregate(F.arrays_zip(F.flatten(a), F.flatten(b)), F.lit(0.0), lambda acc, x: F.greatest(
+        acc, F.coalesce(F.abs(x["0"] - x["1"]), F.lit(1.0))))
+    for _ in range(0, max_iter, steps):
+        before = centres
+        for _ in range(steps):
+            before, centres = centres, means(assign_nearest(points, centres, keys, cols, "_cluster"))
+        both = written(centres.join(before.withColumnRenamed("centres", "_before"), keys), "cluster_centres")
+        centres = both.drop("_before")
+        if both.filter(gap(F.col("centres"), F.col("_before")) > tol).isEmpty():
+            break
+    return centres
+
+
+def assign_nearest(points: DataFrame, centres: DataFrame, keys: list[str], cols: list[str], out: str) -> DataFrame:
+    """``points`` with the number of the nearest of their series' centres."""
+    away = lambda c: sum((c[i] - F.col(x)) ** 2 for i, x in enumerate(cols))
+    nearest = F.array_min(F.transform("centres", lambda c, i: F.struct(away(c).alias("away"), i.alias("i"))))
+    return points.join(centres, keys).withColumn(out, nearest["i"]).drop("centres")
