@@ -125,6 +125,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def make_dir(spark: SparkSession, path: str) -> None:
+    """Create the folder ``path``, through the cluster's file system client."""
+    fs, p = _file_system(spark, path)
+    fs.mkdirs(p)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """``path`` with the scheme and host of its file system, for clients other than Spark."""
     fs, p = _file_system(spark, path)

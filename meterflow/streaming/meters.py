@@ -21,7 +21,7 @@ from meterflow.streaming.common import batch_writer, latest_per_key, run_availab
 
 def _update_query(df: DataFrame, table: str, checkpoint: str, available_now: bool):
     w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_writer(table)))
+         .foreachBatch(batch_writer(table, ["day"])))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

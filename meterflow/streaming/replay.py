@@ -146,7 +146,7 @@ def start_running_metrics(spark: SparkSession, run_folder: str, available_now: b
     history = spark.readStream.schema(schema).parquet(f"{run_folder}/history")
     w = (running_metrics(history).writeStream.outputMode("update")
          .option("checkpointLocation", f"{run_folder}/_checkpoints/metrics")
-         .foreachBatch(batch_writer(f"{run_folder}/metrics")))
+         .foreachBatch(batch_writer(f"{run_folder}/metrics", ["series_id"])))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 

@@ -1,29 +1,29 @@
 """Streaming sensor alerts and the newest readings per device.
 
-Lines are de-duplicated on (device_id, seq). There is no watermark, because a
-device may deliver hours or days late and none of its lines may be lost; the
-keys seen stay in the state store. The reading log,
-the reply commands (text, one folder per device) and the quarantine are three
-file-sink queries with their own checkpoints, each exactly once.
+Lines are read once. Each micro-batch is parsed and gives a reading log, reply
+commands (text, one folder per device) and a quarantine, which become valid
+together.
+
+A device may deliver hours or days late, and some lines arrive twice. Copies
+carry the time of the first receipt, so the keys of all lines are logged by that
+day, and a batch searches the log only for the days it holds. No line is too
+late, nothing is kept in streaming state, and a restart finds the log as it was.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from meterflow.functions import rules
 from meterflow.operators import sarimax as sx
 from meterflow.operators import sensors as sn
 from meterflow.plans.features import modelling_table
-from meterflow.session import job_folder, materialize, new_run_id, ship_package
+from meterflow.session import job_folder, list_dirs, materialize, new_run_id
 from meterflow.sources import sinks, tables
-from meterflow.streaming.common import run_available, start_file_sink
+from meterflow.streaming.common import Commits, batch_writer, latest_per_key, run_available
 
 RECENT_KEPT = 50
 
@@ -31,47 +31,82 @@ LOG_COLUMNS = ["device_id", "seq", "ts", "temp", "humidity", "light", "water", "
                "prediction", "alert", "command"]
 
 
-def distinct_stream_lines(lines: DataFrame) -> DataFrame:
-    return lines.dropDuplicates(["device_id", "seq"])
+LOG_SCHEMA = ("device_id string, seq bigint, ts timestamp, temp double, humidity double, light int, water int, weather int, "
+              "holiday int, cluster int, forecast double, source string, prediction double, alert string, command string, "
+              "logged_at timestamp")
+QUARANTINE_SCHEMA = "device_id string, seq bigint, ts timestamp, line string, kind string, reason string"
+COMMAND_SCHEMA = "value string, device_id string"
 
 
-def scored_readings(lines: DataFrame, score: Callable[[DataFrame], DataFrame] = sn.score_readings) -> DataFrame:
-    parsed = sn.parse_lines(distinct_stream_lines(lines))
-    readings = parsed.filter(F.col("kind") == "reading").select("device_id", "seq", "ts", *sn.READING_FIELDS)
-    return score(readings)
+def new_lines(lines: DataFrame, commits: Commits) -> DataFrame:
+    """Rows of a batch (with their ``day``) whose (device_id, seq) is in no batch before, each once."""
+    spark, seen = lines.sparkSession, f"{commits.root}/seen"
+    valid = set(commits.names(spark))
+    folders = [f"{seen}/day={r.day}/{name}" for r in lines.select("day").distinct().collect()
+               for name in list_dirs(spark, f"{seen}/day={r.day}") if name in valid]
+    once = lines.dropDuplicates(["device_id", "seq"])
+    if not folders:
+        return once
+    return once.join(spark.read.schema("device_id string, seq bigint").parquet(*folders), ["device_id", "seq"], "left_anti")
 
 
-def quarantined(lines: DataFrame) -> DataFrame:
-    parsed = sn.parse_lines(distinct_stream_lines(lines))
-    bad = parsed.filter(F.col("kind") != "reading")
-    reason = F.when(F.col("kind") == "device_error", F.concat(F.lit("device error: "), F.coalesce("error", F.lit(""))))
-    reason = reason.otherwise(F.lit("invalid line"))
-    return bad.select("device_id", "seq", "ts", "line", "kind", reason.alias("reason"))
+def sensor_batch_writer(run_folder: str, score: Callable[[DataFrame], DataFrame]):
+    """A ``foreachBatch`` function that turns raw lines into all outputs of the stream."""
+    commits = Commits(run_folder)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        name = commits.name_for(spark, batch_id)
+        if name is None:
+            return
+        received = batch.withColumn("day", F.coalesce(F.date_format("ts", "yyyy-MM-dd"), F.lit("none"))).persist()
+        parsed = sn.parse_lines(new_lines(received, commits)).persist()
+        parsed.select("device_id", "seq", "day", F.lit(name.split("=")[1]).alias("batch")).write.mode("append").partitionBy(
+            "day", "batch").parquet(f"{run_folder}/seen")
+        log = score(parsed.filter("kind = 'reading'").select("device_id", "seq", "ts", *sn.READING_FIELDS))
+        log.withColumn("logged_at", F.current_timestamp()).write.parquet(f"{run_folder}/sensor_log/{name}")
+        log.select("device_id", F.col("command").alias("value")).write.partitionBy("device_id").text(
+            f"{run_folder}/commands/{name}")
+        reason = F.when(F.col("kind") == "device_error", F.concat(F.lit("device error: "), F.coalesce("error", F.lit(""))))
+        parsed.filter("kind <> 'reading'").select("device_id", "seq", "ts", "line", "kind", reason.otherwise(
+            "invalid line").alias("reason")).write.parquet(f"{run_folder}/quarantine/{name}")
+        commits.commit(spark, name)
+        parsed.unpersist()
+        received.unpersist()
+    return write
+
+
+def sensor_log(spark: SparkSession, run_folder: str) -> DataFrame:
+    """All readings with their predictions."""
+    return Commits(run_folder).read(spark, "sensor_log", LOG_SCHEMA)
+
+
+def reply_commands(spark: SparkSession, run_folder: str) -> DataFrame:
+    """One command line for every reading, with its device."""
+    return Commits(run_folder).read(spark, "commands", COMMAND_SCHEMA, "text")
+
+
+def quarantined(spark: SparkSession, run_folder: str) -> DataFrame:
+    """Device errors and invalid lines with the reason."""
+    return Commits(run_folder).read(spark, "quarantine", QUARANTINE_SCHEMA)
+
+
+def _start(lines: DataFrame, write, checkpoint: str, available_now: bool):
+    w = lines.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    return (w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")).start()
 
 
 def start_sensor_alerts(spark: SparkSession, source: str, run_folder: str, available_now: bool = True,
-                        max_files_per_trigger: int | None = None, score=sn.score_readings,
-                        columns: list[str] = LOG_COLUMNS) -> list:
-    def lines():
-        return tables.read_stream(spark, source, "sensor_packets", max_files_per_trigger)
-
-    log = scored_readings(lines(), score).select(*columns).withColumn("logged_at", F.current_timestamp())
-    commands = scored_readings(lines(), score).select("device_id", F.col("command").alias("value"))
-    return [
-        start_file_sink(log, f"{run_folder}/sensor_log", f"{run_folder}/_checkpoints/sensor_log",
-                        available_now=available_now),
-        start_file_sink(commands, f"{run_folder}/commands", f"{run_folder}/_checkpoints/commands", fmt="text",
-                        partition_by=["device_id"], available_now=available_now),
-        start_file_sink(quarantined(lines()), f"{run_folder}/quarantine", f"{run_folder}/_checkpoints/quarantine",
-                        available_now=available_now),
-    ]
+                        max_files_per_trigger: int | None = None, score=sn.score_readings) -> list:
+    lines = tables.read_stream(spark, source, "sensor_packets", max_files_per_trigger)
+    return [_start(lines, sensor_batch_writer(run_folder, score), f"{run_folder}/_checkpoints/sensors", available_now)]
 
 
 def sensor_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the sensor stream over all lines available now; return the reading log."""
     folder = job_folder(spark, "sensor_alert_stream", new_run_id())
     run_available(start_sensor_alerts(spark, tables.stream_path(data_dir, "sensor_packets"), folder))
-    return spark.read.parquet(f"{folder}/sensor_log").select(*LOG_COLUMNS)
+    return sensor_log(spark, folder).select(*LOG_COLUMNS)
 
 
 MODEL_COLUMNS = ["device_id", "seq", "ts", "cluster", "holiday", "forecast", "source", "prediction", "alert", "command"]
@@ -126,66 +161,47 @@ def sensor_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = job_folder(spark, "sensor_model_stream", new_run_id())
     store_daily_model(modelling_table(spark, data_dir), f"{folder}/model")
     score = model_scorer(sinks.read_latest(spark, f"{folder}/model"))
-    run_available(start_sensor_alerts(spark, tables.stream_path(data_dir, "sensor_packets"), folder, score=score,
-                                      columns=MODEL_COLUMNS))
-    return spark.read.parquet(f"{folder}/sensor_log").select(*MODEL_COLUMNS)
-
-
-RECENT_SCHEMA = T.StructType([
-    T.StructField("device_id", T.StringType()),
-    T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()),
-    T.StructField("prediction", T.DoubleType()),
-    T.StructField("rank", T.IntegerType()),
-    T.StructField("version", T.LongType()),
-])
-RECENT_STATE = T.StructType([
-    T.StructField("seqs", T.ArrayType(T.LongType())),
-    T.StructField("tss", T.ArrayType(T.TimestampType())),
-    T.StructField("preds", T.ArrayType(T.DoubleType())),
-    T.StructField("version", T.LongType()),
-])
-
-
-def _keep_recent(key, pdfs, state):
-    """Merge new readings into the device's newest fifty and emit the new top list.
-
-    Chunks of a device's new rows are folded in one at a time, so memory stays
-    at fifty rows plus one chunk however many lines a device sends.
+    run_available(start_sensor_alerts(spark, tables.stream_path(data_dir, "sensor_packets"), folder, score=score))
+    return sensor_log(spark, folder).select(*MODEL_COLUMNS)
+
+
+def recent_batch_writer(table: str):
+    """A ``foreachBatch`` function that keeps each device's newest fifty readings, one row per device, in ``table``.
+
+    Every task first cuts its part of a device to fifty rows, so a busy device sends no more than that from each. The
+    lists of the devices in the batch are then merged with the stored ones. A copy of a reading that was pushed out
+    ranks behind the fifty that did so, which is why no other key needs to be kept.
     """
-    version = 0
-    top = pd.DataFrame({"seq": pd.Series(dtype="int64"), "ts": pd.Series(dtype="datetime64[us]"),
-                        "prediction": pd.Series(dtype="float64")})
-    if state.exists:
-        seqs, tss, preds, version = state.get
-        top = pd.DataFrame({"seq": list(seqs), "ts": pd.to_datetime(list(tss)), "prediction": list(preds)})
-    for chunk in pdfs:
-        chunk = chunk[["seq", "ts", "prediction"]].copy()
-        chunk["ts"] = pd.to_datetime(chunk["ts"])
-        merged = pd.concat([top, chunk], ignore_index=True).drop_duplicates("seq")
-        top = merged.sort_values(["ts", "seq"], ascending=[False, False]).head(RECENT_KEPT)
-    top = top.reset_index(drop=True)
-    version += 1
-    state.update((top["seq"].astype("int64").tolist(), [t.to_pydatetime() for t in top["ts"]],
-                  top["prediction"].astype("float64").tolist(), version))
-    yield pd.DataFrame({"device_id": key[0], "seq": top["seq"].astype("int64"), "ts": top["ts"],
-                        "prediction": top["prediction"].astype("float64"),
-                        "rank": range(1, len(top) + 1), "version": version})
-
-
-def recent_stream(lines: DataFrame) -> DataFrame:
-    scored = scored_readings(lines).select("device_id", "seq", "ts", "prediction")
-    ship_package(scored.sparkSession)
-    return scored.groupBy("device_id").applyInPandasWithState(
-        _keep_recent, RECENT_SCHEMA, RECENT_STATE, "append", GroupStateTimeout.NoTimeout)
+    write = batch_writer(table, ["device_id"])
+    newest = Window.partitionBy("device_id").orderBy(F.desc("ts"), F.desc("seq"))
+    top = lambda df: df.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= RECENT_KEPT)
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        readings = sn.parse_lines(batch).filter("kind = 'reading'").select("device_id", "seq", "ts", *sn.READING_FIELDS)
+        rows = top(sn.score_readings(readings).select("device_id", "seq", "ts", "prediction").distinct()).drop("rank")
+        if list_dirs(batch.sparkSession, table):
+            stored = latest_per_key(batch.sparkSession, table, ["device_id"]).join(
+                rows.select("device_id").distinct(), "device_id", "left_semi")
+            rows = top(rows.unionByName(stored.select("device_id", F.inline("newest"))).distinct()).drop("rank")
+        write(rows.groupBy("device_id").agg(F.collect_list(F.struct("seq", "ts", "prediction")).alias("newest")), batch_id)
+    return keep
+
+
+def start_recent_readings(spark: SparkSession, source: str, run_folder: str, available_now: bool = True,
+                          max_files_per_trigger: int | None = None) -> list:
+    lines = tables.read_stream(spark, source, "sensor_packets", max_files_per_trigger)
+    return [_start(lines, recent_batch_writer(f"{run_folder}/recent"), f"{run_folder}/_checkpoints/recent", available_now)]
+
+
+def recent_readings(spark: SparkSession, run_folder: str) -> DataFrame:
+    """The newest fifty readings of every device, ranked from 1."""
+    newest = Window.partitionBy("device_id").orderBy(F.desc("ts"), F.desc("seq"))
+    rows = latest_per_key(spark, f"{run_folder}/recent", ["device_id"]).select("device_id", F.inline("newest"))
+    return rows.withColumn("rank", F.row_number().over(newest))
 
 
 def recent_readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final newest-fifty list per device after the stream has drained."""
     folder = job_folder(spark, "recent_readings_stream", new_run_id())
-    lines = tables.read_stream(spark, tables.stream_path(data_dir, "sensor_packets"), "sensor_packets")
-    run_available([start_file_sink(recent_stream(lines), f"{folder}/recent", f"{folder}/_checkpoints/recent")])
-    out = spark.read.parquet(f"{folder}/recent")
-    newest = out.groupBy("device_id").agg(F.max("version").alias("version"))
-    return out.join(newest, ["device_id", "version"], "left_semi").select("device_id", "seq", "ts", "prediction",
-                                                                          "rank")
+    run_available(start_recent_readings(spark, tables.stream_path(data_dir, "sensor_packets"), folder))
+    return recent_readings(spark, folder)

@@ -1,12 +1,14 @@
+import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.plans import observations as O
 from meterflow.plans import prepare as P
 from meterflow.plans import sensors as S
-from meterflow.streaming import meters, replay, sensors
+from meterflow.streaming import common, meters, replay, sensors
 from meterflow.streaming.common import latest_per_key, run_available
 from tests.oracle import assert_same
 
@@ -55,16 +57,14 @@ def test_sensor_alert_stream_equals_batch(spark, sf001):
     assert_same(out, sf001, S.SENSOR_ALERTS_SQL)
 
 
-def test_recent_readings_stream(spark, sf001, tmp_path):
-    land = _split_copy(spark, sf001, "sensor_packets", ["ts", "seq"], 3)
+def test_recent_readings_stream(spark, sf001, tmp_path, monkeypatch):
+    land = _split_copy(spark, sf001, "sensor_packets", ["ts", "seq"], 5)
     folder = str(tmp_path / "recent")
-    from meterflow.sources import tables
-    from meterflow.streaming.common import start_file_sink
-    lines = tables.read_stream(spark, land + "/part*", "sensor_packets", max_files_per_trigger=1)
-    run_available([start_file_sink(sensors.recent_stream(lines), f"{folder}/r", f"{folder}/c")])
-    got = spark.read.parquet(f"{folder}/r")
-    newest = got.groupBy("device_id").agg(F.max("version").alias("version"))
-    got = got.join(newest, ["device_id", "version"], "left_semi").select("device_id", "seq", "ts", "prediction", "rank")
+    monkeypatch.setattr(common, "SNAPSHOT_EVERY", 2)
+    run_available(sensors.start_recent_readings(spark, f"{land}/part00[135]", folder, max_files_per_trigger=1))
+    run_available(sensors.start_recent_readings(spark, f"{land}/part*", folder, max_files_per_trigger=1))
+    assert os.path.isdir(f"{folder}/recent/upto=3")
+    got = sensors.recent_readings(spark, folder)
     sql = f"""SELECT device_id, seq, ts, prediction, rank FROM (
                 SELECT *, CAST(row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, seq DESC) AS INTEGER) AS rank
                 FROM ({S.SENSOR_ALERTS_SQL}) a) r WHERE rank <= 50"""
@@ -85,14 +85,14 @@ def test_sensor_streams_restart_and_write_every_output(spark, sf001, tmp_path):
     folder = str(tmp_path / "sensors")
     run_available(sensors.start_sensor_alerts(spark, f"{land}/part00[12]", folder, max_files_per_trigger=1))
     run_available(sensors.start_sensor_alerts(spark, f"{land}/part*", folder, max_files_per_trigger=1))
-    log = spark.read.parquet(f"{folder}/sensor_log").select(*sensors.LOG_COLUMNS)
+    log = sensors.sensor_log(spark, folder).select(*sensors.LOG_COLUMNS)
     assert_same(log, sf001, S.SENSOR_ALERTS_SQL)
-    commands = spark.read.text(f"{folder}/commands")
+    commands = sensors.reply_commands(spark, folder)
     assert commands.count() == log.count()
     assert commands.filter(~F.col("value").startswith("PREDICTION:")).count() == 0
     assert set(r["device_id"] for r in commands.select("device_id").distinct().collect()) == set(
         r["device_id"] for r in log.select("device_id").distinct().collect())
-    quarantine = spark.read.parquet(f"{folder}/quarantine")
+    quarantine = sensors.quarantined(spark, folder)
     parsed = S.sensor_line_parse(spark, sf001)
     assert quarantine.count() == parsed.filter("kind != 'reading'").count()
     assert quarantine.filter(F.col("reason").isNull()).count() == 0
@@ -106,3 +106,31 @@ def test_daily_energy_stream_restart(spark, sf001, tmp_path):
     assert_same(meters.daily_table(spark, folder), sf001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
     rejects = spark.read.parquet(f"{folder}/quarantine")
     assert rejects.filter(F.col("reject_reason") == "header line").count() > 0
+
+
+def test_sensor_batch_that_stopped_halfway_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    """Lines five days late and copies of old lines come in later batches; the second batch stops before its commit."""
+    line = '{"temp":20.5,"humidity":50,"light":1,"water":1,"weather":1,"holiday":0}'
+    at = lambda day, *seqs: [("sn-1", s, dt.datetime(2014, 1, day, 12), line if s % 5 else "OK") for s in seqs]
+    batches = [at(10, 1, 2, 5), at(10, 1, 2, 5) + at(5, 3, 3) + at(11, 4), at(5, 3) + at(11, 4, 6) + at(10, 10)]
+    rows = [spark.createDataFrame(b, "device_id string, seq bigint, ts timestamp, line string") for b in batches]
+    folder = str(tmp_path / "run")
+    commit = common.Commits.commit
+
+    def stop(*_):
+        raise OSError("made up for the test: stopped before the commit")
+
+    def run(number):
+        sensors.sensor_batch_writer(folder, sensors.sn.score_readings)(rows[number], number)
+        return sorted(r.seq for r in sensors.sensor_log(spark, folder).collect())
+
+    assert run(0) == [1, 2]
+    monkeypatch.setattr(common.Commits, "commit", stop)
+    with pytest.raises(OSError):
+        run(1)
+    assert sensors.sensor_log(spark, folder).count() == 2
+    monkeypatch.setattr(common.Commits, "commit", commit)
+    assert run(1) == run(1) == [1, 2, 3, 4]
+    assert run(2) == [1, 2, 3, 4, 6]
+    assert sorted(r.seq for r in sensors.quarantined(spark, folder).collect()) == [5, 10]
+    assert sensors.reply_commands(spark, folder).count() == 5
