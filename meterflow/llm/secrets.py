@@ -3,17 +3,18 @@
 Some patterns are telling by themselves: assignments to names like ``password``,
 access key ids, and long hexadecimal strings. Others are weak: a user name, a
 short password, an address of a server. A weak candidate is reported only where
-its complement stands near: an identifier near a secret, a secret near an
-identifier, an endpoint near both. Near means at most ``LINK_DISTANCE``
-characters apart within one scope, the text between two blank lines.
+its complement stands in the same scope, the text between two blank lines: an
+identifier beside a secret, a secret beside an identifier, an endpoint beside
+both. Their distance within the scope does not matter.
 
 Weak names may be parts of longer ones, as in ``DB_USER``, ``dbUser`` or
 ``secret_access_key``. A weak secret whose value a telling span covers to its
 end is left out.
 
-This is an interval join of the parts of each scope. Nearest neighbours decide
-it, so ordered window functions find them and no pairs are made. Only the spans
-of parts are shuffled, never texts.
+This is an interval join: parts meet where they lie in the same interval between
+breaks. Which roles an interval holds decides it, so no pairs are made. Only the
+spans of parts are shuffled, never texts. The work grows in proportion to a
+text's length and matches.
 
 All of it is column expressions. Positions count code points, ends exclusive. A
 null text is an empty one. Rows equal in both id and text get equal results.
@@ -42,48 +43,61 @@ WEAK = {
 ORDER = [*KINDS, *WEAK]
 ROLE = {"access": "identifier", "assign": "secret", "hex": "secret"} | {k: k for k in WEAK}
 BLANK_LINE = r"\n[ \t\r]*\n"
-LINK_DISTANCE = 200
+BLOCK = 256  # matches whose places are summed up together
 
 
-def spans(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
-    """(start, end) of the pattern's matches from left to right, without those whose group is too short.
-
-    Splitting at the pattern gives the text between the matches, whose lengths
-    place them.
-    """
+def matches(text: Column, pattern: str, group: int = 0, least: int = 1) -> Column:
+    """(gap, size, good) of each match from left to right: characters before it, its own, and if its group is long enough."""
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     values = F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), found.alias("found"), values.alias("value"))
-    empty = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("spans"))
+    parts = F.arrays_zip(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)).alias("gap"), found.alias("found"),
+                         values.alias("value"))
+    measured = F.transform(parts, lambda x: F.struct(
+        F.length(x["gap"]).alias("gap"), F.length(x["found"]).alias("size"), (F.length(x["value"]) >= least).alias("good")))
+    return F.when(F.regexp_like(text, F.lit(pattern)), measured).otherwise(
+        F.array().cast("array<struct<gap:int,size:int,good:boolean>>"))
 
-    def step(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.coalesce(F.length(x["found"]), F.lit(0))
-        good = F.length(x["value"]) >= least
-        return F.struct(end.alias("at"), F.when(good, F.concat(acc["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"))))).otherwise(acc["spans"]).alias("spans"))
 
-    return F.when(F.regexp_like(text, F.lit(pattern)), F.aggregate(parts, empty, step)["spans"]).otherwise(
-        empty["spans"])
+def with_spans(df: DataFrame, kinds: list[str]) -> DataFrame:
+    """Turns the columns ``kinds`` from matches into (start, end) spans, without those that are too short.
+
+    Places are running sums of lengths. Summing them match by match would copy the list each time, so they are summed
+    within blocks, which start where the blocks before them end.
+    """
+    length = lambda found: F.aggregate(found, F.lit(0), lambda acc, x: acc + x["gap"] + x["size"])
+    block = lambda kind, i: F.slice(kind, i * BLOCK + 1, F.lit(BLOCK))
+    sums = lambda kind: F.transform(F.sequence(F.lit(0), F.ceil(F.size(kind) / BLOCK).cast("int")),
+                                    lambda i: length(block(kind, i))).alias(f"{kind}_sums")
+    others = [c for c in df.columns if c not in kinds]
+    summed = df.select(*df.columns, *map(sums, kinds))
+
+    def placed(kind: str) -> Column:
+        def one(i: Column) -> Column:
+            before = F.aggregate(F.slice(f"{kind}_sums", F.lit(1), i), F.lit(0), lambda acc, n: acc + n)
+            first = F.struct(before.alias("at"), F.array().cast("array<struct<start:int,end:int,good:boolean>>").alias("spans"))
+            step = lambda acc, x: F.struct((acc["at"] + x["gap"] + x["size"]).alias("at"), F.concat(acc["spans"], F.array(F.struct(
+                (acc["at"] + x["gap"]).alias("start"), (acc["at"] + x["gap"] + x["size"]).alias("end"), x["good"].alias("good"))))
+                .alias("spans"))
+            return F.aggregate(block(kind, i), first, step)["spans"]
+        every = F.flatten(F.transform(F.sequence(F.lit(0), F.size(f"{kind}_sums") - 1), one))
+        good = F.transform(F.filter(every, lambda x: x["good"]), lambda x: F.struct(x["start"].alias("start"), x["end"].alias("end")))
+        return F.when(F.size(kind) > 0, good).otherwise(F.array().cast("array<struct<start:int,end:int>>")).alias(kind)
+
+    return summed.select(*others, *[placed(k) for k in kinds])
 
 
 def linked(parts: DataFrame) -> DataFrame:
-    """Of ``parts`` (id, version, kind, start, end), the weak ones with their complement near."""
-    document = Window.partitionBy("id", "version").orderBy("start")
-    scoped = parts.select("*", F.count(F.when(F.col("kind") == "break", 1)).over(document).alias("scope"))
+    """Of ``parts`` (id, version, kind, start, end), the weak ones with their complement in the same scope."""
+    # A weak secret comes at its end, before any span that starts there: a telling span behind that end covers it.
+    weak_secret, place = F.col("kind") == "secret", Window.partitionBy("id", "version").orderBy(
+        F.when(F.col("kind") == "secret", F.col("end")).otherwise(F.col("start")), F.col("kind") != "secret")
+    reach = F.max(F.when(F.col("kind").isin(*KINDS), F.col("end"))).over(place.rowsBetween(Window.unboundedPreceding, -1))
+    covered = parts.select("*", F.coalesce(weak_secret & (reach >= F.col("end")), F.lit(False)).alias("covered"))
+    document = Window.partitionBy("id", "version").orderBy("start").rowsBetween(Window.unboundedPreceding, 0)
+    scoped = covered.filter("not covered").drop("covered").select("*", F.count(F.when(F.col("kind") == "break", 1)).over(document).alias("scope"))
     role = F.coalesce(*[F.when(F.col("kind") == k, F.lit(r)) for k, r in ROLE.items()])
-    scope = Window.partitionBy("id", "version", "scope")
-    before = scope.orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
-    after = scope.orderBy("start", "end").rowsBetween(1, Window.unboundedFollowing)
-    roled = scoped.select("*", role.alias("role"))
-
-    def near(other: str) -> Column:
-        end = F.max(F.when(F.col("role") == other, F.col("end"))).over(before)
-        start = F.first(F.when(F.col("role") == other, F.col("start")), ignorenulls=True).over(after)
-        return F.coalesce(F.col("start") - end <= LINK_DISTANCE, F.lit(False)) | F.coalesce(
-            start - F.col("end") <= LINK_DISTANCE, F.lit(False))
-
-    marked = roled.select("*", near("identifier").alias("by_id"), near("secret").alias("by_secret"))
+    holds = lambda r: F.coalesce(F.max(role == r).over(Window.partitionBy("id", "version", "scope")), F.lit(False))
+    marked = scoped.select("*", holds("identifier").alias("by_id"), holds("secret").alias("by_secret"))
     complete = (((F.col("kind") == "identifier") & F.col("by_secret")) | ((F.col("kind") == "secret") & F.col("by_id"))
                 | ((F.col("kind") == "endpoint") & F.col("by_id") & F.col("by_secret")))
     return marked.filter(complete).select("id", "version", "kind", "start", "end")
@@ -96,18 +110,14 @@ def scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Dat
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     given = docs.select(F.col(id_col).alias("id"), F.xxhash64(text).alias("version"), text.alias("text"))
-    each = {kind: spans(F.col("text"), *KINDS.get(kind, WEAK.get(kind))) for kind in ORDER}
+    each = {kind: matches(F.col("text"), *KINDS.get(kind, WEAK.get(kind))) for kind in ORDER}
+    each["breaks"] = matches(F.col("text"), BLANK_LINE)
     ranked = lambda kind: F.transform(kind, lambda x: F.struct(
         x["start"].alias("start"), F.lit(ORDER.index(kind)).alias("rank"), x["end"].alias("end"), F.lit(kind).alias("kind")))
-    found = given.select("id", "version", "text", *[v.alias(k) for k, v in each.items()])
-    telling = F.concat(*KINDS)
-    found = found.withColumn("secret", F.when(F.size("secret") > 0, F.filter("secret", lambda x: ~F.exists(
-        telling, lambda t: (t["start"] < x["end"]) & (t["end"] >= x["end"])))).otherwise(F.col("secret")))
+    found = with_spans(given.select("id", "version", *[v.alias(k) for k, v in each.items()]), list(each))
     weak = F.concat(*[ranked(k) for k in WEAK])
-    breaks = F.when(F.size(weak) > 0, spans(F.col("text"), BLANK_LINE)).otherwise(
-        F.array().cast("array<struct<start:int,end:int>>"))
     rows = written(found.select("id", "version", F.array_sort(F.concat(*[ranked(k) for k in KINDS])).alias("base"),
-                                weak.alias("weak"), breaks.alias("breaks")), "secret_parts")
+                                weak.alias("weak"), "breaks"), "secret_parts")
     split = F.transform("breaks", lambda x: F.struct(
         x["start"].alias("start"), F.lit(-1).alias("rank"), x["end"].alias("end"), F.lit("break").alias("kind")))
     parts = rows.filter(F.size("weak") > 0).select("id", "version", F.inline(F.concat("base", "weak", split))).distinct()

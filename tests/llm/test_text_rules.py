@@ -1,8 +1,10 @@
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
+import regex
 from pyspark.sql import functions as F
 
 from meterflow.llm import decontaminate, quality_classifier, quality_rules, secrets, sharding
@@ -53,7 +55,7 @@ def test_weak_credentials_count_only_together(spark):
              "AKIA" + "A1B2" * 4 + " " + "ab12" * 6, None, ""]
     got = {r.doc_id: (r.base, r.spans) for r in secrets.scan(documents(spark, texts)).collect()}
     kinds = {k: [s.kind for s in v[1]] for k, v in got.items()}
-    assert kinds == {0: ["identifier", "secret"], 1: [], 2: [], 3: [], 4: ["identifier", "secret", "endpoint"],
+    assert kinds == {0: ["identifier", "secret"], 1: [], 2: ["identifier", "secret"], 3: [], 4: ["identifier", "secret", "endpoint"],
                      5: ["assign"], 6: ["access", "hex"], 7: [], 8: []}
     assert [(s.start, s.end) for s in got[5][0]] == [(17, 30)]
     out = secrets.scan(frame(spark, odd_documents()))
@@ -77,6 +79,40 @@ def test_credentials_with_longer_names_and_special_characters(spark):
         5: [("access", key)], 6: [], 7: []}
 
 
+def plain_spans(text: str) -> tuple[list[tuple], list[tuple]]:
+    """Telling spans by their definition, and those with the weak ones whose complement is in the same scope."""
+    find = lambda kind, pattern, group, least: [(m.start(), secrets.ORDER.index(kind), m.end(), kind) for m in
+                                                regex.finditer(pattern, text) if len(m[group]) >= least]
+    base = sorted(x for kind, rule in secrets.KINDS.items() for x in find(kind, *rule))
+    weak = [x for kind, rule in secrets.WEAK.items() for x in find(kind, *rule)]
+    weak = [x for x in weak if x[3] != "secret" or not any(b[0] < x[2] <= b[2] for b in base)]
+    breaks = [m.start() for m in regex.finditer(secrets.BLANK_LINE, text)]
+    scope = lambda x: sum(b <= x[0] for b in breaks)
+    roles = {(scope(x), secrets.ROLE[x[3]]) for x in base + weak}
+    needs = {"identifier": {"secret"}, "secret": {"identifier"}, "endpoint": {"identifier", "secret"}}
+    return base, sorted(base + [x for x in weak if all((scope(x), r) in roles for r in needs[x[3]])])
+
+
+def test_secret_spans_match_brute_force(spark, monkeypatch):
+    # All credentials are made up for this test.
+    monkeypatch.setattr(secrets, "BLOCK", 3)
+    rng = random.Random(12)
+    parts = ["user=alice", "pass=abcd", "password: hunter2x", "token = ab", "host=db1.example", "AKIA" + "B2C3" * 4, "0af1" * 7,
+             "é😀 word", "secret_key=a!b@c", "\n\n", "\n \t\n", "\n", "login: bob", "x" * 300]
+    texts = ["".join(rng.choice(parts) + rng.choice([" ", " ", "\n"]) for _ in range(rng.randrange(25))) for _ in range(150)]
+    got = {r.doc_id: ([tuple(s) for s in r.base], [tuple(s) for s in r.spans]) for r in
+           secrets.scan(documents(spark, texts)).collect()}
+    assert got == {i: plain_spans(t) for i, t in enumerate(texts)}
+
+
+def test_secrets_of_a_very_long_text_take_time_in_proportion(spark):
+    # All credentials are made up for this test.
+    text = "user=alice\n" + "token = abcdefgh\n" * 60_000 + "pwd=x1y2"
+    began = time.perf_counter()
+    row = secrets.scan(documents(spark, [text])).select(F.size("base"), F.size("spans")).first()
+    assert tuple(row) == (60_000, 60_002) and time.perf_counter() - began < 60
+
+
 def test_slots_shards_and_places(spark, tmp_path):
     df = frame(spark, odd_documents() + [(1000 + i, prose(i, 30 + i % 50), None, None, None) for i in range(900)])
     out = sharding.shard_documents(df, str(tmp_path / "map"), shards=6).collect()
