@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-KEPT_PIECES = 500_000  # about 100 MB; when full, the memory starts anew
+KEPT_PIECES, KEPT_BYTES = 500_000, 1 << 26  # about 160 MB at most; when full, the memory starts anew
 
 
 class Encoder(dict):
@@ -20,6 +20,7 @@ class Encoder(dict):
         from tokenizers import Tokenizer, pre_tokenizers
 
         super().__init__()
+        self.bytes = 0
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         to_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -28,19 +29,22 @@ class Encoder(dict):
                         for c in letters}
 
     def __missing__(self, piece: str) -> bytes:
-        if piece[-1:] in (".", ",") and piece[:-1].isalpha():
+        plain = max(piece, default="") < "İ"  # letters from there on may change into several signs, and so split elsewhere
+        if plain and piece[-1:] in (".", ",") and piece[:-1].isalpha():
             ids = self[piece[:-1]] + self[piece[-1]]
-        elif piece.isalpha() and max(piece) < "İ":  # one word of plain letters needs no splitting
+        elif plain and piece.isalpha():  # one word needs no splitting
             ids = b"".join(t.id.to_bytes(4, "little") for t in self.model.tokenize(piece.translate(self.letters)))
         else:
             found = self.tokenizer.encode(piece, add_special_tokens=False).ids
             ids = b"".join(i.to_bytes(4, "little") for i in found)
+        self.bytes += len(piece) + len(ids)
         self[piece] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > KEPT_PIECES:
+        if len(self) > KEPT_PIECES or self.bytes > KEPT_BYTES:
             self.clear()
+            self.bytes = 0
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meterflow.llm import packing, token_records
+from meterflow.llm import packing, token_records, tokens
 from meterflow.llm.files import open_file
 from meterflow.llm.tokens import Encoder, default_tokenizer
 from tests.llm.rows import frame, odd_documents
@@ -25,6 +25,15 @@ def test_piecewise_ids_equal_whole_text_ids(tokenizer):
         assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_random_strings_have_the_ids_of_the_tokenizer(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_BYTES", 5000)
+    own, rng = Encoder(default_tokenizer()), random.Random(8)
+    texts = ["xİ. İ, İ.", *("".join(rng.choice("aZéßİıŉſΣς.,' 1-\n\u0307ﬁ中") for _ in range(12)) for _ in range(5000)), "y" * 9000]
+    for text in texts:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert own.bytes <= 5000 + 40 * len(text)
+
+
 def test_packing_loses_nothing_and_overlaps_nowhere(spark, tokenizer):
     rows = odd_documents()
     size = 64
