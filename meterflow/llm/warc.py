@@ -37,13 +37,28 @@ VERSION = b"WARC/1.1\r\n"
 GZIP = b"\x1f\x8b\x08"
 VERSION_LINE = re.compile(rb"WARC/1\.\d\r\n")
 START = re.compile(rb"\x1f\x8b\x08|WARC/1\.")
+LENGTH = re.compile(rb"(?i)\r\nContent-Length[ \t]*:[ \t]*(\d{1,18})[ \t]*\r\n")
 CHUNK = 1 << 16
 ID = "urn:page:"
 
 
+class Headers(dict):
+    """Header fields, found by their name in any case."""
+
+    def __init__(self, lines: list[str]):
+        parts = (line.partition(":") for line in lines)
+        super().__init__((name.strip().lower(), value.strip()) for name, _, value in parts)
+
+    def __getitem__(self, name: str) -> str:
+        return super().__getitem__(name.lower())
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        return super().get(name.lower(), default)
+
+
 @dataclass
 class Record:
-    headers: dict[str, str]
+    headers: Headers
     http: bytes
     payload: bytes
 
@@ -82,12 +97,14 @@ def parse(data: bytes) -> tuple[Record, int] | None:
     head = data.find(b"\r\n\r\n")
     if not VERSION_LINE.match(data) or head < 0:
         return None
-    headers = dict(line.partition(": ")[::2] for line in data[:head].decode(errors="replace").split("\r\n")[1:])
-    size = headers.get("Content-Length", "")
-    end = head + 4 + int(size) if size.isascii() and size.isdigit() else len(data) + 1
+    headers = Headers(data[:head].decode(errors="replace").split("\r\n")[1:])
+    size = LENGTH.search(data, 0, head + 2)
+    end = head + 4 + int(size[1]) if size else len(data) + 1
     if data[end:end + 4] != b"\r\n\r\n":
         return None
-    http, _, payload = data[head + 4:end].partition(b"\r\n\r\n")
+    http, payload = b"", data[head + 4:end]
+    if headers.get("Content-Type", "").lower().startswith("application/http"):  # other records are all payload
+        http, _, payload = payload.partition(b"\r\n\r\n")
     digest = headers.get("WARC-Payload-Digest")
     if headers.get("WARC-Type") != "revisit" and digest and not agrees(digest, payload):
         return None
@@ -99,6 +116,8 @@ class Source:
 
     def __init__(self, file):
         self.file, self.at, self.held = file, 0, b""
+        file.seek(0, 2)
+        self.size = file.tell()
 
     def read(self, at: int, size: int) -> bytes:
         if not (self.at <= at and at + size <= self.at + len(self.held)):
@@ -123,10 +142,11 @@ def record_at(source: Source, at: int) -> tuple[Record, int] | None:
         found = parse(data)
         return (found[0], end - len(unzip.unused_data)) if found and found[1] == len(data) else None
     head = source.read(at, CHUNK)
-    size = re.search(rb"\r\nContent-Length: (\d+)\r\n", head)
+    size = LENGTH.search(head)
     if not VERSION_LINE.match(head) or not size:
         return None
-    found = parse(source.read(at, head.find(b"\r\n\r\n") + 8 + int(size[1])))
+    length = head.find(b"\r\n\r\n") + 8 + int(size[1])
+    found = parse(source.read(at, length)) if at + length <= source.size else None
     return found and (found[0], at + found[1])
 
 

@@ -50,6 +50,22 @@ def test_digests_of_other_writers_are_checked_as_stated():
     assert read(record.replace(own, b"blake3:abc")) == (["1"], [])
 
 
+def test_records_of_other_writers_and_damaged_lengths():
+    # The lengths are corrupted on purpose.
+    first, second = member(1, False), member(2, False)
+    for size in (b"9" * 15, b"9" * 30, b"9" * 5000):
+        broken = first.replace(b"Content-Length: ", b"Content-Length: " + size, 1)
+        for data in (broken, gzip.compress(broken)):
+            assert read(data + second) == (["2"], [(0, len(data))])
+    body = b"plain\r\n\r\nbytes" * 9
+    resource = (b"WARC/1.0\r\nwarc-type:resource\r\nwarc-record-id:<urn:page:7>\r\ncontent-type:text/plain\r\n"
+                b"warc-payload-digest:sha1:" + hashlib.sha1(body).hexdigest().encode() + b"\r\ncontent-length:%d\r\n\r\n" % len(body)
+                + body + b"\r\n\r\n")
+    for data in (resource, gzip.compress(resource)):
+        assert read(data + second) == (["7", "2"], [])
+        assert next(warc.salvage(io.BytesIO(data))).payload == body
+
+
 def test_pages_round_trip_with_revisits(spark):
     body = "é" * 80
     rows = [(1, "u1", body), (2, None, body), (3, "u\n3", "small"), (4, "u4", "small"), (5, "u5", None), (6, "u6", ""),
