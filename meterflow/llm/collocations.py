@@ -40,7 +40,7 @@ TOP = 2000
 COVERED = (4, 5)  # a phrase goes if a longer one has at least four fifths of its count
 RUN = ["a", "b", "c", "d"]  # the words of a run; zeros follow the last
 BITS = 1 << 27
-CHUNK_WORDS = 3_000_000
+CHUNK_WORDS = 1_500_000
 BLOCK_BYTES = 1 << 22
 KEPT_WORDS, KEPT_BYTES = 400_000, 1 << 25
 PIECE_ENDS = bytes.maketrans(b".,;:!?\x0b\x0c\r\t", b"\n" * 9 + b" ")
@@ -255,5 +255,5 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         *[F.first(c).alias(c) for c in ("a", "l", "r", "score")])
     totals = runs.filter("lang is not null and word is null").groupBy("lang").agg(F.sum("n").alias("n"))
     best = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
-    return spelled.withColumn("rank", F.row_number().over(best).cast("long")).filter(F.col("rank") <= top).join(
-        totals, "lang").select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+    return spelled.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= top).join(
+        totals, "lang").select("lang", F.col("rank").cast("long"), "phrase", "a", "l", "r", "n", "score")
