@@ -106,3 +106,18 @@ def test_daily_profiles_reject_unknown_names(spark, sf0001):
     with pytest.raises(ValueError):
         build_daily_features(tables.meter_readings(spark, sf0001), tables.weather_days(spark, sf0001),
                              tables.bank_holidays(spark, sf0001), "weekly")
+
+
+def test_one_factorisation_gives_the_error_of_every_lag_order():
+    import numpy as np
+
+    from meterflow.operators.diagnostics import errors_by_lag
+    rng = np.random.default_rng(5)
+    whole = np.column_stack([np.ones(80), rng.normal(size=(80, 9))])
+    dependent = np.column_stack([whole, whole[:, 3] - whole[:, 2], rng.normal(size=80)])
+    for X in (whole, dependent, whole[:8]):
+        target = rng.normal(size=len(X))
+        for k, (error, rank) in enumerate(errors_by_lag(X, target), 2):
+            beta, *_ = np.linalg.lstsq(X[:, :k], target, rcond=None)
+            assert rank == np.linalg.matrix_rank(X[:, :k])
+            assert abs(error - ((target - X[:, :k] @ beta) ** 2).sum()) < 1e-9
