@@ -1,11 +1,12 @@
 """Streaming daily energy per reporting household.
 
-Energy sums and reading counts per day are a plain streaming aggregation. The
-distinct household count comes from a second query that de-duplicates
-(day, household) pairs before counting, because a streaming aggregation cannot
-count distinct values. No watermark is set: a row for an old day still
-updates that day. Each query writes its updated rows per micro-batch; the
-daily table is the newest row per day of each, joined.
+One streaming aggregation keeps each day's energy, readings and households. A
+streaming aggregation can't count distinct values, so households are marked in
+bitmaps by the number in their id, 32,768 to a bitmap of 4 KB. State therefore
+grows with days and register size, not with readings or pairs. Ids of another
+form are kept as a set, apart from the rest. No watermark is set: a row for an old
+day still updates that day. The rows that a micro-batch changes are written, and
+the daily table adds up the newest row of every day and bitmap.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ from meterflow.session import job_folder, new_run_id
 from meterflow.sources import tables
 from meterflow.streaming.common import batch_writer, latest_per_key, run_available, start_file_sink
 
+NUMBERED_ID = r"^MAC\d{7}$"
+
 
 def _update_query(df: DataFrame, table: str, checkpoint: str, available_now: bool):
     w = (df.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(batch_writer(table, ["day"])))
+         .foreachBatch(batch_writer(table, ["day", "group"])))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
     return w.start()
 
@@ -31,26 +34,26 @@ def start_daily_energy(spark: SparkSession, source: str, run_folder: str, availa
     def tagged():
         return rd.tag_readings(tables.read_stream(spark, source, "meter_readings", max_files_per_trigger))
 
-    valid = tagged().filter(F.col("day").isNotNull())
-    sums = valid.groupBy("day").agg(F.sum("energy_sum").alias("energy_sum"), F.count(F.lit(1)).alias("readings"))
-    households = (tagged().filter(F.col("day").isNotNull()).select("day", "household_id")
-                  .dropDuplicates(["day", "household_id"]).groupBy("day").agg(F.count(F.lit(1)).alias("households")))
+    number = F.when(F.col("household_id").rlike(NUMBERED_ID), F.substring("household_id", 4, 7).cast("long"))
+    daily = tagged().filter(F.col("day").isNotNull()).withColumn("number", number).groupBy(
+        "day", F.coalesce(F.bitmap_bucket_number("number"), F.lit(-1)).alias("group")).agg(
+        F.sum("energy_sum").alias("energy_sum"), F.count(F.lit(1)).alias("readings"),
+        F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("marks"),
+        F.collect_set(F.when(F.col("number").isNull(), F.col("household_id"))).alias("others"))
+    daily = daily.withColumn("households", F.bitmap_count("marks") + F.size("others")).drop("marks", "others")
     rejects = tagged().filter(F.col("day").isNull()).select(
         "household_id", F.col("day_text").alias("day"), F.col("energy_text").alias("energy_sum"), "block_id",
         "reject_reason")
     return [
-        _update_query(sums, f"{run_folder}/sums", f"{run_folder}/_checkpoints/sums", available_now),
-        _update_query(households, f"{run_folder}/households", f"{run_folder}/_checkpoints/households",
-                      available_now),
+        _update_query(daily, f"{run_folder}/daily", f"{run_folder}/_checkpoints/daily", available_now),
         start_file_sink(rejects, f"{run_folder}/quarantine", f"{run_folder}/_checkpoints/quarantine",
                         available_now=available_now),
     ]
 
 
 def daily_table(spark: SparkSession, run_folder: str) -> DataFrame:
-    sums = latest_per_key(spark, f"{run_folder}/sums", ["day"])
-    hh = latest_per_key(spark, f"{run_folder}/households", ["day"])
-    out = sums.join(hh, "day")
+    out = latest_per_key(spark, f"{run_folder}/daily", ["day", "group"]).groupBy("day").agg(
+        F.sum("energy_sum").alias("energy_sum"), F.sum("households").alias("households"))
     energy = F.coalesce(F.col("energy_sum"), F.lit(0.0))
     return out.select("day", energy.alias("energy_sum"), "households",
                       F.try_divide(energy, F.col("households")).alias("avg_energy"))

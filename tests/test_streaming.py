@@ -80,6 +80,17 @@ def test_daily_energy_stream_equals_batch(spark, sf001, tmp_path):
     assert_same(meters.daily_energy_stream(spark, sf001), sf001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
 
 
+def test_streamed_household_counts_are_exact_for_any_id(spark, tmp_path):
+    ids = ["MAC0000000", "MAC0000001", "MAC0032768", "MAC0032769", "MAC0065537", "MAC9999999", "MAC1", "mac0000001", "x", "MAC00000011"]
+    for part, some in enumerate((ids[:6] * 3, ids)):
+        rows = [(i, "2013-05-01", "1.5", part) for i in some]
+        spark.createDataFrame(rows, "LCLid string, day string, energy_sum string, block_id bigint").write.parquet(
+            str(tmp_path / f"part{part}"))
+    run_available(meters.start_daily_energy(spark, f"{tmp_path}/part*", str(tmp_path / "run"), max_files_per_trigger=1))
+    row = meters.daily_table(spark, str(tmp_path / "run")).first()
+    assert (row.energy_sum, row.households) == (42.0, len(ids))
+
+
 def test_sensor_streams_restart_and_write_every_output(spark, sf001, tmp_path):
     land = _split_copy(spark, sf001, "sensor_packets", ["ts", "seq"], 4)
     folder = str(tmp_path / "sensors")
