@@ -29,7 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterflow.session import ship_package, written
@@ -204,7 +204,7 @@ def join_paths(edges: DataFrame) -> DataFrame:
     return every
 
 
-def parts_of(words: str, shortest: int, longest) -> F.Column:
+def parts_of(words: str, shortest: int, longest: Column) -> Column:
     """All neighbouring words of the array column, ``shortest`` to ``longest`` at a time."""
     lengths = F.when(longest >= shortest, F.sequence(F.lit(shortest), longest)).otherwise(F.array().cast("array<int>"))
     return F.flatten(F.transform(lengths, lambda k: F.transform(
