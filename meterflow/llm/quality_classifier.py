@@ -12,8 +12,10 @@ Only the fit uses labels, at most ``SAMPLE_TEXTS`` texts of each class, chosen b
 a hash of the id. Scoring sees nothing but the text, and all of it.
 
 A null text is an empty one and gets the score of a text without any evidence.
-Rows with a null label, and labels without a document, are not used. The fit
-needs some texts of either class and raises an error otherwise.
+Rows with a null label, and labels without a document, are not used. Classes
+weigh as much as they occur among all labels, however few of them are sampled.
+Without two texts of either class there is nothing to tell apart, and every
+score is the share of good labels (a half without any).
 """
 
 from __future__ import annotations
@@ -65,12 +67,14 @@ def curve(features: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(features)), difference, left, left * left, difference * left])
 
 
-def fit_curve(features: np.ndarray, good: np.ndarray, rounds: int = 50) -> tuple[float, ...]:
-    """Logistic regression by Newton's method; both classes weigh as much as they occur."""
+def fit_curve(features: np.ndarray, good: np.ndarray, share: float, rounds: int = 50) -> tuple[float, ...]:
+    """Logistic regression by Newton's method; the good texts weigh ``share`` of all together."""
     x, w = curve(features), np.zeros(5)
+    weight = np.where(good == 1, share / good.mean(), (1 - share) / (1 - good.mean()))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(5), x.T @ (good - p) - 1e-2 * w)
+        slope = x.T @ (weight * (good - p)) - 1e-2 * w
+        step = np.linalg.solve((x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(5), slope)
         w = w + step
         if np.abs(step).max() < 1e-6:
             break
@@ -91,12 +95,16 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     rows = texts.withColumn("nth", F.row_number().over(order)).filter(F.col("nth") <= SAMPLE_TEXTS).select(
         "label", "nth", F.encode("text", "UTF-8")).collect()
     by_class = [[bytes(t) for label, _, t in sorted(rows, key=lambda r: r[1]) if label == k] for k in (0, 1)]
+    counts = {r.label: r["count"] for r in known.groupBy("label").count().collect()}
+    n_bad, n_good = counts.get(0, 0), counts.get(1, 0)
+    share = n_good / (n_good + n_bad) if n_good + n_bad else 0.5
     if min(map(len, by_class)) < 2:
-        raise ValueError("the classifier needs labelled texts of both classes")
+        limit = min(max(share, 1e-3), 1 - 1e-3)
+        return Model(b"", b"", (float(np.log(limit / (1 - limit))), 0.0, 0.0, 0.0, 0.0))
     bad, good = (dictionary(zstandard, texts[::2]) for texts in by_class)
     compressors = Compressors(good, bad)
     held = [(compressors.features(t), k) for k, texts in enumerate(by_class) for t in texts[1::2]]
-    return Model(good, bad, fit_curve(np.array([f for f, _ in held]), np.array([k for _, k in held], float)))
+    return Model(good, bad, fit_curve(np.array([f for f, _ in held]), np.array([k for _, k in held], float), share))
 
 
 def dictionary(zstandard, texts: list[bytes]) -> bytes:

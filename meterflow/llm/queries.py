@@ -7,6 +7,8 @@ and whole texts.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,8 +58,12 @@ def _listed(spans: str) -> Column:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shard, and place in it, of every document, for 24 shards of equal bytes."""
-    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), job_folder(spark, "shard_map"))
+    """Shard, and place in it, of every document, for 24 shards of equal bytes.
+
+    Each data folder has a map of its own, so that most documents stay where they are when the folder's corpus grows.
+    """
+    folder = job_folder(spark, "shard_map", f"{zlib.crc32(data_dir.encode()):08x}")
+    placed = sharding.shard_documents(_table(spark, data_dir, "documents"), folder)
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          F.col("place").alias("slot"), F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

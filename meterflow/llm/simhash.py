@@ -38,6 +38,7 @@ from meterflow.session import ship_package, written
 BITS = 64
 MAX_DISTANCE = 2
 SHINGLE_WORDS = 3
+BLOCK_HASHES = 100_000
 
 
 def fingerprint(text: bytes, length: int = SHINGLE_WORDS) -> int:
@@ -49,7 +50,10 @@ def fingerprint(text: bytes, length: int = SHINGLE_WORDS) -> int:
         return 0
     shingles = map(b" ".join, zip(*[words[k:] for k in range(length)])) if len(words) >= length else [b" ".join(words)]
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(42)), np.uint64)
-    ones = np.unpackbits(hashes.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
+    ones = np.zeros(BITS, np.int64)
+    for i in range(0, len(hashes), BLOCK_HASHES):  # bits take eight times the room of their hashes
+        block = hashes[i:i + BLOCK_HASHES].view(np.uint8).reshape(-1, 8)
+        ones += np.unpackbits(block, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
 
 

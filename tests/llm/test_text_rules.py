@@ -124,16 +124,33 @@ def test_slots_shards_and_places(spark, tmp_path):
     assert {(r.doc_id, r.size, r.text_crc32) for r in out} == {
         (d, len((t or "").encode()) + 8, zlib.crc32((t or "").encode())) for d, t, *_ in
         ((r.doc_id, r.text) for r in df.collect())}
-    slots = {}
-    for r in out:
-        slots[r.virtual_slot] = slots.get(r.virtual_slot, 0) + r.size
-    first = sharding.load_map(spark, str(tmp_path / "map"), 1)
-    edited = sharding.rebalanced_map(first, slots, 7)
-    moved = [s for s in slots if edited[s] != first[s]]
-    assert set(edited.values()) == set(range(7)) and sum(slots[s] for s in moved) < 0.3 * sum(slots.values())
-    sharding.save_map(spark, str(tmp_path / "map"), edited, 2)
-    assert sharding.load_map(spark, str(tmp_path / "map"), 1) == first
-    assert sharding.load_map(spark, str(tmp_path / "map"), 2) == edited
+    assert max(sizes.values()) - min(sizes.values()) <= max(r.size for r in out)
+
+
+def test_edited_map_moves_few_records(spark, tmp_path):
+    folder = str(tmp_path / "map")
+    rows = [(i, prose(i, 30 + i % 50), None, None, None) for i in range(1500)]
+
+    def place(n, shards):
+        found = sharding.shard_documents(frame(spark, rows[:n]), folder, shards).collect()
+        sizes = [sum(r.size for r in found if r.shard == s) for s in range(shards)]
+        assert max(sizes) - min(sizes) < 0.02 * sum(sizes) / shards
+        return {r.doc_id: r.shard for r in found}
+
+    first = place(1200, 6)
+    assert place(1200, 6) == first and sharding.list_dirs(spark, folder) == ["version=1"]
+    grown = place(1500, 6)
+    assert sum(grown[i] != first[i] for i in first) < 0.1 * len(first)
+    wider = place(1500, 7)
+    assert sum(wider[i] != grown[i] for i in grown) < 0.25 * len(grown)
+    assert sharding.list_dirs(spark, folder) == ["version=1", "version=2", "version=3"]
+
+
+def test_rows_without_an_id_or_sharing_one_spread_over_shards(spark, tmp_path):
+    rows = [(None, "same", None, None, None)] * 600 + [(7, prose(i, 40), None, None, None) for i in range(600)]
+    out = sharding.shard_documents(frame(spark, rows), str(tmp_path / "map"), shards=4).collect()
+    for part in ([r for r in out if r.doc_id is None], [r for r in out if r.doc_id == 7]):
+        assert len(part) == 600 and len({r.virtual_slot for r in part}) > 500
 
 
 def test_decontamination_matches_brute_force(spark):
@@ -184,3 +201,12 @@ def test_classifier_tells_held_out_texts_apart(spark):
     assert sum((scores[i] >= 0.5) == (i < 150) for i in held) >= 0.97 * len(held)
     assert all(0 <= x <= 1 for x in scores.values()) and len(scores) == 302
     assert quality_classifier.score(frame(spark, odd_documents()), model).count() == len(odd_documents())
+
+
+def test_classifier_without_two_classes_gives_the_share_of_good_labels(spark):
+    docs = documents(spark, [prose(i, 50) for i in range(8)] + [None])
+    for labels, want in ((docs.select("doc_id", F.lit(1).alias("quality")), 0.999),
+                         (docs.limit(0).select("doc_id", F.lit(1).alias("quality")), 0.5)):
+        model = quality_classifier.fit(docs, labels)
+        assert [round(r.score, 6) for r in quality_classifier.score(docs, model).collect()] == [want] * 9
+    assert quality_classifier.score(docs.limit(0), model).count() == 0
