@@ -22,6 +22,7 @@ from meterflow.operators import replay as rp
 from meterflow.operators import sarimax as sx
 from meterflow.operators import scaling as sc
 from meterflow.operators import series as sr
+from meterflow.operators.importance import importance_per_key
 from meterflow.plans.prepare import clean_readings
 from meterflow.session import checkpoint_root, job_folder, materialize, written
 from meterflow.sources import sinks, tables
@@ -203,3 +204,19 @@ def cohort_rolling_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.avg(F.abs(F.col("actual") - F.col("last_value"))).alias("last_value_mae"))
     return rp.holdout_metrics(forecasts, splits).join(repeated, ["cohort", "origin"]).select(
         *NAMES, "origin", F.col("train_rows").cast("long"), "mae", "rmse", "mape", "r2", "last_value_mae")
+
+
+def cohort_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each cohort's daily energy the weather measures, holidays and the previous value explain.
+
+    The R² of all inputs together is shared among them, so that of two that move together neither takes all.
+    """
+    weather = tables.weather_days(spark, data_dir)
+    known = cal.clean_weather(weather)
+    energy = rd.cohort_daily_energy(clean_readings(spark, data_dir), tables.households(spark, data_dir)).select(
+        *NAMES, "day", "avg_energy")
+    rows = cal.flag_holidays(cal.join_weather(energy, known, bound_by=weather), tables.bank_holidays(spark, data_dir))
+    rows = rows.withColumnRenamed("holiday_ind", "holiday").withColumn(
+        "previous_energy", F.lag("avg_energy").over(sr.series_window(NAMES)))
+    inputs = [*[c for c in known.columns if c != "day"], "holiday", "previous_energy"]
+    return importance_per_key(rows.dropna(subset=["previous_energy"]), NAMES, inputs, "avg_energy", MIN_ROWS)

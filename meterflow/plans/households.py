@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterflow.operators import calendar as cal
@@ -15,6 +15,7 @@ from meterflow.sources import sinks, tables
 
 KEYS = ["household_id"]
 TEST_ROWS, LAGS = 30, 7
+CALIBRATION_ROWS, COVERED_ROWS = 60, 57  # a band covers 95% of the errors it is measured on
 PROFILE_CLUSTERS = 3
 MONTHS = [f"m{m}" for m in range(1, 13)]
 POOLED_INPUTS = [*[f"lag_{k}" for k in range(LAGS, 0, -1)], "temperature_max", "humidity", "wind_speed", "holiday_ind"]
@@ -79,12 +80,16 @@ def household_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.select("household_id", "cluster", "mean_energy", *MONTHS)
 
 
-def pooled_rows(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Complete household days with their seven previous values, weather and holiday, split into train and test rows."""
+def pooled_inputs(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """Complete household days with their seven previous values, weather and holiday."""
     framed = sr.lag_features(days.filter("complete").select(*KEYS, "day", "energy_sum"), "energy_sum", LAGS, keys=KEYS)
     known = cal.clean_weather(weather).select("day", "temperature_max", "humidity", "wind_speed")
-    joined = cal.flag_holidays(cal.join_weather(framed, known, bound_by=weather), holidays)
-    return sr.holdout_split(joined, TEST_ROWS, keys=KEYS)
+    return cal.flag_holidays(cal.join_weather(framed, known, bound_by=weather), holidays)
+
+
+def pooled_rows(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``pooled_inputs`` split into train and test rows."""
+    return sr.holdout_split(pooled_inputs(days, weather, holidays), TEST_ROWS, keys=KEYS)
 
 
 def pooled_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,3 +102,38 @@ def pooled_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     assembler, model, _ = rg.fit_mllib(train, POOLED_INPUTS, "energy_sum", "linear")
     model.save(f"{job_folder(spark, 'pooled_household_forecast')}/linear")
     return rg.predict_mllib(assembler, model, test).select(*KEYS, "day", F.col("energy_sum").alias("actual"), "predicted")
+
+
+def band_rows(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
+    """``pooled_inputs`` of households with 90 rows or more: the last 30 are test, the 60 before calibration, others train."""
+    newest_first = Window.partitionBy(*KEYS).orderBy(F.desc("day"))
+    held = TEST_ROWS + CALIBRATION_ROWS
+    counted = pooled_inputs(days, weather, holidays).withColumn("from_end", F.row_number().over(newest_first)).withColumn(
+        "rows", F.count(F.lit(1)).over(Window.partitionBy(*KEYS)))
+    role = F.when(F.col("from_end") <= TEST_ROWS, "test").when(F.col("from_end") <= held, "calibration").otherwise("train")
+    return counted.filter(F.col("rows") >= held).withColumn("role", role).drop("from_end", "rows")
+
+
+def household_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each household's last thirty days with a forecast, a 95% band as wide as its own past errors, and alerts above it.
+
+    The model is one for all households. It is stored together with each household's half width.
+    """
+    rows = materialize(band_rows(repaired_days(spark, data_dir), tables.weather_days(spark, data_dir),
+                                 tables.bank_holidays(spark, data_dir)))
+    train, held = rows.filter("role = 'train'"), rows.filter("role <> 'train'")
+    folder = job_folder(spark, "household_forecast_bands")
+    if train.isEmpty():
+        predicted = held.withColumn("predicted", F.lit(None).cast("double"))
+    else:
+        assembler, model, _ = rg.fit_mllib(train, POOLED_INPUTS, "energy_sum", "linear")
+        model.save(f"{folder}/linear")
+        predicted = rg.predict_mllib(assembler, model, held)
+    error = F.when(F.col("role") == "calibration", F.abs(F.col("energy_sum") - F.col("predicted")))
+    widths = predicted.groupBy(*KEYS).agg(F.get(F.array_sort(F.collect_list(error)), COVERED_ROWS - 1).alias("half_width"))
+    sinks.write_snapshot(widths, f"{folder}/half_widths")
+    upper = F.col("predicted") + F.col("half_width")
+    return predicted.filter("role = 'test'").join(sinks.read_latest(spark, f"{folder}/half_widths"), KEYS).select(
+        *KEYS, "day", F.col("energy_sum").alias("actual"), "predicted",
+        (F.col("predicted") - F.col("half_width")).alias("lower"), upper.alias("upper"),
+        F.when(F.col("energy_sum") > upper, "HIGH CONSUMPTION").otherwise("NORMAL").alias("alert"))
