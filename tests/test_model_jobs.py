@@ -1,3 +1,5 @@
+import pytest
+
 from meterflow.plans import merge as MG
 from meterflow.plans import models as M
 from meterflow.plans import persistence as PS
@@ -30,3 +32,24 @@ def test_model_comparison_ranks_five_models(spark, sf0001):
         ["linear_regression", "random_forest", "boosted_trees", "sarimax", "lstm"])
     assert all(r["count"] == 30 for r in rows)
     assert sorted(r["rank"] for r in rows)[0] == 1
+
+
+def test_merge_reads_only_new_blocks_and_ignores_a_run_that_stopped(spark, sf0001, monkeypatch):
+    raw = spark.read.parquet(f"{sf0001}/meter_readings.parquet")
+    blocks = sorted(r.block_id for r in raw.select("block_id").distinct().collect())
+    store, half = job_folder(spark, "merge_stop_test"), len(blocks) // 2
+    MG.merge_blocks(spark, raw.filter(raw.block_id.isin(blocks[:half])), store, blocks[:half])
+    write = MG.sinks.write_snapshot
+
+    def stop_at_register(df, table, **options):
+        if table.endswith("merged_blocks"):
+            raise InterruptedError
+        return write(df, table, **options)
+
+    rest = raw.filter(raw.block_id.isin(blocks[half:]))  # the first blocks' raw rows are gone by now
+    monkeypatch.setattr(MG.sinks, "write_snapshot", stop_at_register)
+    with pytest.raises(InterruptedError):
+        MG.merge_blocks(spark, rest, store, blocks[half:])
+    monkeypatch.undo()
+    MG.merge_blocks(spark, rest, store, blocks[half:])
+    assert_same(MG.merge_blocks(spark, rest, store, blocks), sf0001, P.DAILY_ENERGY_PER_HOUSEHOLD_SQL)
