@@ -115,5 +115,5 @@ def online_forecast_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving daily record predicted by a model that has learned from all earlier ones, the rules until it can."""
     folder = job_folder(spark, "online_forecast_stream")
     run_available([start_online_forecasts(spark, tables.stream_path(data_dir, "observations"), folder)])
-    return spark.read.parquet(f"{folder}/history").filter("kind = 'scored'").select(
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{folder}/history").filter("kind = 'scored'").select(
         "series_id", "date", "actual", "trained_rows", "source", "predicted", "error")
