@@ -9,7 +9,8 @@ would begin. It must begin and end inside the document. What is left is compared
 word by word over the whole window.
 
 The benchmark is the query set. It is read in blocks of a fixed size, and each
-block passes over all documents. Documents are never joined with each other.
+block passes over all documents. Between passes only the hits are kept, never
+the texts. Documents are never joined with each other.
 
 Words are runs of ASCII letters and digits and of all characters beyond ASCII,
 with A-Z lower-cased. A null text has no words and cannot be contaminated. A
@@ -22,12 +23,13 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterflow.llm.text import ROW_KEY, with_row_key
+from meterflow.llm.text import ROW_KEY, small_or_shuffled, with_row_key
 from meterflow.session import ship_package, written
 
 WINDOW_WORDS = 13
@@ -85,8 +87,11 @@ def index_windows(block: list[tuple[str | None, list[bytes]]], counts: Counter,
     return index
 
 
-def search(docs: DataFrame, index: dict, last: bool) -> DataFrame:
-    """Add the hits of one block to ``spans`` (merged, start and end in turn) and ``items``."""
+def search(docs: DataFrame, index: dict) -> DataFrame:
+    """(id, n_words, spans, items) of every row: the hits of one block added to ``spans`` and ``items``.
+
+    Spans are given as start and end in turn. They may overlap in ``docs``, but not in the result.
+    """
     keys = set(index)
 
     def hits(words: list[bytes], spans: list[int], items: set) -> list[int]:
@@ -111,21 +116,20 @@ def search(docs: DataFrame, index: dict, last: bool) -> DataFrame:
             sizes, all_spans, all_items = [], [], []
             for text, spans, items in zip(batch["text"], batch["spans"].to_pylist(), batch["items"].to_pylist()):
                 words = split_words(text.as_py() or b"")
-                if not keys.isdisjoint(words):
+                if spans or not keys.isdisjoint(words):
                     owners = set(items)
                     spans = hits(words, spans, owners)
                     items = list(owners)
                 sizes.append(len(words))
                 all_spans.append(spans)
                 all_items.append(items)
-            text = pa.nulls(len(sizes), pa.binary()) if last else batch["text"]
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], text, pa.array(sizes, pa.int64()), pa.array(all_spans, pa.list_(pa.int32())),
-                 pa.array(all_items, pa.list_(pa.string()))], names=["id", "text", "n_words", "spans", "items"])
+                [batch["id"], pa.array(sizes, pa.int64()), pa.array(all_spans, pa.list_(pa.int32())),
+                 pa.array(all_items, pa.list_(pa.string()))], names=["id", "n_words", "spans", "items"])
 
     id_type = docs.schema["id"].dataType.simpleString()
     return docs.select("id", "text", "spans", "items").mapInArrow(
-        searched, f"id {id_type}, text binary, n_words long, spans array<int>, items array<string>")
+        searched, f"id {id_type}, n_words long, spans array<int>, items array<string>")
 
 
 def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -133,14 +137,16 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
                       window: int = WINDOW_WORDS) -> DataFrame:
     """For every row: its words, the hit ones, their spans, the items found, and whether it is contaminated."""
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text"))
-    found = rows.select("*", F.array().cast("array<int>").alias("spans"), F.array().cast("array<string>").alias("items"))
+    rows = with_row_key(docs.select(F.col(id_col).alias("id"), F.encode(text_col, "UTF-8").alias("text")), "id")
+    no_hits = {"spans": F.array().cast("array<int>"), "items": F.array().cast("array<string>")}
     index: dict = {}
+    earlier = []
     for block in blocks(benchmark, item_col, item_text_col):
         if index:  # written between passes, so that no task holds the windows of two blocks
-            found = written(search(found, index, last=False), "searched_documents")
+            hits = search(rows.select(F.col(ROW_KEY).alias("id"), "text").withColumns(no_hits), index)
+            earlier.append(written(hits.filter(F.size("spans") > 0).dropDuplicates(["id"]), "benchmark_hits"))
         index = index_windows(block, document_counts(rows, {w for _, words in block for w in words}), window)
-    found = search(found, index, last=True)
+    found = search(_with_hits(rows, earlier) if earlier else rows.withColumns(no_hits), index)
     n_hit = F.aggregate("spans", F.lit(0), lambda total, x: x - total)  # the differences of starts and ends add up
     listed = F.array_sort(F.filter("items", lambda x: x.isNotNull()))
     return found.select(F.col("id").alias(id_col), "n_words", n_hit.cast("long").alias("n_hit"), "spans",
@@ -148,6 +154,14 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         "contaminated", (F.col("n_hit") > 0) & (HIT_SHARE * F.col("n_hit") >= F.col("n_words")))
 
 
+def _with_hits(rows: DataFrame, passes: list[DataFrame]) -> DataFrame:
+    """``rows`` with all ``spans`` and ``items`` that earlier passes found for their keys."""
+    hits = reduce(DataFrame.unionByName, passes).groupBy(F.col("id").alias(ROW_KEY)).agg(
+        *[F.flatten(F.collect_list(c)).alias(c) for c in ("spans", "items")])
+    return rows.join(small_or_shuffled(hits), ROW_KEY, "left").withColumns(
+        {c: F.coalesce(c, F.array().cast(hits.schema[c].dataType)) for c in ("spans", "items")})
+
+
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """``docs`` without the rows that hold benchmark passages; each row is judged by its own text."""

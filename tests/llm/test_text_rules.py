@@ -184,7 +184,11 @@ def test_decontamination_matches_brute_force(spark):
 
 def test_blocks_of_the_benchmark_add_up(spark, monkeypatch):
     items = spark.createDataFrame([(f"i{i}", prose(i, 20)) for i in range(6)], "item_id string, text string")
-    docs = documents(spark, [prose(i, 20) + " and " + prose(i + 1, 20) for i in range(5)])
+    shifted = " ".join(prose(0, 20).split()[4:] + prose(1, 20).split()[:9])  # its windows overlap those of two items
+    items = items.unionByName(spark.createDataFrame([("shifted", shifted)], items.schema))
+    texts = [prose(i, 20) + " and " + prose(i + 1, 20) for i in range(5)] + [prose(0, 20) + " " + prose(1, 20), None, "clean"]
+    docs = documents(spark, texts)
+    docs = docs.unionByName(docs).unionByName(docs.withColumn("doc_id", F.lit(None).cast(docs.schema["doc_id"].dataType)))
     whole = sorted(map(str, decontaminate.benchmark_overlap(docs, items).collect()))
     monkeypatch.setattr(decontaminate, "BLOCK_WORDS", 40)
     assert sorted(map(str, decontaminate.benchmark_overlap(docs, items).collect())) == whole
