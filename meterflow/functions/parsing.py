@@ -61,8 +61,3 @@ def is_utc_midnight(ts) -> Column:
 def parse_utc_timestamp(c) -> Column:
     """ISO timestamp text written in UTC (``yyyy-MM-ddTHH:mm:ss.ffffff``) as a timestamp."""
     return F.from_utc_timestamp(F.try_to_timestamp(_col(c)), F.current_timezone())
-
-
-def nan_to_null(c) -> Column:
-    c = _col(c)
-    return F.when(~F.isnan(c), c)

@@ -45,13 +45,6 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return tag_readings(raw).filter(F.col("day").isNotNull()).select(*READING_COLUMNS)
 
 
-def rejected_readings(raw: DataFrame) -> DataFrame:
-    """Rows that fail validation, with the reason, for the quarantine table."""
-    return (tag_readings(raw).filter(F.col("day").isNull())
-            .select("household_id", F.col("day_text").alias("day"), F.col("energy_text").alias("energy_sum"),
-                    "block_id", "reject_reason"))
-
-
 def household_days(readings: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     """One row per (household, day): rows, energy rows and summed energy (null if none parse)."""
     return readings.groupBy(*keys, "household_id", "day").agg(

@@ -1,4 +1,4 @@
-"""Per-series least squares from sufficient statistics, and MLlib tree models.
+"""Per-series least squares from sufficient statistics, and one linear model for all rows.
 
 The per-series linear fit never moves a series' rows to one place: Spark sums
 the cross products per series (combined map-side), and only the 4 x 4 normal
@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -90,22 +90,17 @@ def predict_linear(df: DataFrame, coefs: DataFrame, keys: list[str], features: l
     return df.join(coefs, keys, "inner").withColumn(out, pred)
 
 
-def fit_mllib(train: DataFrame, features: list[str], target: str, kind: str, seed: int = 42, **params):
-    """Fit one MLlib regressor on the rows; returns the model and the fit time in seconds."""
-    va = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="skip")
-    data = va.transform(train).select("_features", F.col(target).alias("_label")).cache()
+def fit_pooled(train: DataFrame, features: list[str], target: str) -> tuple[VectorAssembler, LinearRegressionModel, float]:
+    """One linear model on all rows, with its assembler of inputs and the seconds that the fit took."""
+    assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="skip")
+    data = assembler.transform(train).select("_features", F.col(target).alias("_label")).cache()
     data.count()
-    est = {
-        "linear": lambda: LinearRegression(solver="normal", **params),
-        "forest": lambda: RandomForestRegressor(seed=seed, **params),
-        "boosted": lambda: GBTRegressor(seed=seed, **params),
-    }[kind]().setFeaturesCol("_features").setLabelCol("_label")
-    t0 = time.time()
-    model = est.fit(data)
-    elapsed = time.time() - t0
+    started = time.time()
+    model = LinearRegression(solver="normal", featuresCol="_features", labelCol="_label").fit(data)
+    elapsed = time.time() - started
     data.unpersist()
-    return va, model, elapsed
+    return assembler, model, elapsed
 
 
-def predict_mllib(va: VectorAssembler, model, df: DataFrame, out: str = "predicted") -> DataFrame:
-    return model.setPredictionCol(out).transform(va.transform(df)).drop("_features")
+def predict_pooled(assembler: VectorAssembler, model: LinearRegressionModel, df: DataFrame, out: str = "predicted") -> DataFrame:
+    return model.setPredictionCol(out).transform(assembler.transform(df)).drop("_features")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
 def long_values(df: DataFrame, cols: list[str], names: list[str] | None = None,
@@ -76,17 +75,3 @@ def linear_sensitivity(df: DataFrame, x: str, y: str, keys: tuple[str, ...]) ->
         pearson(x, y).alias("r"),
         F.when(varies(x, y), F.try_divide(F.regr_sxy(y, x), F.regr_sxx(y, x))).alias("slope"),
     )
-
-
-def summary_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("measure", T.StringType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("mean", T.DoubleType()),
-        T.StructField("std", T.DoubleType()),
-        T.StructField("min", T.DoubleType()),
-        T.StructField("q25", T.DoubleType()),
-        T.StructField("q50", T.DoubleType()),
-        T.StructField("q75", T.DoubleType()),
-        T.StructField("max", T.DoubleType()),
-    ])

@@ -68,15 +68,16 @@ def grow(bins: np.ndarray, n: np.ndarray, total: np.ndarray, depth: int, least:
     return feature, cut, value, node
 
 
-def boost(bins: np.ndarray, n: np.ndarray, total: np.ndarray, rounds: int) -> tuple[float, list[dict]]:
+def boost(bins: np.ndarray, n: np.ndarray, total: np.ndarray, rounds: int, depth: int = BOOST_DEPTH,
+          rate: float = RATE) -> tuple[float, list[dict]]:
     """Base value and trees, each fitted to what the ones before leave over."""
     base = total.sum() / n.sum()
     rest, trees = total - n * base, []
     for _ in range(rounds):
-        feature, cut, value, leaf = grow(bins, n, rest, BOOST_DEPTH, 1, PENALTY)
-        rest = rest - n * RATE * value[leaf]
+        feature, cut, value, leaf = grow(bins, n, rest, depth, 1, PENALTY)
+        rest = rest - n * rate * value[leaf]
         rest[np.abs(rest) < 1e-9 * np.abs(total).max()] = 0.0  # what rounding leaves of a perfect fit is no pattern
-        trees.append({"feature": feature, "cut": cut, "value": RATE * value})
+        trees.append({"feature": feature, "cut": cut, "value": rate * value})
     return float(base), trees
 
 
@@ -104,7 +105,7 @@ def _arrays(cells: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def fit_forests(train: DataFrame, keys: list[str], features: list[str], target: str, row: str = "day",
-                trees: int = TREES) -> DataFrame:
+                trees: int = TREES, depth: int = FOREST_DEPTH) -> DataFrame:
     """(keys, edges, base, trees): a forest for every series.
 
     How often a tree draws a row follows from a hash of the column ``row`` and the tree's number, so a second run
@@ -118,7 +119,7 @@ def fit_forests(train: DataFrame, keys: list[str], features: list[str], target:
         F.sum("n").cast("double").alias("n"), F.sum(F.col("n") * F.col(target)).alias("total"))
 
     def run(cell: pd.DataFrame) -> pd.DataFrame:
-        feature, cut, value, _ = grow(*_arrays(cell), FOREST_DEPTH, FOREST_LEAF)
+        feature, cut, value, _ = grow(*_arrays(cell), depth, FOREST_LEAF)
         return cell[[*keys, "tree"]].head(1).assign(grown=[{"feature": feature, "cut": cut, "value": value / trees}])
 
     ship_package(train.sparkSession)
@@ -128,14 +129,15 @@ def fit_forests(train: DataFrame, keys: list[str], features: list[str], target:
         edges, keys).select(*keys, "edges", F.lit(0.0).alias("base"), "trees")
 
 
-def fit_boosted(train: DataFrame, keys: list[str], features: list[str], target: str, rounds: int = ROUNDS) -> DataFrame:
+def fit_boosted(train: DataFrame, keys: list[str], features: list[str], target: str, rounds: int = ROUNDS,
+                depth: int = BOOST_DEPTH, rate: float = RATE) -> DataFrame:
     """(keys, edges, base, trees): boosted trees for every series."""
     edges = bin_edges(train, keys, features)
     cells = _cells(train, keys, features, target, edges).groupBy(*keys, "bins").agg(
         F.count("*").cast("double").alias("n"), F.sum(target).alias("total"))
 
     def run(cell: pd.DataFrame) -> pd.DataFrame:
-        base, trees = boost(*_arrays(cell), rounds)
+        base, trees = boost(*_arrays(cell), rounds, depth, rate)
         return cell[keys].head(1).assign(base=base, trees=[trees])
 
     ship_package(train.sparkSession)
@@ -152,7 +154,7 @@ def predict_trees(rows: DataFrame, models: DataFrame, keys: list[str], features:
             feature = F.get(tree["feature"], node)
             right = F.get(F.col("bins"), feature) > F.get(tree["cut"], node)
             return F.when(feature < 0, node).otherwise(2 * node + 1 + right.cast("int"))
-        levels = F.sequence(F.lit(1), F.lit(max(FOREST_DEPTH, BOOST_DEPTH)))
+        levels = F.sequence(F.lit(1), F.ceil(F.log2(F.size(tree["feature"]))).cast("int"))
         return F.get(tree["value"], F.aggregate(levels, F.lit(0), step))
 
     binned = rows.join(models, keys).withColumn("bins", bins_of(features))

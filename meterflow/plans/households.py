@@ -99,9 +99,9 @@ def pooled_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = rows.filter("role = 'train'"), rows.filter("role = 'test'")
     if train.isEmpty():
         return test.select(*KEYS, "day", F.col("energy_sum").alias("actual"), F.lit(None).cast("double").alias("predicted"))
-    assembler, model, _ = rg.fit_mllib(train, POOLED_INPUTS, "energy_sum", "linear")
+    assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum")
     model.save(f"{job_folder(spark, 'pooled_household_forecast')}/linear")
-    return rg.predict_mllib(assembler, model, test).select(*KEYS, "day", F.col("energy_sum").alias("actual"), "predicted")
+    return rg.predict_pooled(assembler, model, test).select(*KEYS, "day", F.col("energy_sum").alias("actual"), "predicted")
 
 
 def band_rows(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
@@ -126,9 +126,9 @@ def household_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     if train.isEmpty():
         predicted = held.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        assembler, model, _ = rg.fit_mllib(train, POOLED_INPUTS, "energy_sum", "linear")
+        assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum")
         model.save(f"{folder}/linear")
-        predicted = rg.predict_mllib(assembler, model, held)
+        predicted = rg.predict_pooled(assembler, model, held)
     error = F.when(F.col("role") == "calibration", F.abs(F.col("energy_sum") - F.col("predicted")))
     widths = predicted.groupBy(*KEYS).agg(F.get(F.array_sort(F.collect_list(error)), COVERED_ROWS - 1).alias("half_width"))
     sinks.write_snapshot(widths, f"{folder}/half_widths")

@@ -48,12 +48,12 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
         "_cluster", F.col("_cluster").cast("double"))
 
     split = materialize(sr.holdout_split(features, TEST_ROWS))
-    va, lin, _ = rg.fit_mllib(split.filter(F.col("role") == "train"), DAILY_FEATURES, "avg_energy", "linear")
+    va, lin, _ = rg.fit_pooled(split.filter(F.col("role") == "train"), DAILY_FEATURES, "avg_energy")
     lin.save(f"{folder}/linear")
     lin_back = LinearRegressionModel.load(f"{folder}/linear")
     test = split.filter(F.col("role") == "test")
-    p1 = rg.predict_mllib(va, lin, test)
-    p2 = rg.predict_mllib(va, lin_back, test)
+    p1 = rg.predict_pooled(va, lin, test)
+    p2 = rg.predict_pooled(va, lin_back, test)
 
     series = materialize(fleet.series_with_features(saved, features))
     models = materialize(sx.fit_fleet(series, fleet.KEYS, "value", fleet.EXOG))

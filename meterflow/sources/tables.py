@@ -160,23 +160,26 @@ def read_csv_blocks(spark: SparkSession, glob: str, columns: list[str] | None =
     whole) with as many fields as the widest header has. Each file's header is
     the line naming the first two wanted columns; copies of it inside a block
     are dropped. Absent columns come back null and every value stays text until
-    parsed. Files without a header line raise an error.
+    parsed. Files without a header line raise an error. A first look keeps the
+    header lines; the data is then read once.
     """
     from pyspark.sql import functions as F
     from meterflow.operators.joins import ID_SET_MAX_ROWS, broadcast_if_known_small
     columns = columns or [f.name for f in METER_READINGS.fields]
     lines = spark.read.text(glob).select(F.col("_metadata.file_path").alias("_file"), "value")
-    named = F.col("value").contains(columns[0]) & F.col("value").contains(columns[1])
-    width = lines.filter(named).agg(F.max(F.regexp_count("value", F.lit(","))).alias("commas")).first()["commas"]
+    from meterflow.session import written
+    named = written(lines.filter(F.col("value").contains(columns[0]) & F.col("value").contains(columns[1])).distinct(),
+                    "block_headers")
+    width = named.agg(F.max(F.regexp_count("value", F.lit(","))).alias("commas")).first()["commas"]
     if width is None:
         raise ValueError(f"{glob}: no header line with {columns[0]} and {columns[1]}")
     fields = F.from_csv(F.col("value"), ", ".join(f"c{i} string" for i in range(width + 1)))
-    parsed = lines.filter(F.trim("value") != "").select("_file", fields.alias("_f")).select(
+    split = lambda text: text.filter(F.trim("value") != "").select("_file", fields.alias("_f")).select(
         "_file", F.array(*[F.col(f"_f.c{i}") for i in range(width + 1)]).alias("_v"))
     is_header = F.coalesce(F.array_contains("_v", columns[0]) & F.array_contains("_v", columns[1]), F.lit(False))
-    headers = parsed.filter(is_header).select("_file", F.col("_v").alias("_h")).dropDuplicates(["_file"])
+    headers = split(named).filter(is_header).select("_file", F.col("_v").alias("_h")).dropDuplicates(["_file"])
     files = len(lines.inputFiles())
-    data = parsed.filter(~is_header).join(broadcast_if_known_small(headers, files, ID_SET_MAX_ROWS), "_file", "left")
+    data = split(lines).filter(~is_header).join(broadcast_if_known_small(headers, files, ID_SET_MAX_ROWS), "_file", "left")
     missing = F.raise_error(F.concat(F.lit("no header line in "), F.col("_file"))).cast("array<string>")
     data = data.select(F.coalesce("_h", missing).alias("_h"), "_v")
     typed = {f.name: f.dataType for f in METER_READINGS.fields}

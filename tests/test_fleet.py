@@ -1,8 +1,13 @@
 import numpy as np
 from pyspark.sql import functions as F
 
+from meterflow.functions import rules
+from meterflow.operators import calendar as cal
+from meterflow.operators import readings as rd
 from meterflow.operators import sarimax as sx
 from meterflow.plans import fleet as FL
+from meterflow.sources import tables
+from tests.test_replay_properties import brute_force
 
 
 def _planted(seed=0, n=700):
@@ -95,22 +100,63 @@ def test_analytic_jacobian_matches_finite_differences():
         assert np.allclose(J[:, j], num, rtol=1e-5, atol=1e-6), j
 
 
-def test_fleet_guard_backtest_and_parameter_drift(spark, sf0001):
-    bt = FL.fleet_rule_guard_backtest(spark, sf0001).collect()
-    n_series = FL.fleet_series(spark, sf0001).select("household_id").distinct().count()
-    assert 0 < len(bt) <= n_series
-    assert all(0 <= r["guard_triggers"] <= r["days"] and 0 <= r["trigger_share"] <= 1 for r in bt)
-    drift = FL.sarimax_parameter_drift(spark, sf0001).collect()
-    assert drift and all(r["drift"] >= 0 for r in drift)
-
-
-def test_cohort_forecast_accuracy(spark, sf0001):
+def test_guard_backtest_equals_a_replay_one_by_one(spark, sf0001):
+    series = FL.fleet_series(spark, sf0001)
+    weather = cal.weather_by_local_day(tables.weather_days(spark, sf0001), complete=True)
+    code = rules.day_weather_code("icon", "temperatureMax", "humidity").alias("code")
+    days = series.join(weather.select("day", code), "day").collect()
+    scored = {}
+    for household, _, actual, predicted in brute_force([
+            {"series_id": r.household_id, "timestamp": str(r.day), "index": 0, "date": str(r.day), "actual_energy": r.value,
+             "weather_cluster": r.code, "holiday": int(r.holiday_ind)} for r in days]):
+        scored.setdefault(household, []).append((actual, predicted))
+    found = {r.household_id: r for r in FL.fleet_rule_guard_backtest(spark, sf0001).collect()}
+    assert found.keys() == scored.keys()
+    for household, pairs in scored.items():
+        r, error = found[household], np.diff(np.array(pairs))
+        assert r.days == len(pairs) and r.trigger_share == r.guard_triggers / r.days
+        if r.days > 1:
+            assert np.allclose([r.mae, r.rmse], [np.abs(error).mean(), np.sqrt((error ** 2).mean())])
+
+
+def test_parameter_drift_is_the_distance_between_two_fits(spark, sf0001):
+    series = FL.fleet_series(spark, sf0001).toPandas().sort_values("day")
+    drift = {r.household_id: r for r in FL.sarimax_parameter_drift(spark, sf0001).collect()}
+    assert drift
+    for household in sorted(drift)[:5]:
+        rows = series[series.household_id == household]
+        half = len(rows) // 2
+        a, b = (sx.fit_series(part.value.to_numpy(float), part[FL.EXOG].to_numpy(float))["params"]
+                for part in (rows[:half], rows[half:]))
+        assert np.isclose(drift[household].drift, np.linalg.norm(b - a), rtol=1e-3)
+        assert np.isclose(drift[household].holiday_effect_change, b[1] - a[1], rtol=1e-3, atol=1e-4)
+
+
+def test_cohort_accuracy_averages_the_scores_of_its_households(spark, sf0001):
+    scores = FL.sarimax_holdout_forecast(spark, sf0001).toPandas().drop_duplicates("household_id")
+    register = tables.households(spark, sf0001).toPandas()
+    joined = scores.merge(register, left_on="household_id", right_on="LCLid")
+    joined["acorn_group"] = joined.Acorn_grouped.str.strip().str.lower()
+    want = {(k[0] if isinstance(k[0], str) else None, k[1]): g for k, g in joined.groupby(["acorn_group", "stdorToU"], dropna=False)}
     rows = FL.cohort_forecast_accuracy(spark, sf0001).collect()
-    assert rows and all(r["households"] >= 1 and r["mean_mae"] >= 0 for r in rows)
-    assert all("mac9999999" not in str(r["acorn_group"]) for r in rows)
-
-
-def test_cohort_sarimax_training(spark, sf001):
-    rows = FL.cohort_sarimax_training(spark, sf001).collect()
-    assert rows and any(r["status"] == "ok" for r in rows)
-    assert all(r["mae"] is None or r["mae"] >= 0 for r in rows)
+    assert {(r.acorn_group, r.tariff) for r in rows} == want.keys()
+    for r in rows:
+        g = want[r.acorn_group, r.tariff]
+        assert r.households == len(g)
+        assert np.allclose([r.mean_mae, r.median_mae, r.mean_rmse],
+                           [g.series_mae.mean(), g.series_mae.median(), g.series_rmse.mean()], rtol=1e-4)
+
+
+def test_cohort_training_scores_a_forecast_of_the_last_thirty_days(spark, sf001):
+    saved, days = FL.days_and_features(spark, sf001)
+    cohorts = rd.cohort_energy(saved, tables.households(spark, sf001)).join(days.select("day", *FL.EXOG), "day").toPandas()
+    found = {r.series_id: r for r in FL.cohort_sarimax_training(spark, sf001).collect()}
+    known = cohorts.fillna({"acorn_group": "(none)", "tariff": "(none)"}).sort_values("day").groupby(["acorn_group", "tariff"])
+    assert found.keys() == {"/".join(k) for k, _ in known}
+    for key, rows in list(known)[:4]:
+        r, y, x = found["/".join(key)], rows.avg_energy.to_numpy(float), rows[FL.EXOG].to_numpy(float)
+        fit = sx.fit_series(y[:-30], x[:-30])
+        assert (r.status, r.n) == (fit["status"], len(y) - 30)
+        if r.status == "ok":
+            error = y[-30:] - sx.forecast(y[:-30], x[:-30], fit["params"], x[-30:], fit["last_e"])
+            assert np.isclose(r.mae, np.abs(error).mean(), rtol=1e-3)

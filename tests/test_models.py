@@ -37,6 +37,22 @@ def test_linear_fit_recovers_planted_weights_and_skips_dependent_series(spark):
     assert np.allclose(got, [1.5, 2.0, -1.0, 0.5], atol=1e-2)
 
 
-def test_tree_models_score_the_holdout(spark, sf001):
-    rf = M.weather_random_forest(spark, sf001).collect()
-    assert len(rf) == 30 and all(r["predicted"] is not None for r in rf)
+def test_daily_trees_predict_planted_steps_of_the_holdout(spark):
+    # Made-up days: use falls by 6 above 15 degrees, and by 2 more above a humidity of 0.5.
+    rng = np.random.default_rng(3)
+    days = pd.DataFrame({"day": np.arange(400), "temperature_max": rng.uniform(0, 30, 400),
+                         "humidity": rng.uniform(0, 1, 400), "wind_speed": rng.uniform(0, 9, 400)})
+    days["avg_energy"] = 14.0 - 6.0 * (days.temperature_max > 15) - 2.0 * (days.humidity > 0.5)
+    split = spark.createDataFrame(days.assign(role=np.where(days.day < 370, "train", "test")))
+    for build in (M._daily_forest, M._daily_boosted):
+        found = build(split).toPandas()
+        assert len(found) == 30 and (found.predicted - found.actual).abs().median() < 0.2
+        assert (found.predicted - found.actual).abs().mean() < 0.6
+
+
+def test_tree_jobs_predict_the_last_thirty_days(spark, sf0001):
+    days = {r.day for r in M.daily_split(spark, sf0001).filter("role = 'test'").collect()}
+    for job in (M.weather_random_forest, M.weather_boosted_trees):
+        rows = job(spark, sf0001).collect()
+        assert {r.day for r in rows} == days and len(rows) == 30
+        assert all(r.predicted is not None for r in rows)
