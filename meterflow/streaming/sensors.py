@@ -50,6 +50,15 @@ def new_lines(lines: DataFrame, commits: Commits) -> DataFrame:
     return once.join(spark.read.schema("device_id string, seq bigint").parquet(*folders), ["device_id", "seq"], "left_anti")
 
 
+def in_runs(lines: DataFrame, folder: str) -> DataFrame:
+    """Lines dealt out in runs of the column that names their output folder.
+
+    A folder then gets a file or two, not one from every task, and a busy device
+    or day still spreads over several tasks.
+    """
+    return lines.repartitionByRange(*dict.fromkeys([folder, "device_id", "seq"]))
+
+
 def sensor_batch_writer(run_folder: str, score: Callable[[DataFrame], DataFrame]):
     """A ``foreachBatch`` function that turns raw lines into all outputs of the stream."""
     commits = Commits(run_folder)
@@ -65,7 +74,7 @@ def sensor_batch_writer(run_folder: str, score: Callable[[DataFrame], DataFrame]
             "day", "batch").parquet(f"{run_folder}/seen")
         log = score(parsed.filter("kind = 'reading'").select("device_id", "seq", "ts", *sn.READING_FIELDS))
         log.withColumn("logged_at", F.current_timestamp()).write.parquet(f"{run_folder}/sensor_log/{name}")
-        log.select("device_id", F.col("command").alias("value")).write.partitionBy("device_id").text(
+        in_runs(log, "device_id").select("device_id", F.col("command").alias("value")).write.partitionBy("device_id").text(
             f"{run_folder}/commands/{name}")
         reason = F.when(F.col("kind") == "device_error", F.concat(F.lit("device error: "), F.coalesce("error", F.lit(""))))
         parsed.filter("kind <> 'reading'").select("device_id", "seq", "ts", "line", "kind", reason.otherwise(

@@ -145,3 +145,15 @@ def test_sensor_batch_that_stopped_halfway_loses_and_repeats_nothing(spark, tmp_
     assert run(2) == [1, 2, 3, 4, 6]
     assert sorted(r.seq for r in sensors.quarantined(spark, folder).collect()) == [5, 10]
     assert sensors.reply_commands(spark, folder).count() == 5
+
+
+def test_a_device_gets_few_command_files_however_many_tasks_write(spark, tmp_path):
+    """Ten devices, one of them busy, in eight tasks."""
+    line = '{"temp":20.5,"humidity":50,"light":1,"water":1,"weather":1,"holiday":0}'
+    rows = spark.range(0, 2000, 1, 8).select(
+        F.concat(F.lit("sn-"), F.greatest(F.lit(0), F.col("id") % 20 - 10)).alias("device_id"), F.col("id").alias("seq"),
+        F.timestamp_seconds(1388534400 + F.col("id") % 10 * 86400).alias("ts"), F.lit(line).alias("line"))
+    folder = tmp_path / "run"
+    sensors.sensor_batch_writer(str(folder), sensors.sn.score_readings)(rows, 0)
+    assert sensors.reply_commands(spark, str(folder)).count() == 2000
+    assert len(list(folder.glob("commands/*/device_id=*/part-*"))) < 10 + 8
