@@ -70,7 +70,7 @@ def sensor_batch_writer(run_folder: str, score: Callable[[DataFrame], DataFrame]
             return
         received = batch.withColumn("day", F.coalesce(F.date_format("ts", "yyyy-MM-dd"), F.lit("none"))).persist()
         parsed = sn.parse_lines(new_lines(received, commits)).persist()
-        parsed.select("device_id", "seq", "day", F.lit(name.split("=")[1]).alias("batch")).write.mode("append").partitionBy(
+        in_runs(parsed, "day").select("device_id", "seq", "day", F.lit(name.split("=")[1]).alias("batch")).write.mode("append").partitionBy(
             "day", "batch").parquet(f"{run_folder}/seen")
         log = score(parsed.filter("kind = 'reading'").select("device_id", "seq", "ts", *sn.READING_FIELDS))
         log.withColumn("logged_at", F.current_timestamp()).write.parquet(f"{run_folder}/sensor_log/{name}")
