@@ -31,7 +31,7 @@ class Rules:
     """Limits of the verdict, and how the hashed distributions are counted.
 
     ``longest_run`` says up to how many neighbouring words are counted together.
-    Single words tell best here: a pair is seldom seen twice in most corpora.
+    Pairs tell trusted words in a strange order from trusted text.
     ``prior`` and ``min_log_ratio`` belong together. They were chosen on labelled
     texts that were not among the trusted ones, so that no clean text fails
     whether 80 texts are trusted or thousands.
@@ -42,7 +42,7 @@ class Rules:
     min_log_ratio: float = -0.2
     buckets: int = 65_536
     prior: float = 3.0
-    longest_run: int = 1
+    longest_run: int = 2
 
 
 def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", rules: Rules = Rules()) -> DataFrame:

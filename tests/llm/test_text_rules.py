@@ -40,6 +40,14 @@ def test_text_unlike_the_trusted_one_is_rejected(spark):
     assert quality_rules.judge(measured, nobody).filter("kept = base_failed or log_ratio <> 0").count() == 0
 
 
+def test_trusted_words_in_another_order_are_rejected(spark):
+    words = [f"word{i}" for i in range(60)]
+    docs = documents(spark, [" ".join(words if i < 40 else words[::-1]) for i in range(50)])
+    measured = written(quality_rules.measure(docs), "measured")
+    ratios = quality_rules.log_ratios(measured, spark.range(30))
+    assert {r.doc_id for r in quality_rules.judge(measured, ratios).filter("kept").collect()} == set(range(40))
+
+
 def test_clean_text_passes_however_few_texts_are_trusted(spark):
     docs = documents(spark, [prose(i, 120, 3000) for i in range(600)])
     measured = written(quality_rules.measure(docs), "measured")
