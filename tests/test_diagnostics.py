@@ -1,9 +1,12 @@
 import math
+import time
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from meterflow.operators import diagnostics as dg
+from meterflow.operators import series
 from meterflow.plans import diagnostics as D
 from tests.oracle import assert_same
 
@@ -121,3 +124,11 @@ def test_one_factorisation_gives_the_error_of_every_lag_order():
             beta, *_ = np.linalg.lstsq(X[:, :k], target, rcond=None)
             assert rank == np.linalg.matrix_rank(X[:, :k])
             assert abs(error - ((target - X[:, :k] @ beta) ** 2).sum()) < 1e-9
+
+
+def test_autocorrelation_of_a_long_series_takes_no_square_of_its_length(spark):
+    rows = spark.range(40_000).select(F.col("id").alias("day"), F.sin(F.col("id").cast("double")).alias("x"))
+    began = time.time()
+    found = {r.lag: r.acf for r in series.acf(rows, "x", 3).collect()}
+    assert time.time() - began < 15
+    assert all(abs(found[k] - math.cos(k)) < 1e-3 for k in found) and len(found) == 4
