@@ -160,3 +160,18 @@ def test_cohort_training_scores_a_forecast_of_the_last_thirty_days(spark, sf001)
         if r.status == "ok":
             error = y[-30:] - sx.forecast(y[:-30], x[:-30], fit["params"], x[-30:], fit["last_e"])
             assert np.isclose(r.mae, np.abs(error).mean(), rtol=1e-3)
+
+
+def test_series_fitted_together_get_the_fits_they_get_alone():
+    series = [_planted(seed=i, n=n) for i, n in enumerate((700, 300, 120, 40))]
+    y, x = _planted(seed=9, n=200)
+    gap = np.where(np.arange(200) == 50, np.nan, y)
+    series += [(np.full(200, 3.0), np.zeros((200, 2))), (gap, x), (y, np.zeros((200, 2)))]
+    found = sx.fit_many(series)
+    assert [r["status"].split(":")[0] for r in found] == ["ok", "ok", "ok", "too short", "failed", "failed", "ok"]
+    for r, (y, x) in zip(found, series):
+        if r["status"] == "ok":
+            alone = sx.fit_series(y, x)
+            assert np.allclose(r["params"], alone["params"], rtol=1e-8, atol=1e-10) and np.isclose(r["last_e"], alone["last_e"])
+            e = sx.one_step_in_sample(y, x, r["params"])[1]
+            assert np.isclose(r["sse"], np.nansum(e ** 2))
