@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -175,3 +177,19 @@ def test_series_fitted_together_get_the_fits_they_get_alone():
             assert np.allclose(r["params"], alone["params"], rtol=1e-8, atol=1e-10) and np.isclose(r["last_e"], alone["last_e"])
             e = sx.one_step_in_sample(y, x, r["params"])[1]
             assert np.isclose(r["sse"], np.nansum(e ** 2))
+
+
+def test_rows_of_whole_series_give_what_their_days_give(spark):
+    start = dt.date(2013, 1, 1)
+    days = [(f"h{i}", start + dt.timedelta(days=d), float(v), float(a), float(b))
+            for i in range(3) for d, (v, (a, b)) in enumerate(zip(*_planted(seed=i, n=150)))]
+    df = spark.createDataFrame(days, "household_id string, day date, value double, weather_cluster double, holiday_ind double")
+    columns = ["value", *FL.EXOG]
+    rows = sx.as_arrays(df, FL.KEYS, "day", columns)
+    assert sorted(sx.as_days(rows, FL.KEYS, "day", columns).collect()) == sorted(df.collect())
+    found = []
+    for series in (df, rows):
+        models = sx.fit_fleet(series, FL.KEYS, "value", FL.EXOG)
+        found.append([sorted(out.collect()) for out in (models, sx.in_sample(series, models, FL.KEYS, "value", FL.EXOG),
+                                                        sx.forecast_rows(series, models, FL.KEYS, FL.EXOG))])
+    assert found[0] == found[1] and len(found[0][2]) == 450
