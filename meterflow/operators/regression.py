@@ -90,15 +90,22 @@ def predict_linear(df: DataFrame, coefs: DataFrame, keys: list[str], features: l
     return df.join(coefs, keys, "inner").withColumn(out, pred)
 
 
-def fit_pooled(train: DataFrame, features: list[str], target: str) -> tuple[VectorAssembler, LinearRegressionModel, float]:
-    """One linear model on all rows, with its assembler of inputs and the seconds that the fit took."""
+def fit_pooled(train: DataFrame, features: list[str], target: str,
+               cached: bool = True) -> tuple[VectorAssembler, LinearRegressionModel, float]:
+    """One linear model on all rows, with its assembler of inputs and the seconds that the fit took.
+
+    ``cached`` keeps the rows in memory first, so that reading them doesn't count. The fit reads saved rows as fast
+    where there are many.
+    """
     assembler = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="skip")
-    data = assembler.transform(train).select("_features", F.col(target).alias("_label")).cache()
-    data.count()
+    data = assembler.transform(train).select("_features", F.col(target).alias("_label"))
+    if cached:
+        data.cache().count()
     started = time.time()
     model = LinearRegression(solver="normal", featuresCol="_features", labelCol="_label").fit(data)
     elapsed = time.time() - started
-    data.unpersist()
+    if cached:
+        data.unpersist()
     return assembler, model, elapsed
 
 

@@ -10,7 +10,7 @@ from meterflow.operators import clustering as cl
 from meterflow.operators import readings as rd
 from meterflow.operators import regression as rg
 from meterflow.operators import series as sr
-from meterflow.session import job_folder, materialize
+from meterflow.session import job_folder, materialize, written
 from meterflow.sources import sinks, tables
 
 KEYS = ["household_id"]
@@ -92,14 +92,19 @@ def pooled_rows(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> Dat
     return sr.holdout_split(pooled_inputs(days, weather, holidays), TEST_ROWS, keys=KEYS)
 
 
+def saved_inputs(rows: DataFrame) -> DataFrame:
+    """The rows with a role, saved with only what the model takes, in files that several tasks can share."""
+    return written(rows.select(*KEYS, "day", "energy_sum", *POOLED_INPUTS, "role"), "pooled_inputs")
+
+
 def pooled_household_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """One linear model for all households, stored, and its predictions of each one's last thirty days."""
-    rows = materialize(pooled_rows(repaired_days(spark, data_dir), tables.weather_days(spark, data_dir),
-                                   tables.bank_holidays(spark, data_dir)))
+    rows = saved_inputs(pooled_rows(repaired_days(spark, data_dir), tables.weather_days(spark, data_dir),
+                                    tables.bank_holidays(spark, data_dir)))
     train, test = rows.filter("role = 'train'"), rows.filter("role = 'test'")
     if train.isEmpty():
         return test.select(*KEYS, "day", F.col("energy_sum").alias("actual"), F.lit(None).cast("double").alias("predicted"))
-    assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum")
+    assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum", cached=False)
     model.save(f"{job_folder(spark, 'pooled_household_forecast')}/linear")
     return rg.predict_pooled(assembler, model, test).select(*KEYS, "day", F.col("energy_sum").alias("actual"), "predicted")
 

@@ -52,3 +52,12 @@ def test_arima_summary_finds_planted_effects(spark):
         assert abs(got[key].estimate - planted) < 4 * got[key].std_error < 0.5 and got[key].p_value < 1e-6
     assert got["no holidays", "holiday_ind"][2:] == (None,) * 6 and got["no holidays", "sigma2"].std_error > 0
     assert all(got["flat", p][2:] == (None,) * 6 for p in sx.SUMMARY_NAMES)
+
+
+@pytest.mark.parametrize("job", [H.pooled_household_forecast])
+def test_one_model_for_all_households_holds_no_rows_in_memory(spark, sf0001, monkeypatch, job):
+    def refused(self):
+        raise AssertionError("all training rows were cached")
+
+    monkeypatch.setattr(type(spark.range(1)), "cache", refused)
+    assert job(spark, sf0001).count() > 0
