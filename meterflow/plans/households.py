@@ -124,14 +124,14 @@ def household_forecast_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is one for all households. It is stored together with each household's half width.
     """
-    rows = materialize(band_rows(repaired_days(spark, data_dir), tables.weather_days(spark, data_dir),
-                                 tables.bank_holidays(spark, data_dir)))
+    rows = saved_inputs(band_rows(repaired_days(spark, data_dir), tables.weather_days(spark, data_dir),
+                                  tables.bank_holidays(spark, data_dir)))
     train, held = rows.filter("role = 'train'"), rows.filter("role <> 'train'")
     folder = job_folder(spark, "household_forecast_bands")
     if train.isEmpty():
         predicted = held.withColumn("predicted", F.lit(None).cast("double"))
     else:
-        assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum")
+        assembler, model, _ = rg.fit_pooled(train, POOLED_INPUTS, "energy_sum", cached=False)
         model.save(f"{folder}/linear")
         predicted = rg.predict_pooled(assembler, model, held)
     error = F.when(F.col("role") == "calibration", F.abs(F.col("energy_sum") - F.col("predicted")))

@@ -54,7 +54,7 @@ def test_arima_summary_finds_planted_effects(spark):
     assert all(got["flat", p][2:] == (None,) * 6 for p in sx.SUMMARY_NAMES)
 
 
-@pytest.mark.parametrize("job", [H.pooled_household_forecast])
+@pytest.mark.parametrize("job", [H.pooled_household_forecast, H.household_forecast_bands])
 def test_one_model_for_all_households_holds_no_rows_in_memory(spark, sf0001, monkeypatch, job):
     def refused(self):
         raise AssertionError("all training rows were cached")
