@@ -61,7 +61,7 @@ def extrapolated(points: list[np.ndarray], steps: list[np.ndarray]) -> np.ndarra
 
 def fit_factors(rows: DataFrame, key: str = "household_id", day: str = "day",
                 value: str = "energy_sum") -> tuple[DataFrame, dict[int, float]]:
-    """Factors of the households (key, household_factor), and those of the days by day number.
+    """Factors of the households (key, days, household_factor), and those of the days by day number.
 
     ``rows`` has one value, zero or more, for a household and day. Households that add up to zero have no factor. A day
     that adds up to zero has the factor 0. Where zeros leave no finite factors, those of the last round stand.
@@ -69,9 +69,11 @@ def fit_factors(rows: DataFrame, key: str = "household_id", day: str = "day",
     spark = rows.sparkSession
     ship_package(spark)
     households = written(panel(rows, key, day, value), "household_panel")
-    totals = dict(rows.join(households.select(key), key, "left_semi").groupBy(F.unix_date(day)).agg(F.sum(value)).collect())
+    reported = households.select(F.explode("days").alias("at")).distinct()
+    sums = rows.groupBy(F.unix_date(day).alias("at")).agg(F.sum(value))  # households without energy add nothing
+    totals = dict(sums.join(reported, "at", "left_semi").collect())
     if not totals:
-        return households.select(key, F.lit(None).cast("double").alias("household_factor")), {}
+        return households.select(key, "days", F.lit(None).cast("double").alias("household_factor")), {}
     first = min(totals)
     energy = np.zeros(max(totals) - first + 1)
     for at, total in totals.items():
@@ -91,5 +93,5 @@ def fit_factors(rows: DataFrame, key: str = "household_id", day: str = "day",
     days = spread(logs)
     of_day = F.array(*[F.lit(float(x)) for x in days])
     reached = F.aggregate("days", F.lit(0.0), lambda total, at: total + F.get("of_day", at - first))
-    factors = households.withColumn("of_day", of_day).select(key, (F.col("total") / reached).alias("household_factor"))
+    factors = households.withColumn("of_day", of_day).select(key, "days", (F.col("total") / reached).alias("household_factor"))
     return factors, {at: float(days[at - first]) for at in totals}

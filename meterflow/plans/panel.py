@@ -35,12 +35,13 @@ def day_table(spark: SparkSession, factors: dict[int, float]) -> DataFrame:
 def adjusted_energy(days: DataFrame) -> DataFrame:
     """Mean energy per reporting household each day, and what it would be if all households had reported."""
     households, factors = fit_factors(days)
-    households = materialize(households)
     mean = households.agg(F.avg("household_factor")).first()[0]
-    daily = days.join(households, KEYS, "left_semi").groupBy("day").agg(
-        F.count(F.lit(1)).alias("households"), F.avg("energy_sum").alias("avg_energy"))
+    reporting = households.select(F.explode("days").alias("at")).groupBy("at").agg(F.count(F.lit(1)).alias("households"))
+    daily = days.groupBy("day").agg(F.sum("energy_sum").alias("energy")).join(
+        reporting.select(F.date_from_unix_date("at").alias("day"), "households"), "day")
     return daily.join(day_table(days.sparkSession, factors), "day").select(
-        "day", "households", "avg_energy", (F.col("day_factor") * F.lit(mean)).alias("adjusted_energy"))
+        "day", "households", (F.col("energy") / F.col("households")).alias("avg_energy"),
+        (F.col("day_factor") * F.lit(mean)).alias("adjusted_energy"))
 
 
 def panel_adjusted_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def filled_days(days: DataFrame) -> DataFrame:
     households, factors = fit_factors(days)
     after = F.lead("day").over(Window.partitionBy(*KEYS).orderBy("day"))
     until = F.coalesce(F.date_sub(after, 1), F.col("day"))
-    spans = days.join(households, KEYS).withColumn("until", until)
+    spans = days.join(households.drop("days"), KEYS).withColumn("until", until)
     each = spans.select(*KEYS, "household_factor", F.col("day").alias("known"), "energy_sum",
                         F.explode(F.sequence("day", "until")).alias("day"))
     measured = F.col("day") == F.col("known")

@@ -144,3 +144,11 @@ def test_one_household_forecasts_like_its_mean_and_test_energy_changes_nothing(s
     flat = [("flat", day, 4.0) for _, day, _ in rows]
     assert run([*rows, *flat, ("new", rows[-1][1], 1.0)])[0] == pytest.approx(forecast, rel=1e-9)
     assert panel.bottom_up(spark.createDataFrame(rows[:50], SCHEMA), weather, holidays) is None
+
+
+def test_adjusted_energy_leaves_out_empty_households_without_joining_the_days_to_them(spark):
+    rows = [("a", START, 2.0), ("b", START, 4.0), ("none", START, 0.0), ("none", START + dt.timedelta(days=1), 0.0)]
+    out = panel.adjusted_energy(spark.createDataFrame(rows, SCHEMA))
+    assert [(r.day, r.households, r.avg_energy) for r in out.collect()] == [(START, 2, 3.0)]
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Join" in line and "household_id" in line]
