@@ -193,3 +193,8 @@ def test_rows_of_whole_series_give_what_their_days_give(spark):
         found.append([sorted(out.collect()) for out in (models, sx.in_sample(series, models, FL.KEYS, "value", FL.EXOG),
                                                         sx.forecast_rows(series, models, FL.KEYS, FL.EXOG))])
     assert found[0] == found[1] and len(found[0][2]) == 450
+
+
+def test_guard_backtest_replays_the_households_once(spark, sf0001):
+    plan = FL.fleet_rule_guard_backtest(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("MapInPandas") == 1
