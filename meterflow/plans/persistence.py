@@ -17,7 +17,7 @@ from meterflow.operators.daily import with_weather
 from meterflow.plans import fleet
 from meterflow.plans.features import CLUSTER_INPUTS, SEED
 from meterflow.plans.models import DAILY_FEATURES, TEST_ROWS
-from meterflow.session import job_folder, materialize
+from meterflow.session import job_folder, materialize, written
 from meterflow.sources import sinks, tables
 
 
@@ -55,8 +55,7 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     p1 = rg.predict_pooled(va, lin, test)
     p2 = rg.predict_pooled(va, lin_back, test)
 
-    series = materialize(fleet.series_with_features(saved, features))
-    models = materialize(sx.fit_fleet(series, fleet.KEYS, "value", fleet.EXOG))
+    models = written(sx.fit_fleet(fleet.series_with_features(saved, features), fleet.KEYS, "value", fleet.EXOG), "household_models")
     sinks.write_snapshot(models, f"{folder}/sarimax")
     models_back = sinks.read_latest(spark, f"{folder}/sarimax")
     future = models.select(*fleet.KEYS, F.date_add("last_day", 1).alias("day"),
