@@ -76,7 +76,7 @@ def household_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_days(train: DataFrame, days: list, keys: list[str]) -> DataFrame:
     """(keys, day, forecast, failed) of every series for all ``days``; the last known value where the model can't be fitted."""
-    models = materialize(sx.fit_fleet(train, keys, "energy_sum", EXOG))
+    models = written(sx.fit_fleet(train, keys, "energy_sum", EXOG), "household_models")
     listed = F.array(*[F.struct(F.lit(r.day).alias("day"), *[F.lit(float(r[c])).alias(c) for c in EXOG]) for r in days])
     future = models.select(*keys, F.element_at("tail_y", -1).alias("last_value"), F.inline(listed))
     found = sx.forecast_rows(future, models, keys, EXOG).select(
@@ -91,21 +91,22 @@ def bottom_up(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> tuple
     Null if no household has enough earlier days.
     """
     known = cal.clean_weather(weather).select("day", *WEATHER)
-    rows = materialize(cal.join_weather(days, known, bound_by=weather))
+    rows = written(cal.join_weather(days, known, bound_by=weather).select(*KEYS, "day", "energy_sum", *WEATHER), "weather_days")
     calendar = cal.flag_holidays(rows.select("day", *WEATHER).distinct(), holidays).withColumn("series", F.lit("all"))
     calendar = materialize(calendar.withColumn("from_end", F.row_number().over(Window.orderBy(F.desc("day")))))
     ranges, centres = weather_groups(calendar.filter(F.col("from_end") > TEST_DAYS), ["series"])
     inputs = materialize(with_clusters(calendar, ranges, centres, ["series"]).select("series", "day", "from_end", *EXOG))
     framed = rows.select(*KEYS, "day", "energy_sum").join(
         broadcast_if_known_small(inputs, inputs.count(), DAY_TABLE_MAX_ROWS), "day")
-    train = framed.filter(F.col("from_end") > TEST_DAYS)
-    enough = train.groupBy(*KEYS).count().filter(F.col("count") >= MIN_TRAIN_ROWS)
-    train = materialize(train.join(enough, KEYS, "left_semi"))
+    columns = ["energy_sum", *EXOG]
+    series = sx.as_arrays(framed.filter(F.col("from_end") > TEST_DAYS), KEYS, "day", columns)
+    train = written(series.filter(F.size("days") >= MIN_TRAIN_ROWS), "household_series")
     if train.isEmpty():
         return None
     test_days = inputs.filter(F.col("from_end") <= TEST_DAYS).collect()
     each = forecast_days(train, test_days, KEYS)
-    mean = train.groupBy("series", "day", *EXOG).agg(F.avg("energy_sum").alias("energy_sum"))
+    mean = sx.as_days(train, KEYS, "day", columns).groupBy("day", *EXOG).agg(F.avg("energy_sum").alias("energy_sum")).withColumn(
+        "series", F.lit("all"))
     whole = forecast_days(mean, test_days, ["series"]).select("day", F.col("forecast").alias("top_down"))
     actual = framed.filter(F.col("from_end") <= TEST_DAYS).select(*KEYS, "day", F.col("energy_sum").alias("actual"))
     return each.join(actual, [*KEYS, "day"], "left"), whole
