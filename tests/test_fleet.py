@@ -198,3 +198,20 @@ def test_rows_of_whole_series_give_what_their_days_give(spark):
 def test_guard_backtest_replays_the_households_once(spark, sf0001):
     plan = FL.fleet_rule_guard_backtest(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("MapInPandas") == 1
+
+
+def test_parts_of_series_are_cut_by_position(spark):
+    rows = sx.as_arrays(spark.createDataFrame(
+        [(name, dt.date(2013, 1, 1 + i), float(i)) for name, n in (("long", 5), ("short", 1)) for i in reversed(range(n))],
+        "household_id string, day date, value double"), ["household_id"], "day", ["value"])
+    before = F.greatest(F.size("days") - 2, F.lit(0))
+    first, last = (sx.part_of(rows, ["value"], *part) for part in ((1, before), (before + 1, F.size("days") - before)))
+    assert {r.household_id: r.value for r in first.collect()} == {"long": [0.0, 1.0, 2.0]}
+    assert {r.household_id: r.value for r in last.collect()} == {"long": [3.0, 4.0], "short": [0.0]}
+
+
+def test_holdout_saves_one_row_a_household_without_ranking_its_days(spark, sf0001, monkeypatch):
+    plans, save = [], FL.written
+    monkeypatch.setattr(FL, "written", lambda df, job: (plans.append(df._jdf.queryExecution().toString()), save(df, job))[1])
+    FL.sarimax_holdout_forecast(spark, sf0001)
+    assert plans and not any("row_number" in plan for plan in plans)
