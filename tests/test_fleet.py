@@ -210,8 +210,9 @@ def test_parts_of_series_are_cut_by_position(spark):
     assert {r.household_id: r.value for r in last.collect()} == {"long": [3.0, 4.0], "short": [0.0]}
 
 
-def test_holdout_saves_one_row_a_household_without_ranking_its_days(spark, sf0001, monkeypatch):
+def test_holdout_and_halves_save_one_row_a_household_without_ranking_its_days(spark, sf0001, monkeypatch):
     plans, save = [], FL.written
     monkeypatch.setattr(FL, "written", lambda df, job: (plans.append(df._jdf.queryExecution().toString()), save(df, job))[1])
     FL.sarimax_holdout_forecast(spark, sf0001)
+    FL.sarimax_parameter_drift(spark, sf0001)
     assert plans and not any("row_number" in plan for plan in plans)
