@@ -1,6 +1,7 @@
 import datetime as dt
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from meterflow.functions import rules
@@ -216,3 +217,15 @@ def test_holdout_and_halves_save_one_row_a_household_without_ranking_its_days(sp
     FL.sarimax_holdout_forecast(spark, sf0001)
     FL.sarimax_parameter_drift(spark, sf0001)
     assert plans and not any("row_number" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("job, fit", [
+    (FL.sarimax_in_sample, "fit_fleet"),
+])
+def test_fits_are_dealt_out_over_all_cores(spark, sf0001, monkeypatch, job, fit):
+    given, original = [], getattr(sx, fit)
+    monkeypatch.setattr(sx, fit, lambda df, *args: (given.append(df), original(df, *args))[1])
+    job(spark, sf0001)
+    assert given[0].rdd.getNumPartitions() >= FL.PARTS_PER_CORE * spark.sparkContext.defaultParallelism
+    parts = given[0].select("household_id", F.spark_partition_id().alias("part")).distinct()
+    assert parts.count() == given[0].select("household_id").distinct().count()
