@@ -221,6 +221,7 @@ def test_holdout_and_halves_save_one_row_a_household_without_ranking_its_days(sp
 
 @pytest.mark.parametrize("job, fit", [
     (FL.sarimax_in_sample, "fit_fleet"),
+    (FL.household_sarimax_summary, "summarise_fleet"),
 ])
 def test_fits_are_dealt_out_over_all_cores(spark, sf0001, monkeypatch, job, fit):
     given, original = [], getattr(sx, fit)
@@ -229,3 +230,14 @@ def test_fits_are_dealt_out_over_all_cores(spark, sf0001, monkeypatch, job, fit)
     assert given[0].rdd.getNumPartitions() >= FL.PARTS_PER_CORE * spark.sparkContext.defaultParallelism
     parts = given[0].select("household_id", F.spark_partition_id().alias("part")).distinct()
     assert parts.count() == given[0].select("household_id").distinct().count()
+
+
+def test_standard_errors_of_many_series_are_those_of_each():
+    series = [_planted(seed=i, n=n) for i, n in enumerate((400, 250, 40))]
+    fits = sx.fit_many(series)
+    found = sx.standard_errors(series, fits)
+    assert np.isnan(found[2]).all()
+    for (y, x), fit, errors in zip(series[:2], fits, found):
+        w, z = sx._diff(y, 12), sx._diff(x, 12)
+        slopes = sx._jacobian(fit["params"], w, z, sx._residuals(fit["params"], w, z, 7, 12), 7, 12)
+        assert np.allclose(errors[:-1], np.sqrt(fit["sigma2"] * np.linalg.inv(slopes.T @ slopes).diagonal()), rtol=1e-5)
