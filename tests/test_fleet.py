@@ -222,6 +222,7 @@ def test_holdout_and_halves_save_one_row_a_household_without_ranking_its_days(sp
 @pytest.mark.parametrize("job, fit", [
     (FL.sarimax_in_sample, "fit_fleet"),
     (FL.household_sarimax_summary, "summarise_fleet"),
+    (FL.fleet_sarimax_training, "fit_fleet"),
 ])
 def test_fits_are_dealt_out_over_all_cores(spark, sf0001, monkeypatch, job, fit):
     given, original = [], getattr(sx, fit)
