@@ -81,8 +81,13 @@ def household_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def pooled_inputs(days: DataFrame, weather: DataFrame, holidays: DataFrame) -> DataFrame:
-    """Complete household days with their seven previous values, weather and holiday."""
-    framed = sr.lag_features(days.filter("complete").select(*KEYS, "day", "energy_sum"), "energy_sum", LAGS, keys=KEYS)
+    """Complete household days with their seven previous values, weather and holiday.
+
+    Days run from the newest to the oldest, so the previous values are those that follow. The rows are then already in
+    the order that splits them from the end, and only three columns are ever sorted.
+    """
+    framed = sr.lag_features(days.filter("complete").select(*KEYS, "day", "energy_sum"), "energy_sum", n_in=0,
+                             n_out=LAGS + 1, keys=KEYS, order=F.desc("day"), lead_prefix="lag_")
     known = cal.clean_weather(weather).select("day", "temperature_max", "humidity", "wind_speed")
     return cal.flag_holidays(cal.join_weather(framed, known, bound_by=weather), holidays)
 

@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -5,6 +7,7 @@ from pyspark.sql import functions as F
 from meterflow.operators import sarimax as sx
 from meterflow.plans import households as H
 from meterflow.plans import sensors as S
+from meterflow.sources import tables
 from tests.oracle import assert_same, sf_dir
 
 
@@ -61,3 +64,31 @@ def test_one_model_for_all_households_holds_no_rows_in_memory(spark, sf0001, mon
 
     monkeypatch.setattr(type(spark.range(1)), "cache", refused)
     assert job(spark, sf0001).count() > 0
+
+
+START = dt.date(2013, 1, 10)
+
+
+def household_days(spark):
+    """Made-up days: ``a`` has 45, one of them incomplete, and ``b`` has too few for seven previous values."""
+    rows = [("a", START + dt.timedelta(i), float(i), i != 10) for i in range(45)]
+    rows += [("b", START + dt.timedelta(i), 1.0, True) for i in range(7)]
+    return spark.createDataFrame(rows, "household_id string, day date, energy_sum double, complete boolean")
+
+
+def test_household_days_are_sorted_once_and_before_their_inputs_are_added(spark, sf0001):
+    rows = H.pooled_rows(household_days(spark), tables.weather_days(spark, sf0001), tables.bank_holidays(spark, sf0001))
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Sort [household_id") == 1
+    assert plan.index("BroadcastHashJoin") < plan.index("Sort [household_id")  # plans are printed from the last step
+
+
+def test_previous_values_skip_incomplete_days_and_follow_odd_weather(spark, sf0001):
+    stamps = [dt.datetime.combine(START, dt.time()) + dt.timedelta(i) for i in range(45) if i != 20]
+    stamps = spark.createDataFrame([(t,) for t in [*stamps, stamps[-1] + dt.timedelta(hours=5)]], "time timestamp")
+    weather = tables.weather_days(spark, sf0001).fillna(0.0).limit(1).drop("time").crossJoin(stamps)  # the last day twice
+    rows = H.pooled_rows(household_days(spark), weather, tables.bank_holidays(spark, sf0001)).collect()
+    values = [float(i) for i in range(45) if i != 10]
+    want = [(v, *values[n - 7:n]) for n, v in enumerate(values) if n >= 7 and v != 20] + [(44.0, *values[-8:-1])]
+    assert sorted((r.energy_sum, *[r[f"lag_{k}"] for k in range(7, 0, -1)]) for r in rows) == want
+    assert sorted(r.energy_sum for r in rows if r.role == "test") == [v for v, *_ in want[-30:]]
