recent_readings_stream: parse lines once and send only each device's newest readings

Symptom: CPU time and shuffle grow with every line received, although only fifty readings per device are kept.
Evidence: The filter for readings parses each line ten more times, once for every field it looks at, and removing copies shuffles all readings before any is cut. Over 606,279 lines the first stage sends 564,041 rows.
Fix: Rank each device's readings, ahead of its other lines, before the filter and the shuffle. Copies share a rank and are dropped when the list is made.
Effect: at 1 GB of input CPU 622 -> 253 s, shuffle 0.12 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 43 -> 16 s, peak JVM execution memory of a task 101 -> 84 MB; at 6 GB of input CPU 2995 -> 715 s, shuffle 0.72 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.73 GB, longest task 145 -> 32 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 607 -> 245 s, shuffle 0.12 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 101 -> 84 MB.

@@ -177,22 +177,28 @@ def sensor_model_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def recent_batch_writer(table: str):
     """A ``foreachBatch`` function that keeps each device's newest fifty readings, one row per device, in ``table``.
 
-    Every task first cuts its part of a device to fifty rows, so a busy device sends no more than that from each. The
-    lists of the devices in the batch are then merged with the stored ones. A copy of a reading that was pushed out
-    ranks behind the fifty that did so, which is why no other key needs to be kept.
+    Every task first cuts its part of a device to fifty readings and their copies, so a busy device sends few rows from
+    each. Readings rank before other lines and are told apart only then: a filter on parsed lines would parse each line
+    again for every field it looks at. The lists of the devices in the batch are then merged with the stored ones. A copy
+    of a reading that was pushed out ranks behind the fifty that did so, which is why no other key needs to be kept.
     """
     write = batch_writer(table, ["device_id"])
-    newest = Window.partitionBy("device_id").orderBy(F.desc("ts"), F.desc("seq"))
-    top = lambda df: df.withColumn("rank", F.row_number().over(newest)).filter(F.col("rank") <= RECENT_KEPT)
+
+    def top(rows: DataFrame, *first: Column) -> DataFrame:
+        """The fifty that rank first, with their copies, which share a rank."""
+        newest = Window.partitionBy("device_id").orderBy(*first, F.desc("ts"), F.desc("seq"), F.desc("prediction"))
+        return rows.withColumn("rank", F.dense_rank().over(newest)).filter(F.col("rank") <= RECENT_KEPT).drop("rank")
 
     def keep(batch: DataFrame, batch_id: int) -> None:
-        readings = sn.parse_lines(batch).filter("kind = 'reading'").select("device_id", "seq", "ts", *sn.READING_FIELDS)
-        rows = top(sn.score_readings(readings).select("device_id", "seq", "ts", "prediction").distinct()).drop("rank")
+        lines = sn.parse_lines(batch).select("device_id", "seq", "ts", "kind", *sn.READING_FIELDS)
+        scored = sn.score_readings(lines).select(
+            "device_id", "seq", "ts", "prediction", (F.col("kind") == "reading").alias("valid"))
+        rows = top(scored, F.desc("valid")).filter("valid").drop("valid")
         if list_dirs(batch.sparkSession, table):
             stored = latest_per_key(batch.sparkSession, table, ["device_id"]).join(
                 rows.select("device_id").distinct(), "device_id", "left_semi")
-            rows = top(rows.unionByName(stored.select("device_id", F.inline("newest"))).distinct()).drop("rank")
-        write(rows.groupBy("device_id").agg(F.collect_list(F.struct("seq", "ts", "prediction")).alias("newest")), batch_id)
+            rows = top(rows.unionByName(stored.select("device_id", F.inline("newest"))))
+        write(rows.groupBy("device_id").agg(F.collect_set(F.struct("seq", "ts", "prediction")).alias("newest")), batch_id)
     return keep
 
 

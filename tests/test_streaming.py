@@ -72,6 +72,33 @@ def test_recent_readings_stream(spark, sf001, tmp_path, monkeypatch):
     assert_same(sensors.recent_readings_stream(spark, sf001), sf001, sql)
 
 
+def sensor_lines(spark, numbers):
+    """Made-up lines of two devices, each line twice; above number 70 a device sends only lines that can't be read."""
+    packet = '{"temp":21.0,"humidity":50,"light":1,"water":0,"weather":1,"holiday":0}'
+    start = dt.datetime(2024, 5, 1)
+    rows = [(d, n, start + dt.timedelta(minutes=n // 2), packet if n <= 70 else "cut off {")
+            for d, first in (("busy", 0), ("new", 60)) for n in numbers if n >= first]
+    return spark.createDataFrame(rows * 2, "device_id string, seq bigint, ts timestamp, line string")
+
+
+def test_recent_readings_count_copies_once_and_pass_over_invalid_lines(spark, tmp_path):
+    keep = sensors.recent_batch_writer(f"{tmp_path}/recent")
+    for batch_id, numbers in enumerate([range(40, 140), range(0, 65)]):  # older lines arrive late, some of them again
+        keep(sensor_lines(spark, numbers), batch_id)
+    got = {(r.device_id, r["rank"]): r.seq for r in sensors.recent_readings(spark, str(tmp_path)).collect()}
+    assert got == {("busy", k): 71 - k for k in range(1, 51)} | {("new", k): 71 - k for k in range(1, 12)}
+
+
+def test_recent_readings_are_parsed_once_and_cut_before_they_are_shuffled(spark, tmp_path, monkeypatch):
+    written = []
+    monkeypatch.setattr(sensors, "batch_writer", lambda *_: lambda rows, batch_id: written.append(rows))
+    sensors.recent_batch_writer(f"{tmp_path}/recent")(sensor_lines(spark, range(3)), 0)
+    plan = written[0]._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("from_json(") == 1
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "WindowGroupLimit" in plan[plan.index("Exchange hashpartitioning"):]  # plans are printed from the last step
+
+
 def test_daily_energy_stream_equals_batch(spark, sf001, tmp_path):
     land = _split_copy(spark, sf001, "meter_readings", ["block_id"], 3)
     folder = str(tmp_path / "daily")
