@@ -76,8 +76,9 @@ def household_days(spark):
     return spark.createDataFrame(rows, "household_id string, day date, energy_sum double, complete boolean")
 
 
-def test_household_days_are_sorted_once_and_before_their_inputs_are_added(spark, sf0001):
-    rows = H.pooled_rows(household_days(spark), tables.weather_days(spark, sf0001), tables.bank_holidays(spark, sf0001))
+@pytest.mark.parametrize("split", [H.pooled_rows, H.band_rows])
+def test_household_days_are_sorted_once_and_before_their_inputs_are_added(spark, sf0001, split):
+    rows = split(household_days(spark), tables.weather_days(spark, sf0001), tables.bank_holidays(spark, sf0001))
     plan = rows._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Sort [household_id") == 1
     assert plan.index("BroadcastHashJoin") < plan.index("Sort [household_id")  # plans are printed from the last step
